@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.metrics import non_negative
-from pedalcast.runtime import concurrently
-from pedalcast.schema import POI, STATION_HOUR
+from pedalcast.runtime import checkpoint, concurrently
+from pedalcast.schema import STATION_HOUR
 from pedalcast.sources.store import TableStore
 
 HISTOGRAM_BINS = 255
@@ -105,8 +105,7 @@ class Booster:
 
 
 def feature_array(columns: Sequence[str]) -> Column:
-    values = (f"least({name}, {LARGEST_FEATURE}D)" if name in POI else f"double({name})" for name in columns)
-    return F.expr(f"array({', '.join(values)})")
+    return F.expr(f"transform(array({', '.join(columns)}), value -> least(value, {LARGEST_FEATURE}D))")
 
 
 def feature_vector(columns: Sequence[str]) -> Column:
@@ -118,24 +117,20 @@ def fit_boosters(
 ) -> list[Booster]:
     """Fit one booster per (feature columns, settings) to the demand of the same ``rows``, side by side.
 
-    The rows are placed and sorted by their keys. That makes training repeatable, and a partition that
-    is recomputed after an executor is lost lines up again with MLlib's running predictions.
+    The rows are placed and sorted by their keys, which makes training repeatable, and then checkpointed.
+    A partition that is lost with its executor thus lines up again with MLlib's running predictions.
     """
     if row_count == 0:
         raise ValueError("There are no rows to train on.")
     spark = rows.sparkSession
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
     partitions = max(busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
-    matrix = rows.repartition(partitions, *STATION_HOUR).sortWithinPartitions(*STATION_HOUR).drop(*STATION_HOUR)
+    placed = rows.repartition(partitions, *STATION_HOUR).sortWithinPartitions(*STATION_HOUR)
+    matrix = checkpoint(placed.drop(*STATION_HOUR))
 
     def fit(columns: Sequence[str], settings: BoostingSettings) -> Booster:
         held_back = F.rand(settings.seed) < HELD_BACK_SHARE
         examples = matrix.select(feature_vector(columns).alias("features"), "demand", held_back.alias("held_back"))
         return Booster(settings.estimator().fit(examples), list(columns), settings)
 
-    matrix.persist()
-    try:
-        matrix.count()
-        return concurrently(spark, *(partial(fit, *variant) for variant in variants))
-    finally:
-        matrix.unpersist()
+    return concurrently(spark, *(partial(fit, *variant) for variant in variants))

@@ -19,7 +19,7 @@ def correlations(rows: DataFrame, columns: list[str]) -> Correlations:
     """
     summary = rows.selectExpr(*(f"struct(min({c}), max({c}), avg({c})) AS {c}" for c in columns)).first().asDict()
     centred = {
-        name: f"({name} - {mean!r}D) / {float(high - low)!r}D AS {name}"
+        name: f"({name} - {mean!r}D) * {1 / (high - low)!r}D AS {name}"
         for name, (low, high, mean) in summary.items()
         if low != high and math.isfinite(high - low) and math.isfinite(mean)
     }

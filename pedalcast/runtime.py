@@ -51,6 +51,12 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "step"), partition_by)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, for rows whose partitions and order must be kept."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
