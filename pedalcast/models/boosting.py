@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.metrics import non_negative
-from pedalcast.runtime import checkpoint, concurrently
+from pedalcast.runtime import checkpoint, concurrently, partitions_for
 from pedalcast.schema import STATION_HOUR
 from pedalcast.sources.store import TableStore
 
 HISTOGRAM_BINS = 255
 HELD_BACK_SHARE = 0.1
 
-# Every tree level is a pass over all partitions, so they should be neither tiny nor larger than memory.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 2_000_000
-
 # Infinite surroundings are valid but MLlib rejects them. Trees only compare, so any huge value does.
 LARGEST_FEATURE = 1e300
 
@@ -123,9 +119,7 @@ def fit_boosters(
     if row_count == 0:
         raise ValueError("There are no rows to train on.")
     spark = rows.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
-    partitions = max(busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
-    placed = rows.repartition(partitions, *STATION_HOUR).sortWithinPartitions(*STATION_HOUR)
+    placed = rows.repartition(partitions_for(spark, row_count), *STATION_HOUR).sortWithinPartitions(*STATION_HOUR)
     matrix = checkpoint(placed.drop(*STATION_HOUR))
 
     def fit(columns: Sequence[str], settings: BoostingSettings) -> Booster:

@@ -2,35 +2,52 @@
 
 import math
 from collections.abc import Mapping
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pedalcast.operators.demand import open_stations, window_hours
+from pedalcast.operators.features import FeatureState
+from pedalcast.operators.medians import stack_values
+from pedalcast.operators.panel import Panel
+from pedalcast.runtime import concurrently, materialize
+from pedalcast.schema import CITY_HOUR, PLAIN_FEATURES, STATION, present
 
 MAX_CORRELATION = 0.9
 
 Correlations = Mapping[frozenset[str], float | None]
 
 
-def correlations(rows: DataFrame, columns: list[str]) -> Correlations:
-    """The Pearson correlation of every two of the null-free ``columns``, in two passes without a shuffle.
+def correlations(state: FeatureState, panel: Panel) -> Correlations:
+    """The Pearson correlation over all panel rows of every two of the plain features and demand.
 
-    It is None if either is constant or holds an infinite value. The first pass finds each column's mean
-    and range, so that the second multiplies small, centred numbers and loses no precision.
+    It is None if either is constant or holds an infinite value. The dense rows are never built: a
+    feature is constant over a station's or a city-hour's rows, so its sum of products with another
+    column needs only that column's total over those rows.
     """
-    summary = rows.selectExpr(*(f"struct(min({c}), max({c}), avg({c})) AS {c}" for c in columns)).first().asDict()
-    centred = {
-        name: f"({name} - {mean!r}D) * {1 / (high - low)!r}D AS {name}"
-        for name, (low, high, mean) in summary.items()
-        if low != high and math.isfinite(high - low) and math.isfinite(mean)
-    }
-    found = dict.fromkeys(map(frozenset, combinations(columns, 2)))
-    if len(centred) > 1:
-        pairs = list(combinations_with_replacement(centred, 2))
-        products = ", ".join(f"sum({a} * {b})" for a, b in pairs)
-        moments = dict(zip(pairs, rows.selectExpr(*centred.values()).selectExpr(f"array({products})").first()[0]))
-        for a, b in combinations(centred, 2):
-            found[frozenset((a, b))] = max(-1.0, min(1.0, moments[a, b] / math.sqrt(moments[a, a] * moments[b, b])))
-    return found
+    spark = panel.stations.sparkSession
+    (stations, by_station), (hours, by_hour) = concurrently(
+        spark,
+        lambda: _centred(state.station_features(panel).withColumn("panel_rows", window_hours())),
+        lambda: _centred(state.city_hour_features(panel)),
+    )
+    rides = panel.demand.groupBy(*STATION).agg(F.sum("demand").alias("total_demand"))
+    station_sums, hour_sums, demand_squares = concurrently(
+        spark,
+        lambda: _sums_of_products(stations.join(rides, STATION, "left"), by_station, []),
+        lambda: _sums_of_products(
+            hours.join(open_stations(stations, by_station).drop("panel_rows"), CITY_HOUR), by_hour, by_station
+        ),
+        lambda: _squared_deviation_of_demand(panel),
+    )
+    sums = {**station_sums, **hour_sums, frozenset(["demand"]): demand_squares}
+
+    def correlation(a: str, b: str) -> float | None:
+        scale = math.sqrt(sums.get(frozenset([a]), 0) * sums.get(frozenset([b]), 0))
+        return max(-1.0, min(1.0, sums[frozenset((a, b))] / scale)) if scale else None
+
+    return {frozenset(pair): correlation(*pair) for pair in combinations([*PLAIN_FEATURES, "demand"], 2)}
 
 
 def replacements(features: list[str], found: Correlations, limit: float = MAX_CORRELATION) -> dict[str, str | None]:
@@ -41,3 +58,31 @@ def replacements(features: list[str], found: Correlations, limit: float = MAX_CO
         repeated = (earlier for earlier in kept if abs(found[frozenset((earlier, feature))] or 0) > limit)
         replaced_by[feature] = next(repeated, None)
     return replaced_by
+
+
+def _centred(part: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``part`` with its finite, varying features centred and scaled, which keeps products precise, and their names."""
+    part = materialize(part)
+    summary = "struct(min({0}), max({0}), sum(double({0}) * panel_rows) / sum(panel_rows)) AS {0}"
+    summaries = part.selectExpr("count(*)", *map(summary.format, present(PLAIN_FEATURES, part.columns))).first()
+    centred = {
+        name: F.expr(f"({name} - {mean!r}D) / {float(high - low)!r}D")
+        for name, (low, high, mean) in list(summaries.asDict().items())[1:]
+        if low != high and math.isfinite(high - low) and math.isfinite(mean)
+    }
+    return part.withColumns(centred), list(centred)
+
+
+def _sums_of_products(part: DataFrame, own: list[str], totalled: list[str]) -> dict[frozenset[str], float]:
+    """Over all panel rows: each of ``own`` times each of them, times the ``totalled`` columns and times demand."""
+    totals = {**{name: f"{name} * panel_rows" for name in own}, **{n: n for n in totalled}, "demand": "total_demand"}
+    rows = part.selectExpr(*own, f"array({', '.join(totals.values())}) AS totals")
+    products = (F.expr(f"sum(value * totals[{position}])") for position in range(len(totals)))
+    sums = stack_values(rows, ["totals"], own).groupBy("feature").agg(*products).collect()
+    return {frozenset((feature, other)): value for feature, *values in sums for other, value in zip(totals, values)}
+
+
+def _squared_deviation_of_demand(panel: Panel) -> float:
+    total, squares = panel.demand.selectExpr("sum(demand)", "sum(cast(demand AS decimal(19)) * demand)").first()
+    rows = panel.row_count()
+    return (int(squares) * rows - total * total) / rows if total else 0.0

@@ -1,9 +1,12 @@
 """Hourly demand per station, and the gapless series that includes the hours without rides."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import HOURS_PER_DAY, at_hour, date_of, hours, hours_between
+from pedalcast.runtime import partitions_for
 from pedalcast.schema import CITY_HOUR, STATION, STATION_HOUR
 
 # A station counts as open from this long before its first ride until this long after its last.
@@ -39,6 +42,10 @@ def window_hours() -> Column:
     return hours_between(F.col("window_start"), F.col("window_end")) + 1
 
 
+def total_hours(windows: DataFrame) -> int:
+    return windows.agg(F.sum(window_hours())).first()[0] or 0
+
+
 def rows_by_hour_of_day(windows: DataFrame) -> DataFrame:
     """Each row of ``windows`` once per ``hour`` of day, with the number of such hours in it as ``panel_rows``."""
     later_hours = window_hours() - F.expr("pmod(hour - hour(window_start), 24)")
@@ -75,7 +82,9 @@ def station_days(windows: DataFrame, demand: DataFrame) -> DataFrame:
     counts = demand.groupBy(*STATION, date_of("hour_ts").alias("day")).agg(
         *(F.expr(by_hour.format(name)) for name in _count_columns(demand))
     )
-    return days.repartition(*STATION, "day").join(counts, [*STATION, "day"], "left")
+    # Adaptive execution would size the partitions by their few bytes, not by the hours that they become.
+    partitions = partitions_for(windows.sparkSession, total_hours(windows))
+    return days.repartition(partitions, *STATION, "day").join(counts, [*STATION, "day"], "left")
 
 
 def day_hours(days: DataFrame, counts: list[str]) -> DataFrame:
@@ -89,23 +98,21 @@ def day_hours(days: DataFrame, counts: list[str]) -> DataFrame:
     return hourly.withColumns({"hour_ts": at_hour(F.col("day"), F.col("hour")), **values}).drop("day", "hour")
 
 
-def open_stations(windows: DataFrame) -> DataFrame:
-    """Per city and hour, the number of ``windows`` that hold it, as ``panel_rows``.
+def open_stations(windows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Per city and hour, the number of ``windows`` that hold it as ``panel_rows``, and their ``summed`` columns.
 
-    This follows the count from one opening or closing to the next instead of expanding any window.
+    This follows the totals from one opening or closing to the next instead of expanding any window.
     """
-    edges = windows.selectExpr(
-        "city", "stack(2, window_start, 1, window_end + INTERVAL 1 HOUR, -1) AS (hour_ts, change)"
-    )
-    timeline = Window.partitionBy("city").orderBy("hour_ts")
-    stretches = (
-        edges.groupBy(*CITY_HOUR)
-        .agg(F.sum("change").alias("change"))
-        .withColumns({"panel_rows": F.sum("change").over(timeline), "until": F.lead("hour_ts").over(timeline)})
+    totals = ["panel_rows", *summed]
+    ends = "stack(2, window_start, 1, window_end + INTERVAL 1 HOUR, -1) AS (hour_ts, direction)"
+    timeline = "OVER (PARTITION BY city ORDER BY hour_ts)"
+    return (
+        windows.selectExpr("city", ends, "1 AS panel_rows", *summed)
+        .groupBy(*CITY_HOUR)
+        .agg(*(F.expr(f"sum(direction * {name}) AS {name}") for name in totals))
+        .selectExpr(*CITY_HOUR, f"lead(hour_ts) {timeline} AS until", *(f"sum({n}) {timeline} AS {n}" for n in totals))
         .where("panel_rows > 0")
-    )
-    return stretches.selectExpr(
-        "city", "explode(sequence(hour_ts, until - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts", "panel_rows"
+        .selectExpr("city", "explode(sequence(hour_ts, until - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts", *totals)
     )
 
 

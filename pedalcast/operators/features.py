@@ -112,7 +112,7 @@ class FeatureState:
         ``derived`` from the features of the city-hour.
         """
         derived = dict(derived or {})
-        hour_features = self.city_hour_features(panel).withColumns(derived)
+        hour_features = materialize(self.city_hour_features(panel).withColumns(derived))
         rows = zero_fill(self.station_features(panel), panel.demand).join(hour_features, CITY_HOUR, "left")
         return rows.selectExpr(*panel.demand.columns, *self.feature_columns, *derived)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators.ordering import groups_are_small, window_totals, with_running_totals
+from pedalcast.runtime import partitions_for
 
 
 def stack_values(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -32,9 +33,11 @@ def medians(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def median_columns(stored: DataFrame, keys: list[str], columns: list[str], weight: str) -> DataFrame:
     """One row per group of a stored table that has a value, with the median of each of ``columns``."""
-    if groups_are_small(stored, keys):
+    row_count = stored.count()
+    if groups_are_small(stored, keys, row_count):
         # Counting, ranking and pivoting all run on this one shuffle.
-        counts = value_counts(stored.repartition(*keys), keys, columns, weight)
+        grouped = stored.repartition(partitions_for(stored.sparkSession, row_count * len(columns)), *keys)
+        counts = value_counts(grouped, keys, columns, weight)
         found = _middle_values(window_totals(counts, [*keys, "feature"], ["value"], ["weight"]), keys)
     else:
         found = medians(value_counts(stored, keys, columns, weight), keys)

@@ -17,10 +17,10 @@ def _max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def groups_are_small(stored: DataFrame, keys: list[str]) -> bool:
+def groups_are_small(stored: DataFrame, keys: list[str], row_count: int) -> bool:
     """Whether no group of a stored table has more rows than ``spark.pedalcast.maxGroupRows``."""
     limit = _max_group_rows(stored)
-    return stored.count() <= limit or stored.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+    return row_count <= limit or stored.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
 
 
 def with_running_totals(rows: DataFrame, keys: list[str], order: Order, weights: list[str]) -> DataFrame:
@@ -33,8 +33,10 @@ def with_running_totals(rows: DataFrame, keys: list[str], order: Order, weights:
     if not keys:
         return with_running_totals(rows.withColumn("_table", F.lit(0)), ["_table"], order, weights).drop("_table")
     stored = materialize(rows)
-    totals = window_totals if groups_are_small(stored, keys) else _sliced_totals
-    return totals(stored, keys, order, weights)
+    row_count = stored.count()
+    if groups_are_small(stored, keys, row_count):
+        return window_totals(stored, keys, order, weights)
+    return _sliced_totals(stored, keys, order, weights, slices=math.ceil(row_count / _max_group_rows(stored)))
 
 
 def with_rank(rows: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
@@ -55,9 +57,8 @@ def window_totals(rows: DataFrame, keys: list[str], order: Order, weights: list[
     )
 
 
-def _sliced_totals(stored: DataFrame, keys: list[str], order: Order, weights: list[str]) -> DataFrame:
+def _sliced_totals(stored: DataFrame, keys: list[str], order: Order, weights: list[str], slices: int) -> DataFrame:
     slice_keys = [*keys, "_slice"]
-    slices = math.ceil(stored.count() / _max_group_rows(stored))
     # Range boundaries are sampled, so the slices are written once for both of their readers to agree.
     sliced = materialize(stored.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_sums = sliced.groupBy(*slice_keys).agg(*(F.sum(weight).alias(f"{weight}_sum") for weight in weights))

@@ -15,7 +15,7 @@ from pedalcast.operators.demand import (
     city_demand,
     hourly_demand,
     open_stations,
-    window_hours,
+    total_hours,
     with_windows,
     zero_fill,
 )
@@ -57,7 +57,7 @@ class Panel:
     def from_demand(cls, demand: DataFrame) -> Self:
         """A panel without attributes, for work that needs only the counts."""
         demand = materialize(demand)
-        return cls(with_windows(active_periods(demand)), city_demand(demand), demand)
+        return cls(materialize(with_windows(active_periods(demand))), city_demand(demand), demand)
 
     @property
     def attributes(self) -> list[str]:
@@ -89,7 +89,7 @@ class Panel:
         return materialize(self.city_hours())
 
     def row_count(self) -> int:
-        return self.stations.agg(F.sum(window_hours())).first()[0] or 0
+        return total_hours(self.stations)
 
     def ride_span(self) -> tuple[datetime, datetime] | None:
         """The first and last hour with a ride, or None if there are no rides."""

@@ -15,14 +15,14 @@ from pedalcast.sources.tables import read_count_panel, read_panel, read_panel_ou
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the features with each other and with demand, to spot redundant pairs."""
     columns = sorted([*PLAIN_FEATURES, "demand"])
-    found = _training_correlations(spark, data_dir, columns)
+    found = _training_correlations(spark, data_dir)
     rows = [(*pair, found[frozenset(pair)]) for pair in combinations(columns, 2)]
     return report_table(spark, rows, "feature_a string, feature_b string, correlation double")
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str, limit: float = MAX_CORRELATION) -> DataFrame:
     """Choose fewer features by dropping each one that correlates beyond ``limit`` with one already kept."""
-    found = _training_correlations(spark, data_dir, PLAIN_FEATURES)
+    found = _training_correlations(spark, data_dir)
     rows = [
         (feature, position, other is None, other, found.get(frozenset((feature, other))))
         for position, (feature, other) in enumerate(replacements(PLAIN_FEATURES, found, limit).items(), start=1)
@@ -57,6 +57,6 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.active_stations(read_valid_rides(spark, data_dir))
 
 
-def _training_correlations(spark: SparkSession, data_dir: str, columns: list[str]) -> Correlations:
+def _training_correlations(spark: SparkSession, data_dir: str) -> Correlations:
     panel = read_panel(spark, data_dir)
-    return correlations(FeatureState.fit(panel).transform_panel(panel), columns)
+    return correlations(FeatureState.fit(panel), panel)

@@ -6,7 +6,7 @@ from pedalcast.operators import audits, monitoring
 from pedalcast.operators.features import FeatureState
 from pedalcast.operators.rides import feed_rides
 from pedalcast.plans.features import fit_state
-from pedalcast.sources.tables import read_count_panel, read_panel_outline, read_table, read_valid_rides
+from pedalcast.sources.tables import read_count_panel, read_panel_outline, read_requests, read_table, read_valid_rides
 
 
 def station_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often scoring keeps a request's value and how often it falls back on a fitted one."""
-    return monitoring.fallback_audit(fit_state(spark, data_dir), read_table(spark, data_dir, "forecast_targets"))
+    return monitoring.fallback_audit(fit_state(spark, data_dir), read_requests(spark, data_dir))
 
 
 def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feature how far the forecast requests lie from the training rows."""
     panel = read_panel_outline(spark, data_dir)
-    return monitoring.feature_drift(FeatureState.fit(panel), panel, read_table(spark, data_dir, "forecast_targets"))
+    return monitoring.feature_drift(FeatureState.fit(panel), panel, read_requests(spark, data_dir))

@@ -23,7 +23,7 @@ from pedalcast.schema import (
     WEATHER,
     present,
 )
-from pedalcast.sources.tables import read_count_panel, read_panel, read_panel_outline, read_table, read_valid_rides
+from pedalcast.sources.tables import read_count_panel, read_panel, read_panel_outline, read_requests, read_valid_rides
 
 
 def fit_state(spark: SparkSession, data_dir: str, attributes: list[str] = RIDE_ATTRIBUTES) -> FeatureState:
@@ -72,13 +72,13 @@ def build_training_features(spark: SparkSession, data_dir: str, output_dir: str
 def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each forecast request the training features, whatever is unseen, missing or junk in it."""
     state = fit_state(spark, data_dir)
-    features = state.transform(read_table(spark, data_dir, "forecast_targets"))
+    features = state.transform(read_requests(spark, data_dir))
     return feature_table(features, ["target_id"], state.holiday_labels)
 
 
 def features_without_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and encode the forecast requests with their own medians, for when nothing has been fitted."""
-    features, labels = unfitted_features(read_table(spark, data_dir, "forecast_targets"))
+    features, labels = unfitted_features(read_requests(spark, data_dir))
     return feature_table(features, ["target_id"], labels)
 
 

@@ -19,7 +19,7 @@ from pedalcast.operators.rides import feed_rides
 from pedalcast.plans.training import train_and_save
 from pedalcast.runtime import concurrently, output_folder, scratch_folder, write_table
 from pedalcast.schema import FORECAST_COLUMNS, POI, STATION
-from pedalcast.sources.tables import read_panel, read_table, read_valid_rides
+from pedalcast.sources.tables import read_panel, read_requests, read_table, read_valid_rides
 from pedalcast.streaming.inbox import split_into_deliveries
 
 
@@ -31,7 +31,7 @@ def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Fo
 
 def predict_demand(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every forecast request a non-negative number of rides, however incomplete it is."""
-    requests = read_table(spark, data_dir, "forecast_targets")
+    requests = read_requests(spark, data_dir)
     return saved_model(spark, data_dir, model_dir).predict(requests).select(*FORECAST_COLUMNS)
 
 

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared storage, intermediate tables and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -14,6 +15,10 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A task should be worth its start-up cost, and its rows should fit in memory.
+MIN_PARTITION_ROWS = 20_000
+MAX_PARTITION_ROWS = 4_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -57,6 +62,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions keep the cores busy with ``row_count`` rows without making any too large."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
+    return max(1, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out text that is costly to parse if its files would leave most cores idle. A large scan stays put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -76,15 +76,14 @@ RIDE_TYPES = {
     **TRIP_DETAILS,
     **{name: "double" if name in RIDE_NUMBERS else "string" for name in RIDE_ATTRIBUTES},
 }
+REQUEST_TYPES = {
+    "target_id": "bigint",
+    "requested_at": "timestamp_ntz",
+    **dict.fromkeys([*STATION, "target_hour_start", *WEATHER, *POI, "holiday_name", "working_day"], "string"),
+}
 RIDE_SCHEMA = _ddl(RIDE_TYPES)
 FEED_SCHEMA = _ddl({**RIDE_TYPES, "received_at": "timestamp_ntz"})
-REQUEST_SCHEMA = _ddl(
-    {
-        "target_id": "bigint",
-        "requested_at": "timestamp_ntz",
-        **dict.fromkeys([*STATION, "target_hour_start", *WEATHER, *POI, "holiday_name", "working_day"], "string"),
-    }
-)
+REQUEST_SCHEMA = _ddl(REQUEST_TYPES)
 
 
 def present(names: list[str], columns: list[str]) -> list[str]:

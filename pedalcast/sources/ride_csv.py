@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pedalcast.functions.parsing import is_blank, with_numbers
 from pedalcast.operators.ordering import with_running_totals
 from pedalcast.operators.rides import clean_keys
-from pedalcast.runtime import materialize
-from pedalcast.schema import RIDE_ATTRIBUTES, RIDE_NUMBERS, RIDE_TYPES, STATION_HOUR
+from pedalcast.runtime import materialize, spread
+from pedalcast.schema import REQUEST_TYPES, RIDE_ATTRIBUTES, RIDE_NUMBERS, RIDE_TYPES, STATION_HOUR, present
 
 EXPECTED_COLUMNS = [*STATION_HOUR, *RIDE_ATTRIBUTES]
 
@@ -39,6 +39,8 @@ NULL_TOKENS = [
     "-1.#QNAN",
 ]
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
@@ -75,7 +77,7 @@ def split_record(line: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file, the ``header_line`` and the column ``names`` on it. A blank or broken header has none."""
     first_lines = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
-    text = F.regexp_replace("line_text", "^﻿", "")
+    text = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "")
     names = F.coalesce(F.when(~is_blank(text), split_record(text)), F.array())
     headers = lines.join(first_lines, "line_id", "left_semi")
     return materialize(headers.select("file_name", F.col("line_id").alias("header_line"), names.alias("names")))
@@ -109,7 +111,7 @@ def parse_rides(lines: DataFrame) -> DataFrame:
 
     Only the lines that are not 'ok' keep their ``line_text``.
     """
-    rides = with_numbers(_screen(read_records(lines, file_headers(lines), EXPECTED_COLUMNS)), RIDE_NUMBERS)
+    rides = with_numbers(_screen(read_records(spread(lines), file_headers(lines), EXPECTED_COLUMNS)), RIDE_NUMBERS)
     return rides.selectExpr(
         "line_id", "file_name", "status", *EXPECTED_COLUMNS, "if(status = 'ok', NULL, line_text) AS line_text"
     )
@@ -120,6 +122,17 @@ def ride_log(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").selectExpr("line_id AS ride_seq", *EXPECTED_COLUMNS)
 
 
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """Each record as a forecast request, with its ``line_id`` and the request columns that any header has.
+
+    A column that no file has is left out, because scoring treats it differently from a null.
+    """
+    headers = file_headers(lines)
+    known = [*REQUEST_TYPES, "hour_ts"]
+    found = headers.select(F.explode(F.array_intersect("names", F.lit(known)))).distinct().collect()
+    return read_records(spread(lines), headers, present(known, [name for (name,) in found])).drop("line_text")
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, how its header differs from the ride schema and how many of its lines are usable."""
     headers = file_headers(lines)

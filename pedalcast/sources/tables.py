@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalcast.operators.demand import hourly_demand
 from pedalcast.operators.panel import Panel
 from pedalcast.operators.rides import valid_rides
-from pedalcast.runtime import write_table
+from pedalcast.runtime import spread, write_table
 from pedalcast.schema import RIDE_ATTRIBUTES, STATION_HOUR, present
 
 
@@ -15,6 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "forecast_targets"))
+
+
 def read_valid_rides(spark: SparkSession, data_dir: str, attributes: list[str] = RIDE_ATTRIBUTES) -> DataFrame:
     """The valid rides of the log with their position, their keys and those ``attributes`` that it has."""
     log = read_table(spark, data_dir, "rides")
