@@ -1,11 +1,12 @@
 """Weather and calendar values for hours that no ride describes: quiet hours and tomorrow's."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import at_hour, date_of, midnight, wall_clock
+from pedalcast.functions.clock import HOUR, at_hour, date_of, midnight, wall_clock
 from pedalcast.functions.parsing import with_numbers
 from pedalcast.functions.ranges import in_range
 from pedalcast.operators import statistics
@@ -40,7 +41,7 @@ def fill_gaps(panel: Panel, calendar: DataFrame) -> DataFrame:
     carried = city_hours.selectExpr(
         *CITY_HOUR,
         "date(hour_ts) AS calendar_date",
-        "total_demand > 0 AS has_rides",
+        "total_demand AS ride_count",
         *(
             f"coalesce(last(if({in_range(name)}, {name}, NULL), true) OVER ({so_far}), {medians[name]!r}D) AS {name}"
             for name in weather
@@ -48,13 +49,24 @@ def fill_gaps(panel: Panel, calendar: DataFrame) -> DataFrame:
     )
     return carried.join(current_calendar(calendar), CITY_DATE, "left").selectExpr(
         *CITY_HOUR,
-        "has_rides",
+        "ride_count",
         *weather,
         f"coalesce(holiday_name, '{NO_HOLIDAY}') AS holiday_name",
         f"if({in_range('working_day')}, working_day, double(weekday(hour_ts) < 5)) AS working_day",
     )
 
 
+def without_giveaways(panel: Panel, calendar: DataFrame) -> Panel:
+    """``panel`` without two things that a model would learn but that never hold for a forecast request.
+
+    Hours without rides get their context from ``fill_gaps``, and the buffer hours outside the log,
+    which nobody observed, are left out instead of counting as zeros.
+    """
+    span = panel.ride_span()
+    observed = panel if span is None else panel.since(span[0]).before(span[1] + HOUR)
+    return replace(observed, context=materialize(fill_gaps(observed, calendar)))
+
+
 def day_targets(stations: DataFrame, day: date | None, outlook: DataFrame, calendar: DataFrame) -> DataFrame:
     """The 24 scoring rows of each station for ``day``, with the weather as last forecast before it began."""
     day_start = wall_clock(day and midnight(day))

@@ -93,7 +93,7 @@ class Panel:
 
     def ride_span(self) -> tuple[datetime, datetime] | None:
         """The first and last hour with a ride, or None if there are no rides."""
-        first, last = self.context.agg(F.min("hour_ts"), F.max("hour_ts")).first()
+        first, last = self.context.where("ride_count > 0").agg(F.min("hour_ts"), F.max("hour_ts")).first()
         return None if first is None else (first, last)
 
     def since(self, start: datetime) -> Self:

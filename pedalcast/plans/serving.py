@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalcast.incremental.forecasts import DailyForecasts, LatestForecasts
 from pedalcast.models.evaluation import errors_by_novelty
 from pedalcast.models.forecaster import Forecaster
-from pedalcast.operators.context import day_targets
+from pedalcast.operators.context import day_targets, without_giveaways
 from pedalcast.operators.demand import hourly_demand
 from pedalcast.operators.panel import station_table
 from pedalcast.operators.rides import feed_rides
@@ -84,6 +84,18 @@ def evaluate_forecasts_on_feed(spark: SparkSession, data_dir: str, model_dir: st
     )
 
 
+def evaluate_gap_filled_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save a model whose quiet hours have plausible weather, and judge it on the feed.
+
+    The standard model learns that median weather means no rides, and so forecasts too many under real
+    weather. Compare with ``evaluate_forecasts_on_feed``; ``output_dir`` can serve as a ``model_dir``.
+    """
+    folder = output_folder(spark, output_dir, "model")
+    panel = without_giveaways(read_panel(spark, data_dir), read_table(spark, data_dir, "city_calendar"))
+    Forecaster.train(panel).save(folder)
+    return evaluate_forecasts_on_feed(spark, data_dir, folder)
+
+
 def _next_day(spark: SparkSession, data_dir: str) -> tuple[date | None, DataFrame]:
     """The day after the latest ride, and its scoring rows."""
     stations = station_table(read_valid_rides(spark, data_dir, POI))

@@ -86,7 +86,7 @@ def test_errors_by_round_are_those_of_the_summed_trees(forecaster, split):
     values = scored.drop("features").toPandas().to_numpy()
     errors = np.maximum(0, np.cumsum(values[:, 1:] * booster.trees.treeWeights, axis=1)) - values[:, :1]
 
-    curve = sorted(diagnostics.errors_by_round(booster, rows, trees_per_pass=2).collect())
+    curve = sorted(diagnostics.errors_by_round(booster, rows).collect())
     assert [point.boost_round for point in curve] == [1, 2, 3]
     assert [point.mae for point in curve] == pytest.approx(np.abs(errors).mean(axis=0))
     assert [point.rmse for point in curve] == pytest.approx(np.sqrt((errors**2).mean(axis=0)))
