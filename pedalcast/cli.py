@@ -32,13 +32,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == module_info.name and not name.startswith("_"):
+            if function.__module__ == module_info.name and not name.startswith("_") and _is_job(function):
                 found[name] = function
     return found
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = ride_csv.read_lines(spark, options.csv)
     train_from_lines(lines, options.model_dir, _settings(spark, options, DEFAULT_SETTINGS)).show(vertical=True)
@@ -90,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--result", help="a new folder for the result, as Parquet; by default it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

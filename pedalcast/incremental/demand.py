@@ -98,6 +98,6 @@ class AveragesTable(RideAggregate):
 def _widen_windows(commit: Commit, rides: DataFrame) -> DataFrame:
     """Extend the stored active periods by ``rides`` and return the windows of the hours that this adds."""
     known, arriving = commit.base.read("periods"), active_periods(rides)
-    widened = known.unionByName(arriving).groupBy(*STATION)
-    commit.replace("periods", widened.agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")))
+    ends = known.unionByName(arriving).selectExpr(*STATION, "explode(array(first_hour, last_hour)) AS hour_ts")
+    commit.replace("periods", active_periods(ends))
     return window_growth(known, arriving)

@@ -4,7 +4,7 @@ Exact medians cannot be updated from old medians, so the variants behind them ar
 the stations and city-hours that a delivery touches are recomputed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +102,7 @@ class PanelTable(RideAggregate):
         self._write(commit, panel.of_weeks(first, last).rows(*evidence), row_state, evidence)
 
     @staticmethod
-    def _write(commit: Commit, rows: DataFrame, row_state: str, evidence: list[str] = ()) -> None:
+    def _write(commit: Commit, rows: DataFrame, row_state: str, evidence: Sequence[str] = ()) -> None:
         marked = rows.selectExpr("*", f"{row_state} AS row_state", f"{commit.base.version + 1} AS written_in")
         commit.replace_weeks("panel", marked.drop(*evidence))
 
@@ -177,7 +177,8 @@ def _compare(new: DataFrame, old: DataFrame, keys: list[str], name: str) -> Data
     """Add to ``new`` records the previous one as ``old_<name>``, and as ``<name>_changed`` whether a value differs."""
     previous = f"old_{name}"
     same = [
-        f"({c} <=> {previous}.{c} OR abs({c} - {previous}.{c}) < {TOLERANCE})" for c in present(RIDE_NUMBERS, new.columns)
+        f"({column} <=> {previous}.{column} OR abs({column} - {previous}.{column}) < {TOLERANCE})"
+        for column in present(RIDE_NUMBERS, new.columns)
     ]
     if "holiday_name" in new.columns:
         same.append(f"coalesce(holiday_name, '{NO_HOLIDAY}') = coalesce({previous}.holiday_name, '{NO_HOLIDAY}')")

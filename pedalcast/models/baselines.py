@@ -5,21 +5,26 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import HOUR, HOURS_PER_WEEK, WEEK, midnight, week_of
+from pedalcast.functions.clock import HOUR, HOURS_PER_WEEK, WEEK, at_hour, midnight, week_of
 from pedalcast.functions.metrics import mae, non_negative, rmse
 from pedalcast.models.evaluation import by_city_and_overall
 from pedalcast.operators.demand import BUFFER_HOURS, rows_by_hour_of_day, zero_fill
 from pedalcast.operators.extra_features import with_shifted_counts
 from pedalcast.operators.features import FeatureState
-from pedalcast.operators.medians import medians
+from pedalcast.operators.medians import small_group_medians
 from pedalcast.operators.neighbours import nearest_in_other_cities, scaled_points
 from pedalcast.operators.panel import Panel
 from pedalcast.operators.splits import Split
 from pedalcast.operators.summaries import demand_histogram
-from pedalcast.runtime import concurrently, materialize
+from pedalcast.runtime import concurrently, materialize, union_all
 from pedalcast.schema import POI, STATION, present
 
-BACKTEST_METHODS = ["zero", "city_hour_mean", "station_hour_median", "last_week"]
+BACKTEST_METHODS = {
+    "zero": "0",
+    "city_hour_mean": "coalesce(city_mean, overall_mean, 0)",
+    "station_hour_median": "median_value",
+    "last_week": "last_week",
+}
 
 # A forecast counts as clipped only if it is negative by more than rounding noise.
 ROUNDING_NOISE = 1e-9
@@ -82,38 +87,33 @@ def weekly_backtest(panel: Panel) -> DataFrame:
     """
     first, last = panel.ride_span() or (datetime.min, datetime.min)
     first_cutoff, last_cutoff = _monday_of(first + 2 * WEEK - HOUR), _monday_of(last)
-    station_slot, city_slot = [*STATION, "cutoff", "hour"], ["city", "cutoff", "hour"]
     known = materialize(_known_demand_counts(panel.demand, first_cutoff, last_cutoff))
+    slot = ["cutoff", "hour"]
 
     def mean(keys: list[str], name: str) -> DataFrame:
         return materialize(known.groupBy(*keys).agg(F.expr(f"sum(value * weight) / sum(weight) AS {name}")))
 
-    station_medians, city_means, overall_means = concurrently(
-        known.sparkSession,
-        lambda: medians(known.withColumn("feature", F.lit("demand")), station_slot),
-        lambda: mean(city_slot, "city_mean"),
-        lambda: mean(["cutoff", "hour"], "overall_mean"),
+    city_means, overall_means = concurrently(
+        known.sparkSession, lambda: mean(["city", *slot], "city_mean"), lambda: mean(slot, "overall_mean")
     )
-    tested = panel.since(midnight(first_cutoff)).before(last + HOUR)
-    forecasts = (
-        zero_fill(tested.stations, with_shifted_counts(panel.demand, {"last_week": HOURS_PER_WEEK}))
-        .select(*STATION, week_of("hour_ts").alias("cutoff"), F.hour("hour_ts").alias("hour"), "demand", "last_week")
-        .join(station_medians, station_slot, "left")
-        .join(city_means, city_slot, "left")
-        .join(overall_means, ["cutoff", "hour"], "left")
-        .selectExpr(
-            "*",
-            "0D AS zero",
-            "coalesce(city_mean, overall_mean, 0) AS city_hour_mean",
-            "coalesce(median_value, 0) AS station_hour_median",
-        )
+    # Both station forecasts are mostly 0, so they are zero-filled along with the demand instead of being joined.
+    median_forecasts = (
+        small_group_medians(known.withColumn("feature", F.lit("demand")), [*STATION, *slot])
+        .where("median_value > 0")
+        .selectExpr(*STATION, "hour", "explode(sequence(cutoff, cutoff + 6)) AS day", "median_value")
+        .select(*STATION, at_hour(F.col("day"), F.col("hour")).alias("hour_ts"), "median_value")
     )
-    errors = (
-        F.struct(F.lit(name).alias("method"), F.count("*").alias("test_rows"), mae(name).alias("mae"), rmse(name).alias("rmse"))
-        for name in BACKTEST_METHODS
+    sparse = union_all([with_shifted_counts(panel.demand, {"last_week": HOURS_PER_WEEK}), median_forecasts])
+    forecasts = (
+        zero_fill(panel.since(midnight(first_cutoff)).before(last + HOUR).stations, sparse)
+        .withColumns({"cutoff": week_of("hour_ts"), "hour": F.hour("hour_ts")})
+        .join(city_means, ["city", *slot], "left")
+        .join(overall_means, slot, "left")
     )
-    weeks = forecasts.groupBy("cutoff").agg(F.array(*errors).alias("errors"))
-    return weeks.selectExpr("cast(cutoff AS timestamp_ntz) AS cutoff", "inline(errors)")
+    errors = (F.struct(F.lit(method), mae(forecast), rmse(forecast)) for method, forecast in BACKTEST_METHODS.items())
+    weeks = forecasts.groupBy("cutoff").agg(F.count("*").alias("test_rows"), F.array(*errors).alias("errors"))
+    by_method = weeks.selectExpr("cutoff", "test_rows", "inline(errors) AS (method, mae, rmse)")
+    return by_method.selectExpr("cast(cutoff AS timestamp_ntz) AS cutoff", "method", "test_rows", "mae", "rmse")
 
 
 def borrowed_profiles(panel: Panel, state: FeatureState) -> DataFrame:

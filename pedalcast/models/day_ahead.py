@@ -73,5 +73,6 @@ def _with_forecast_as_lag(rows: DataFrame, lag: str, scored: DataFrame | None) -
     """Replace ``lag`` by the forecast in ``scored`` for the earlier hour, or by 0 where there is none."""
     if scored is None:
         return rows.withColumn(lag, F.lit(0.0))
-    earlier = scored.selectExpr(*STATION, f"hour_ts + INTERVAL {LAG_HOURS[lag]} HOURS AS hour_ts", f"prediction AS {lag}")
+    later_hour = f"hour_ts + INTERVAL {LAG_HOURS[lag]} HOURS AS hour_ts"
+    earlier = scored.selectExpr(*STATION, later_hour, f"prediction AS {lag}")
     return rows.drop(lag).join(earlier, STATION_HOUR, "left").fillna(0.0, [lag])

@@ -78,7 +78,7 @@ def errors_by_station(scored: DataFrame, training_stations: DataFrame) -> DataFr
 
 
 def errors_by_novelty(forecasts: DataFrame, actual_demand: DataFrame, training_stations: DataFrame) -> DataFrame:
-    """Judge scored requests against the hourly demand that followed, by how new their place was.
+    """Compare scored requests with the hourly demand that followed, by how new their place was.
 
     The segments are 'known_station', 'new_station', 'new_city' and 'all'. Requests without usable keys
     have no actual demand and are left out.

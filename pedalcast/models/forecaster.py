@@ -16,7 +16,7 @@ from pedalcast.sources.store import TableStore
 class Forecaster:
     """Forecasts rides per station-hour. It sees neither city nor station id, so it also serves new ones.
 
-    Every forecast comes with a ``baseline`` to judge it by: the city's mean demand at that hour of day.
+    Every forecast comes with a ``baseline`` to compare it with: the city's mean demand at that hour of day.
     """
 
     state: FeatureState

@@ -20,7 +20,7 @@ from pedalcast.schema import CITY_HOUR, MISSING_STATION, POI, RANGED, RANGES, ST
 MIN_IDLE_HOURS = 48
 
 # Rides of one station-hour are put in order in stretches of this many log positions.
-STRETCH_LENGTH = 1 << 20
+STRETCH_LENGTH = 2**16
 
 # Longer text is compared by its SHA-256 digest, whose hexadecimal form is 64 bytes long.
 LONGEST_COMPARED_TEXT = 63
@@ -146,10 +146,12 @@ def attribute_conflicts(rides: DataFrame, stretch_length: int = STRETCH_LENGTH)
 
 def repeated_rides(log: DataFrame) -> DataFrame:
     """The station-hours in which a raw ``log`` has rides that differ in nothing but ``ride_seq``."""
-    types = {name: kind for name, kind in log.dtypes if name not in ["ride_seq", *STATION_HOUR]}
-    shortened = "if(octet_length(`{0}`) > {1}, sha2(`{0}`, 256), `{0}`) AS `{0}`"
-    details = (shortened.format(name, LONGEST_COMPARED_TEXT) if kind == "string" else f"`{name}`" for name, kind in types.items())
-    compared = log.selectExpr(*STATION_HOUR, *details)
+    shortened = {
+        name: F.when(F.octet_length(name) > LONGEST_COMPARED_TEXT, F.sha2(name, 256)).otherwise(F.col(name))
+        for name, kind in log.dtypes
+        if kind == "string" and name not in STATION_HOUR
+    }
+    compared = log.drop("ride_seq").withColumns(shortened)
     copies = compared.groupBy(*compared.columns).agg(F.count("*").alias("copies"))
     hours_with_rides = (
         usable_rows(copies)

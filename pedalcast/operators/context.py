@@ -25,7 +25,8 @@ def latest_rows(rows: DataFrame, keys: list[str], order: list[str], columns: lis
 
 def current_calendar(calendar: DataFrame) -> DataFrame:
     """The newest entry for each city and date; earlier ones have been corrected."""
-    return with_numbers(latest_rows(calendar, CITY_DATE, ["entry_id"], ["holiday_name", "working_day"]), ["working_day"])
+    entries = with_numbers(calendar, ["working_day"])
+    return latest_rows(entries, CITY_DATE, ["entry_id"], ["holiday_name", "working_day"])
 
 
 def fill_gaps(panel: Panel, calendar: DataFrame) -> DataFrame:

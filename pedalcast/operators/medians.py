@@ -31,14 +31,18 @@ def medians(counts: DataFrame, keys: list[str]) -> DataFrame:
     return _middle_values(with_running_totals(counts, [*keys, "feature"], ["value"], ["weight"]), keys)
 
 
+def small_group_medians(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``medians`` for groups whose number of distinct values is known to be bounded."""
+    return _middle_values(window_totals(counts, [*keys, "feature"], ["value"], ["weight"]), keys)
+
+
 def median_columns(stored: DataFrame, keys: list[str], columns: list[str], weight: str) -> DataFrame:
     """One row per group of a stored table that has a value, with the median of each of ``columns``."""
     row_count = stored.count()
-    if groups_are_small(stored, keys, row_count):
+    if groups_are_small(stored, keys, row_count, fan_out=len(columns)):
         # Counting, ranking and pivoting all run on this one shuffle.
         grouped = stored.repartition(partitions_for(stored.sparkSession, row_count * len(columns)), *keys)
-        counts = value_counts(grouped, keys, columns, weight)
-        found = _middle_values(window_totals(counts, [*keys, "feature"], ["value"], ["weight"]), keys)
+        found = small_group_medians(value_counts(grouped, keys, columns, weight), keys)
     else:
         found = medians(value_counts(stored, keys, columns, weight), keys)
     picks = (F.expr(f"max(median_value) FILTER (WHERE feature = '{name}') AS {name}") for name in columns)

@@ -89,4 +89,5 @@ def _lookup_origins(state: FeatureState, requests: DataFrame) -> DataFrame:
             .otherwise("zero")
             .alias(f"city_{slot}_mean")
         )
-    return counts.join(state.cities, "city", "left").select("count", *origins).unpivot("count", None, "feature", "origin")
+    looked_up = counts.join(state.cities, "city", "left").select("count", *origins)
+    return looked_up.unpivot("count", None, "feature", "origin")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.runtime import materialize, union_all
+from pedalcast.runtime import materialize, partitions_for, union_all
 from pedalcast.schema import STATION
 
 NEIGHBOURS = 5
@@ -64,6 +64,7 @@ def nearest_in_other_cities(
     points = materialize(points.withColumn("cell", F.lit("")))
     levels, leaves = _divide(_without_surplus_twins(points, count), space, max(leaf_size, 2 * count))
     seekers = _with_search_radius(points.select("city", "point", "cell").distinct(), levels, leaves, space, count)
+    seekers = seekers.repartition(partitions_for(points.sparkSession, seekers.count() * leaf_size), "city", "point")
 
     in_reach = f"filter(children, c -> {_FOREIGNERS} > 0 AND {space.to_nearest_side('c')} <= radius).cell"
     for level in levels:
@@ -75,7 +76,7 @@ def nearest_in_other_cities(
         .selectExpr("city", "point", "radius", "explode(members) AS other")
         .withColumn("distance", F.expr(space.to_point("other.point")))
         .where("other.city <> city AND distance <= radius")
-        .selectExpr("city", "point", "distance", "other.city AS neighbour_city", "other.start_station_id AS neighbour_id")
+        .selectExpr("*", "other.city AS neighbour_city", "other.start_station_id AS neighbour_id")
     )
     order = [F.round("distance", DISTANCE_DECIMALS), "neighbour_city", "neighbour_id"]
     nearest = _first(candidates, ["city", "point"], order, count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pedalcast.runtime import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.pedalcast.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
 Order = list[Column | str]
 
@@ -17,9 +17,9 @@ def _max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def groups_are_small(stored: DataFrame, keys: list[str], row_count: int) -> bool:
-    """Whether no group of a stored table has more rows than ``spark.pedalcast.maxGroupRows``."""
-    limit = _max_group_rows(stored)
+def groups_are_small(stored: DataFrame, keys: list[str], row_count: int, fan_out: int = 1) -> bool:
+    """Whether every group stays within ``spark.pedalcast.maxGroupRows`` when each row becomes ``fan_out`` rows."""
+    limit = _max_group_rows(stored) // fan_out
     return row_count <= limit or stored.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
 
 

@@ -41,8 +41,9 @@ ACTIVE_WINDOWS = query(
 IDLE_SPELLS = query(
     PANEL,
     _GAPS,
-    """SELECT city, start_station_id, hour_ts + INTERVAL 1 HOUR AS spell_start, next_ride - INTERVAL 1 HOUR AS spell_end,
-        idle_hours, (SELECT count(*) FROM valid_rides r
+    """SELECT city, start_station_id, hour_ts + INTERVAL 1 HOUR AS spell_start,
+        next_ride - INTERVAL 1 HOUR AS spell_end, idle_hours,
+        (SELECT count(*) FROM valid_rides r
             WHERE r.city = gaps.city AND r.hour_ts > gaps.hour_ts AND r.hour_ts < gaps.next_ride) AS city_rides
     FROM gaps WHERE idle_hours >= 48""",
 )
@@ -54,7 +55,8 @@ ATTRIBUTE_CONFLICTS = query(
             AS changed
         FROM {stacked("valid_rides", f"{KEYS}, ride_seq", POI)} WHERE value >= 0)""",
     """SELECT city, start_station_id, feature, count(*) AS value_rows, count(DISTINCT value) AS distinct_values,
-        first(value ORDER BY hour_ts, ride_seq) AS earliest_value, last(value ORDER BY hour_ts, ride_seq) AS latest_value,
+        first(value ORDER BY hour_ts, ride_seq) AS earliest_value,
+        last(value ORDER BY hour_ts, ride_seq) AS latest_value,
         count(*) FILTER (changed) AS change_count, max(hour_ts) FILTER (changed) AS last_change_hour
     FROM ordered GROUP BY ALL HAVING distinct_values > 1""",
 )
@@ -112,8 +114,10 @@ FEATURE_DRIFT = query(
     """compared AS (
         SELECT *, sum(trained) OVER below / sum(trained) OVER whole
                 - sum(1 - trained) OVER below / sum(1 - trained) OVER whole AS gap,
-            min(value) FILTER (trained = 1) OVER whole AS train_min, max(value) FILTER (trained = 1) OVER whole AS train_max
-        FROM both_sides WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY round(value, 6)))""",
+            min(value) FILTER (trained = 1) OVER whole AS train_min,
+            max(value) FILTER (trained = 1) OVER whole AS train_max
+        FROM both_sides
+        WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY round(value, 6)))""",
     """SELECT feature, max(abs(gap)) AS ks_distance, train_min, train_max,
         count(*) FILTER (round(value, 6) NOT BETWEEN round(train_min, 6) AND round(train_max, 6)) AS outside_rows
     FROM compared GROUP BY ALL""",

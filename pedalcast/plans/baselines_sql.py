@@ -33,10 +33,11 @@ WEEKLY_BACKTEST = query(
         SELECT cutoff, demand, unnest(['zero', 'city_hour_mean', 'station_hour_median', 'last_week']) AS method,
             coalesce(unnest([0, coalesce(city_mean, overall_mean), station_median, last_week]), 0) AS forecast
         FROM panel JOIN cutoffs ON hour_ts BETWEEN cutoff AND least(cutoff + INTERVAL 167 HOUR, last_hour)
-        LEFT JOIN (SELECT cutoff, city, hour, avg(demand) AS city_mean FROM train GROUP BY ALL) USING (cutoff, city, hour)
+        LEFT JOIN (SELECT cutoff, city, hour, avg(demand) AS city_mean FROM train GROUP BY ALL)
+            USING (cutoff, city, hour)
         LEFT JOIN (SELECT cutoff, hour, avg(demand) AS overall_mean FROM train GROUP BY ALL) USING (cutoff, hour)
-        LEFT JOIN (SELECT cutoff, city, start_station_id, hour, median(demand) AS station_median FROM train GROUP BY ALL)
-            USING (cutoff, city, start_station_id, hour)
+        LEFT JOIN (SELECT cutoff, city, start_station_id, hour, median(demand) AS station_median
+            FROM train GROUP BY ALL) USING (cutoff, city, start_station_id, hour)
         LEFT JOIN (SELECT cutoff, city, start_station_id, hour_ts + INTERVAL 168 HOUR AS hour_ts, demand AS last_week
             FROM train) USING (cutoff, city, start_station_id, hour_ts))""",
     """SELECT cutoff, method, count(*) AS test_rows, avg(abs(forecast - demand)) AS mae,
@@ -61,7 +62,8 @@ BORROWED_PROFILES = query(
         SELECT DISTINCT city, start_station_id, {each("@", POI)} FROM training_features
         WHERE {each("isfinite(@)", POI, " AND ")})""",
     f"""points AS (
-        SELECT city, start_station_id, {each("if(min(@) OVER () < max(@) OVER (), @ / stddev_pop(@) OVER (), 0) AS @", POI)}
+        SELECT city, start_station_id,
+            {each("if(min(@) OVER () < max(@) OVER (), @ / stddev_pop(@) OVER (), 0) AS @", POI)}
         FROM described)""",
     f"""neighbours AS (
         SELECT a.city, a.start_station_id, b.city AS other_city, b.start_station_id AS other_id, row_number() OVER (

@@ -56,7 +56,8 @@ def cleaned(name: str, source: str, time: str = "hour_ts") -> str:
     return f"""{normalised_ids(f"{name}_ids", source)}, {name} AS (
         SELECT *, CASE WHEN city IS NULL THEN 'no_city' WHEN start_station_id IS NULL THEN 'no_station'
             WHEN hour_ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status
-        FROM (SELECT s.* EXCLUDE (start_station_id, {time}), id AS start_station_id, {floored_hour(f"s.{time}")} AS hour_ts
+        FROM (SELECT s.* EXCLUDE (start_station_id, {time}), id AS start_station_id,
+                {floored_hour(f"s.{time}")} AS hour_ts
             FROM {source} s LEFT JOIN {name}_ids ON raw = s.start_station_id))"""
 
 
@@ -143,7 +144,8 @@ SLOTS = {"hour": "hour(r.hour_ts)", "weekday": "isodow(r.hour_ts) - 1"}
 def mean_of(scope: str, slot: str) -> str:
     """The fitted mean, if there is one, for the row ``r``."""
     city = "r.city" if scope == "city" else "''"
-    return f"(SELECT mean_demand FROM averages a WHERE kind = '{scope}_{slot}' AND a.city = {city} AND slot = {SLOTS[slot]})"
+    return f"""(SELECT mean_demand FROM averages a
+        WHERE kind = '{scope}_{slot}' AND a.city = {city} AND slot = {SLOTS[slot]})"""
 
 
 def median_of(scope: str, name: str) -> str:

@@ -37,7 +37,8 @@ CSV_SCHEMA_AUDIT = query(
     _RECORDS,
     f"""SELECT file_name, list_has_all(names, {STATION_HOUR}) AS has_keys,
         coalesce(array_to_string(
-            [name FOR name IN {sorted(EXPECTED_COLUMNS)} IF NOT list_contains(names, name)], ','), '') AS absent_columns,
+            [name FOR name IN {sorted(EXPECTED_COLUMNS)} IF NOT list_contains(names, name)], ','), '')
+            AS absent_columns,
         coalesce(array_to_string(list_sort(list_distinct(
             [name FOR name IN names IF NOT list_contains({list(RIDE_TYPES)}, name)])), ','), '') AS unknown_columns,
         {each("count(*) FILTER (status = '@') AS @_lines", ["ok", "invalid_key", "malformed"])}

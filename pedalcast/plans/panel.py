@@ -8,7 +8,7 @@ from pedalcast.operators import attributes, context, demand, summaries
 from pedalcast.operators.panel import Panel
 from pedalcast.operators.splits import TRAIN_FRACTION, split_by_time
 from pedalcast.runtime import concurrently, output_folder, union_all, write_table
-from pedalcast.schema import STATION_HOUR, WEATHER
+from pedalcast.schema import CITY_HOUR, STATION_HOUR, WEATHER
 from pedalcast.sources.tables import read_count_panel, read_panel, read_panel_outline, read_table, read_valid_rides
 
 
@@ -74,4 +74,6 @@ def city_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_context_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give city-hours without rides the last known weather and the calendar's holidays and working days."""
-    return context.fill_gaps(read_panel_outline(spark, data_dir, WEATHER), read_table(spark, data_dir, "city_calendar"))
+    calendar = read_table(spark, data_dir, "city_calendar")
+    filled = context.fill_gaps(read_panel_outline(spark, data_dir, WEATHER), calendar)
+    return filled.selectExpr(*CITY_HOUR, "ride_count > 0 AS has_rides", "* EXCEPT (city, hour_ts, ride_count)")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.incremental.forecasts import DailyForecasts, LatestForecasts
+from pedalcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from pedalcast.models.evaluation import errors_by_novelty
 from pedalcast.models.forecaster import Forecaster
 from pedalcast.operators.context import day_targets, without_giveaways
@@ -67,7 +68,7 @@ def upsert_latest_forecasts(
 
 
 def evaluate_forecasts_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Judge the forecasts by the rides that followed, apart for known stations, new stations and new cities."""
+    """Compare the forecasts with the rides that followed, for known stations, new stations and new cities."""
     errors = errors_by_novelty(
         predict_demand(spark, data_dir, model_dir),
         hourly_demand(feed_rides(read_table(spark, data_dir, "ride_feed"))),
@@ -84,15 +85,18 @@ def evaluate_forecasts_on_feed(spark: SparkSession, data_dir: str, model_dir: st
     )
 
 
-def evaluate_gap_filled_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a model whose quiet hours have plausible weather, and judge it on the feed.
+def evaluate_gap_filled_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train and save a model whose quiet hours have plausible weather, and evaluate it on the feed.
 
-    The standard model learns that median weather means no rides, and so forecasts too many under real
-    weather. Compare with ``evaluate_forecasts_on_feed``; ``output_dir`` can serve as a ``model_dir``.
+    Where many city-hours have no rides, the standard model learns that median weather means none, and
+    so forecasts too many under real weather. Compare the result with ``evaluate_forecasts_on_feed``;
+    if it is better, ``output_dir`` can serve as the ``model_dir`` of the other jobs.
     """
     folder = output_folder(spark, output_dir, "model")
     panel = without_giveaways(read_panel(spark, data_dir), read_table(spark, data_dir, "city_calendar"))
-    Forecaster.train(panel).save(folder)
+    Forecaster.train(panel, settings).save(folder)
     return evaluate_forecasts_on_feed(spark, data_dir, folder)
 
 

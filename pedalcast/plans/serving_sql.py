@@ -13,7 +13,8 @@ NEXT_DAY_TARGETS = query(
     """targets AS (
         SELECT *, calendar_date + to_hours(unnest(range(24))) AS target_hour_start
         FROM (SELECT *, (SELECT day FROM tomorrow) AS calendar_date FROM panel_stations))""",
-    f"""SELECT city, start_station_id, target_hour_start, {each("if(isnan(@), NULL, @) AS @", WEATHER)}, {each("@", POI)},
+    f"""SELECT city, start_station_id, target_hour_start,
+        {each("if(isnan(@), NULL, @) AS @", WEATHER)}, {each("@", POI)},
         holiday_name, if(isnan(working_day), NULL, working_day) AS working_day
     FROM targets LEFT JOIN outlook USING (city, target_hour_start) LEFT JOIN calendar USING (city, calendar_date)""",
 )

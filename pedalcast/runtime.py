@@ -21,14 +21,17 @@ MAX_PARTITION_ROWS = 4_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """This application's place in the folder that ``spark.checkpoint.dir`` names and all executors reach.
+
+    Only a session on a single machine may go without that setting.
+    """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pedalcast-"))
-    return context.getCheckpointDir()
+    return f"{configured or context.getCheckpointDir()}/pedalcast-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -136,6 +136,24 @@ class TableStore:
             listing = json.dumps({"tables": commit.tables, "notes": commit.notes}, indent=1)
             self._versions.publish_text(_file_name(commit.base.version + 1), listing)
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders that the latest version does not use, for a retention policy to clear.
+
+        A running writer's unpublished folders are among them.
+        """
+        snapshot, unused = self.snapshot(), []
+        for name in snapshot.tables:
+            used = set(snapshot.paths(name))
+            for written in self._subfolders(f"{self.folder}/{name}"):
+                if any(path.startswith(f"{written}/") for path in used):
+                    unused += [week for week in self._subfolders(written) if week not in used]
+                elif written not in used:
+                    unused.append(written)
+        return unused
+
+    def _subfolders(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in Folder(self.spark, path).names()]
+
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without listing them all."""
         latest, step = 0, 1

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from pedalcast import BoostingSettings
 from pedalcast.runtime import report_table
-from pedalcast.schema import FEED_SCHEMA, POI, RIDE_SCHEMA
+from pedalcast.schema import FEED_SCHEMA, POI, RIDE_SCHEMA, STATION_HOUR
 
 QUICK = BoostingSettings(max_rounds=3, min_gain=None)
 
-HAND_COLUMNS = ["city", "start_station_id", "hour_ts", "temperature_2m", "park_area_500m", "holiday_name", "working_day"]
+HAND_COLUMNS = [*STATION_HOUR, "temperature_2m", "park_area_500m", "holiday_name", "working_day"]
 HAND_RIDES = [
     ("A", "7.0", "2024-01-01 08:10:00", 10, 100, None, 0),
     ("A", " 7 ", "2024-01-01 08:50:00", 20, 300, "New Year", 1),
@@ -120,14 +120,14 @@ def write_tables_with_odd_rows(source: Path, target: Path) -> None:
     now, far = datetime(2025, 5, 6, 2), 10**12
     logged = [{**record, "ride_seq": far + n} for n, record in enumerate(ODD_RIDES)]
     fed = [{**record, "ride_seq": -n, "received_at": now} for n, record in enumerate(ODD_RIDES)]
-    lines = [(name, text) for name, texts in ODD_FILES.items() for text in texts]
+    lines = [{"file_name": name, "line_text": text} for name, texts in ODD_FILES.items() for text in texts]
     outlook = {"city": "Twin", "issued_at": datetime(2025, 5, 4), "valid_hour": datetime(2025, 5, 5, 3)}
     entry = {"city": "Twin", "calendar_date": date(2025, 5, 5)}
     additions = {
         "rides": logged,
         "ride_feed": [*fed, *fed, {**logged[0], "received_at": now}],
         "forecast_targets": [{**r, "target_id": far + n, "requested_at": now} for n, r in enumerate(ODD_REQUESTS)],
-        "ride_csv_lines": [{"line_id": far + n, "file_name": f, "line_text": text} for n, (f, text) in enumerate(lines)],
+        "ride_csv_lines": [{**line, "line_id": far + n} for n, line in enumerate(lines)],
         "weather_outlook": [
             {**outlook, "outlook_id": far, "rain": 1.0, "snowfall": 1.0},
             {**outlook, "outlook_id": far + 1, "rain": math.nan, "cloud_cover": 999.0},

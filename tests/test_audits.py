@@ -1,13 +1,15 @@
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 from pedalcast import valid_rides
 from pedalcast.operators.audits import attribute_conflicts
+from pedalcast.schema import STATION_HOUR
 from tests.samples import feed, random_rides
 
 
 def test_changes_are_counted_across_the_stretches_of_a_busy_hour(spark):
-    records = [{**r, "hour_ts": f"2025-03-0{r['ride_seq'] % 3 + 1}"} for r in random_rides(seed=2, count=600, first_seq=-99)]
-    rides = valid_rides(feed(spark, records).select("city", "start_station_id", "hour_ts", "ride_seq", "park_area_500m"))
+    three_hours = cycle(["2025-03-01", "2025-03-02", "2025-03-03"])
+    records = [{**record, "hour_ts": next(three_hours)} for record in random_rides(seed=2, count=600, first_seq=-99)]
+    rides = valid_rides(feed(spark, records).select(*STATION_HOUR, "ride_seq", "park_area_500m"))
 
     histories = {}
     for city, station, hour, _, value in sorted(rides.where("park_area_500m >= 0").collect()):

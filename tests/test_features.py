@@ -117,10 +117,11 @@ def test_loading_from_an_empty_folder_fails_clearly(spark, tmp_path):
 
 def test_without_a_fit_the_batch_is_its_own_yardstick(spark):
     values = [("10", None, "-inf"), ("20", "-1", "inf"), ("999", "8", None)]
-    records = [dict(zip(["temperature_2m", "park_area_500m", "rain"], row), target_id=n) for n, row in enumerate(values)]
+    columns = ["temperature_2m", "park_area_500m", "rain"]
+    records = [dict(zip(columns, row), target_id=n) for n, row in enumerate(values)]
     features, labels = unfitted_features(table(spark, records, REQUEST_SCHEMA))
 
-    rows = features.orderBy("target_id").select("temperature_2m", "park_area_500m", "rain").collect()
+    rows = features.orderBy("target_id").select(*columns).collect()
     assert rows == [(10, 0, 0), (20, 0, 0), (20, 8, 0)]
     assert labels == ("no_holiday",)
     assert "city_hour_mean" not in features.columns

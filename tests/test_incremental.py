@@ -82,7 +82,8 @@ def test_a_stop_during_a_merge_leaves_the_table_usable_and_the_merge_repeatable(
 
 def test_a_late_ride_rewrites_only_its_own_week_of_the_panel(spark, tmp_path):
     stored = PanelTable(spark, str(tmp_path))
-    stored.load_history(delivery(spark, [ride("A", "1", "2025-03-05", ride_seq=1), ride("A", "1", "2025-03-19", ride_seq=2)]))
+    history = [ride("A", "1", "2025-03-05", ride_seq=1), ride("A", "1", "2025-03-19", ride_seq=2)]
+    stored.load_history(delivery(spark, history))
     before = set(stored.store.snapshot().paths("panel"))
     stored.apply(delivery(spark, [ride("A", "1", "2025-03-12 08:00", ride_seq=3)]))
 
@@ -101,7 +102,9 @@ def test_each_ride_is_landed_or_quarantined_once(spark, tmp_path):
     assert stored.read().count() + stored.quarantine().count() == len(RIDES)
 
 
-def test_a_backfill_keeps_complete_weeks_and_replaces_a_half_written_one(spark, panel, tmp_path, stop_before_publishing):
+def test_a_backfill_keeps_complete_weeks_and_replaces_a_half_written_one(
+    spark, panel, tmp_path, stop_before_publishing
+):
     backfill = PanelBackfill(spark, str(tmp_path))
     backfill.run(lambda: panel, max_weeks=1)
     (first_week,) = backfill.store.snapshot().paths("panel")

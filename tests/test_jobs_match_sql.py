@@ -102,7 +102,8 @@ def test_active_station_estimates_are_close_to_the_true_counts(spark, medium_dir
     periods = """SELECT city, unnest(['day', 'week', 'all']) AS grain, start_station_id,
         unnest([hour_ts, date_trunc('week', hour_ts), min(hour_ts) OVER (PARTITION BY city)])::DATE AS period_start
         FROM valid_rides"""
-    counts = f"SELECT city, grain, period_start, count(*), count(DISTINCT start_station_id) FROM ({periods}) GROUP BY ALL"
+    counts = f"""SELECT city, grain, period_start, count(*), count(DISTINCT start_station_id)
+        FROM ({periods}) GROUP BY ALL"""
     rows = [tuple(row.values()) for row in run_sql(query(VALID_RIDES, counts), medium_dir).to_pylist()]
     estimates = analysis.approx_active_stations(spark, medium_dir).collect()
 

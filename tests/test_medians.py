@@ -15,10 +15,8 @@ GROUP_LIMITS = pytest.mark.parametrize("limit", [1_000_000, 50], ids=["whole gro
 @GROUP_LIMITS
 def test_weighted_medians_equal_those_of_the_repeated_values(spark, configured, limit):
     draw = random.Random(1)
-    rows = [
-        (draw.choice(["hot", "hot", str(draw.randrange(40))]), draw.random(), draw.choice([None, 1.0, 2.0, 5.0]), weight)
-        for weight in draw.choices(range(1, 5), k=600)
-    ]
+    keys = ["hot"] * 400 + [str(draw.randrange(40)) for _ in range(200)]
+    rows = [(key, draw.random(), draw.choice([None, 1.0, 2.0, 5.0]), draw.randint(1, 4)) for key in keys]
     rows += [("pair", 1.0, None, 2), ("pair", 4.0, None, 2), ("infinite", math.inf, -0.0, 1), ("infinite", 1.0, 0.0, 1)]
 
     def expected(key: str, position: int) -> float | None:

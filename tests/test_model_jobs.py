@@ -15,7 +15,9 @@ from pedalcast.sources.store import TableStore
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import QUICK
 
-TEST_BASELINE = sql.query(sql.HOLDOUT_FEATURES, f"SELECT {sql.KEYS}, demand, city_hour_mean AS baseline FROM holdout_features")
+TEST_BASELINE = sql.query(
+    sql.HOLDOUT_FEATURES, f"SELECT {sql.KEYS}, demand, city_hour_mean AS baseline FROM holdout_features"
+)
 
 
 def assert_has_columns_of(result, expected_sql: str, data_dir: str) -> None:
@@ -48,7 +50,8 @@ def test_train_from_csv_reports_on_the_panel_of_the_usable_lines(spark, odd_dir,
         f"log AS (SELECT line_id AS ride_seq, * FROM ({CSV_RIDES}) WHERE status = 'ok')",
         sql.panel("panel", "log"),
         """SELECT sum(demand)::BIGINT AS valid_rides, count(*) AS panel_rows, count(*) FILTER (demand = 0) AS zero_rows,
-            count(DISTINCT (city, weekday)) AS city_weekday_pairs, 23 + count(DISTINCT holiday_name)::INT AS feature_count,
+            count(DISTINCT (city, weekday)) AS city_weekday_pairs,
+            23 + count(DISTINCT holiday_name)::INT AS feature_count,
             sqrt(avg((demand - mean) ^ 2)) AS baseline_rmse
         FROM (SELECT *, avg(demand) OVER (PARTITION BY city, hour) AS mean FROM panel)""",
     )
@@ -140,7 +143,8 @@ def test_train_with_extended_features_sees_true_earlier_counts(spark, odd_dir):
     station = "OVER (PARTITION BY city, start_station_id ORDER BY hour_ts)"
     lags = f"""SELECT {sql.KEYS}, demand, lag(demand, 24, 0) {station} AS demand_day_before,
         lag(demand, 168, 0) {station} AS demand_week_before FROM panel"""
-    assert_has_columns_of(result, sql.query(sql.TIME_SPLIT, f"FROM ({lags}) SEMI JOIN test USING ({sql.KEYS})"), odd_dir)
+    expected = sql.query(sql.TIME_SPLIT, f"FROM ({lags}) SEMI JOIN test USING ({sql.KEYS})")
+    assert_has_columns_of(result, expected, odd_dir)
     errors = measure(result)
     assert errors.rmse < errors.baseline_rmse
 
@@ -195,13 +199,19 @@ def test_forecasts_follow_the_rides_that_the_feed_brings_later(spark, medium_dir
             WHEN city IN (SELECT city FROM panel) THEN 'new_station' ELSE 'new_city' END AS place
         FROM requests JOIN scoring_features USING (target_id) LEFT JOIN live_demand USING ({sql.KEYS})
             LEFT JOIN panel_stations USING (city, start_station_id) WHERE status = 'ok'"""
-    expected = f"""SELECT coalesce(place, 'all') AS segment, count(*) AS target_rows, sum(actual)::BIGINT AS actual_total,
-        avg(abs(city_hour_mean - actual)) AS baseline_mae FROM ({judged}) GROUP BY ROLLUP (place)"""
-    blocks = [sql.TIME_SPLIT, sql.fitted("train"), sql.SCORING_FEATURES, sql.FEED_RIDES, sql.panel("live", "feed_rides")]
-    assert_has_columns_of(result, sql.query(*blocks, expected), medium_dir)
+    expected = f"""SELECT coalesce(place, 'all') AS segment, count(*) AS target_rows,
+        sum(actual)::BIGINT AS actual_total, avg(abs(city_hour_mean - actual)) AS baseline_mae
+        FROM ({judged}) GROUP BY ROLLUP (place)"""
+    blocks = [sql.TIME_SPLIT, sql.fitted("train"), sql.SCORING_FEATURES, sql.FEED_RIDES]
+    assert_has_columns_of(result, sql.query(*blocks, sql.panel("live", "feed_rides"), expected), medium_dir)
     assert result.where("segment = 'all'").first().correlation > 0.3
 
 
+def test_filling_quiet_hours_makes_forecasts_beat_the_baseline_on_a_sparse_log(spark, medium_dir):
+    overall = serving.evaluate_gap_filled_model(spark, medium_dir, settings=QUICK).where("segment = 'all'").first()
+    assert overall.mae < overall.baseline_mae
+
+
 def test_forecast_next_day_scores_tomorrows_targets(spark, odd_dir, model_dir, forecaster):
     published = serving.forecast_next_day(spark, odd_dir, model_dir)
 

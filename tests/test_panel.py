@@ -41,7 +41,8 @@ def test_a_slice_agrees_with_the_filtered_rows_and_their_totals(panel):
     sliced = panel.since(start).before(end)
     assert_same_rows(sliced.rows(), panel.rows().where(~is_before(start) & is_before(end)))
 
-    totals = sliced.rows().groupBy("city", "hour_ts").agg(F.expr("count(*) panel_rows"), F.expr("sum(demand) total_demand"))
+    city_hours = sliced.rows().groupBy("city", "hour_ts")
+    totals = city_hours.agg(F.count("*").alias("panel_rows"), F.sum("demand").alias("total_demand"))
     assert_same_rows(sliced.city_hours().select(*totals.columns), totals)
 
 
@@ -61,7 +62,9 @@ def test_a_log_without_valid_rides_has_empty_sides(spark):
     assert split.train.rows().count() == split.test.rows().count() == 0
 
 
-@pytest.mark.parametrize(("hours", "fraction", "train_hours"), [(10, 0.8, 8), (9, 0.8, 7), (100, 0.29, 29), (1, 0.8, 0)])
+@pytest.mark.parametrize(
+    ("hours", "fraction", "train_hours"), [(10, 0.8, 8), (9, 0.8, 7), (100, 0.29, 29), (1, 0.8, 0)]
+)
 def test_the_cutoff_is_rounded_down_exactly(hours, fraction, train_hours):
     first = datetime(2025, 3, 9)
     assert cutoff_hour(first, first + (hours - 1) * HOUR, fraction) == first + train_hours * HOUR

@@ -38,7 +38,7 @@ def test_scoring_neither_shuffles_the_requests_nor_leaves_the_jvm(spark, forecas
 
 def test_a_hot_city_is_split_when_the_city_table_is_too_large_to_broadcast(spark, forecaster, configured, capsys):
     city = F.when(F.col("id") < 30_000, "Arvenholt").otherwise(F.col("id").cast("string"))
-    requests = spark.range(40_000, numPartitions=8).select("id", city.alias("city"), F.lit("2025-05-06").alias("hour_ts"))
+    requests = spark.range(40_000, numPartitions=8).withColumns({"city": city, "hour_ts": F.lit("2025-05-06")})
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",

@@ -29,6 +29,7 @@ def test_replacing_a_week_leaves_other_weeks_and_older_readers_alone(spark, stor
     assert sorted(store.read("t").collect()) == [(FIRST_WEEK, 1), (SECOND_WEEK, 3)]
     assert store.snapshot().read("t", [date(2025, 3, 3), date(2030, 1, 7)]).collect() == [(FIRST_WEEK, 1)]
     assert sorted(older.collect()) == [(FIRST_WEEK, 1), (SECOND_WEEK, 2)]
+    assert spark.read.parquet(*store.superseded_folders()).collect() == [(SECOND_WEEK, 2)]
 
 
 def test_a_failed_write_publishes_none_of_the_commit(spark, store):
@@ -39,6 +40,7 @@ def test_a_failed_write_publishes_none_of_the_commit(spark, store):
         commit.replace("other", spark.range(1).select(F.raise_error("lost").cast("int").alias("n")))
 
     assert store.read("t").collect() == [(FIRST_WEEK, 1)]
+    assert spark.read.parquet(*store.superseded_folders()).collect() == [(FIRST_WEEK, 2)]
     with pytest.raises(FileNotFoundError, match="other"):
         store.read("other")
 
