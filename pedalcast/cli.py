@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast import plans
 from pedalcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
-from pedalcast.models.forecaster import Forecaster
+from pedalcast.models.registry import load_model
+from pedalcast.plans.ingest import ingest_lines
 from pedalcast.plans.training import train_from_lines
 from pedalcast.sources import ride_csv
+from pedalcast.sources.store import TableStore
 
 # The job parameters that can be set on the command line, by their annotation.
 OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
@@ -42,13 +44,18 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest_lines(ride_csv.read_lines(spark, options.csv), options.output_dir).groupBy("status").count().show()
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = ride_csv.read_lines(spark, options.csv)
     train_from_lines(lines, options.model_dir, _settings(spark, options, DEFAULT_SETTINGS)).show(vertical=True)
+    TableStore(spark, options.model_dir).read("city_rows").orderBy("size_rank").show()
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    forecaster = Forecaster.load(spark, options.model_dir)
+    forecaster = load_model(spark, options.model_dir)
     if options.format == "csv":
         requests = ride_csv.parse_requests(ride_csv.read_lines(spark, options.requests))
     else:
@@ -78,6 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pedalcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    ingest = commands.add_parser("ingest", help="Land CSV ride exports as a typed table with a quarantine.")
+    ingest.add_argument("--csv", required=True, help="a headed CSV file or a folder of them")
+    ingest.add_argument("--output-dir", required=True)
+    ingest.set_defaults(command=_ingest)
+
     train = commands.add_parser("train", help="Train a model on CSV ride exports and save it.")
     train.add_argument("--csv", required=True, help="a headed CSV file or a folder of them")
     train.add_argument("--model-dir", required=True)

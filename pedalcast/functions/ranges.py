@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pedalcast.schema import RANGES
 
 
+def sql_double(value: float | None) -> str:
+    """An exact SQL literal, also of null and the infinities."""
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
 def in_range(name: str) -> str:
     """SQL condition that numeric column ``name`` lies within its valid range."""
     low, high = RANGES[name]
@@ -16,5 +21,4 @@ def in_range(name: str) -> str:
 
 def valid_value(name: str, otherwise: float | None = None) -> Column:
     """Numeric column ``name`` where it is present and in range, else ``otherwise``."""
-    fallback = "NULL" if otherwise is None else f"double('{otherwise!r}')"
-    return F.expr(f"if({in_range(name)}, {name}, {fallback})")
+    return F.expr(f"if({in_range(name)}, {name}, {sql_double(otherwise)})")

@@ -26,11 +26,13 @@ class ModelRegistry:
         return self._store.snapshot().notes.get("serving")
 
     def register(self, version: str, forecaster: Forecaster) -> None:
+        """Save a new version. The first one serves at once; later ones have to be promoted."""
         if version in self.versions():
             raise ValueError(f"Version '{version}' is already registered.")
         forecaster.save(self.model_folder(version))
         with self._store.commit() as commit:
             commit.notes.setdefault("versions", []).append(version)
+            commit.notes.setdefault("serving", version)
 
     def promote(self, version: str) -> None:
         with self._store.commit() as commit:
@@ -48,23 +50,33 @@ class ModelRegistry:
             raise FileNotFoundError(f"No model is serving in {self.folder}. Promote one first.")
         return Forecaster.load(self.spark, self.model_folder(version))
 
-    def challenge(self, version: str, test: Panel) -> tuple[Errors, Errors]:
+    def challenge(self, version: str, test: Panel) -> dict[str, Errors]:
         """Promote ``version`` if its MAE on ``test`` is strictly below that of the serving version.
 
-        Returns the errors of the defender and of the challenger, which are also recorded.
+        Returns the errors of both. They are recorded with the outcome, and a version competes only once.
         """
-        defender, challenger = concurrently(
-            self.spark,
-            lambda: measure(self.load().predict_panel(test)),
-            lambda: measure(self.load(version).predict_panel(test)),
-        )
-        with self._store.commit() as commit:
-            results = {commit.notes["serving"]: asdict(defender), version: asdict(challenger)}
-            commit.notes.setdefault("challenges", {})[version] = results
-            if challenger.test_rows and challenger.mae < defender.mae:
-                commit.notes["serving"] = version
-        return defender, challenger
+        if version not in self.challenges():
+            defender, challenger = concurrently(
+                self.spark,
+                lambda: measure(self.load().predict_panel(test)),
+                lambda: measure(self.load(version).predict_panel(test)),
+            )
+            with self._store.commit() as commit:
+                results = {commit.notes["serving"]: asdict(defender), version: asdict(challenger)}
+                commit.notes.setdefault("challenges", {})[version] = results
+                if challenger.test_rows and challenger.mae < defender.mae:
+                    commit.notes["serving"] = version
+        return self.challenges()[version]
 
-    def challenges(self) -> dict[str, dict]:
+    def challenges(self) -> dict[str, dict[str, Errors]]:
         """Per challenger, the errors of both versions in its contest."""
-        return self._store.snapshot().notes.get("challenges", {})
+        return {
+            challenger: {version: Errors(**errors) for version, errors in results.items()}
+            for challenger, results in self._store.snapshot().notes.get("challenges", {}).items()
+        }
+
+
+def load_model(spark: SparkSession, folder: str) -> Forecaster:
+    """The model that is saved in ``folder``, or the serving version if that is a registry."""
+    registry = ModelRegistry(spark, folder)
+    return registry.load() if registry.versions() else Forecaster.load(spark, folder)

@@ -5,7 +5,7 @@ each with its ride count. That shrinks even the busiest station before the shuff
 separate deliveries can simply be put together, so a stored record can be updated without the old rides.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators.medians import median_columns
@@ -23,8 +23,9 @@ def city_hour_context(rides: DataFrame) -> DataFrame:
     return context_from_variants(materialize(context_variants(rides)))
 
 
-def station_variants(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(*STATION, *present(STATION_ATTRIBUTES, rides.columns)).agg(
+def station_variants(rides: DataFrame, *apart: Column) -> DataFrame:
+    """The variants of each station, kept ``apart`` by any further columns."""
+    return rides.groupBy(*STATION, *apart, *present(STATION_ATTRIBUTES, rides.columns)).agg(
         F.count("*").alias("ride_count"), F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import floor_to_hour, hours, hours_between, wall_clock
 from pedalcast.functions.parsing import normalise_station_id
-from pedalcast.functions.ranges import valid_value
+from pedalcast.functions.ranges import sql_double, valid_value
 from pedalcast.operators.demand import window_hours, with_windows
 from pedalcast.operators.medians import value_counts
 from pedalcast.operators.ordering import window_totals
@@ -52,8 +52,8 @@ def value_audit(rides: DataFrame) -> DataFrame:
     columns = present(RANGED, rides.columns)
 
     def tally(name: str) -> str:
-        low, high = RANGES[name]
-        below, above = f"count_if({name} < double('{low}'))", f"count_if({name} > double('{high}'))"
+        low, high = map(sql_double, RANGES[name])
+        below, above = f"count_if({name} < {low})", f"count_if({name} > {high})"
         return f"""struct('{name}' AS feature, count(*) - count({name}) AS missing_rows,
             {below} AS below_rows, {above} AS above_rows, count({name}) - {below} - {above} AS valid_rows,
             min({name}) AS min_value, max({name}) AS max_value)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import HOUR, at_hour, date_of, midnight, wall_clock
 from pedalcast.functions.parsing import with_numbers
-from pedalcast.functions.ranges import in_range
+from pedalcast.functions.ranges import in_range, sql_double
 from pedalcast.operators import statistics
 from pedalcast.operators.panel import Panel
 from pedalcast.runtime import materialize
@@ -37,16 +37,12 @@ def fill_gaps(panel: Panel, calendar: DataFrame) -> DataFrame:
     """
     city_hours = panel.stored_city_hours
     medians = statistics.by_feature(statistics.range_medians(panel.stations, city_hours))
-    so_far = "PARTITION BY city ORDER BY hour_ts ROWS UNBOUNDED PRECEDING"
     weather = present(WEATHER, city_hours.columns)
     carried = city_hours.selectExpr(
         *CITY_HOUR,
         "date(hour_ts) AS calendar_date",
         "total_demand AS ride_count",
-        *(
-            f"coalesce(last(if({in_range(name)}, {name}, NULL), true) OVER ({so_far}), {medians[name]!r}D) AS {name}"
-            for name in weather
-        ),
+        *(f"coalesce({_last_valid(name)}, {sql_double(medians[name])}) AS {name}" for name in weather),
     )
     return carried.join(current_calendar(calendar), CITY_DATE, "left").selectExpr(
         *CITY_HOUR,
@@ -83,3 +79,8 @@ def day_targets(stations: DataFrame, day: date | None, outlook: DataFrame, calen
         .join(materialize(weather), ["city", "target_hour_start"], "left")
         .select(*STATION, "target_hour_start", *WEATHER, *present(POI, stations.columns), "holiday_name", "working_day")
     )
+
+
+def _last_valid(name: str) -> str:
+    so_far = "PARTITION BY city ORDER BY hour_ts ROWS UNBOUNDED PRECEDING"
+    return f"last(if({in_range(name)}, {name}, NULL)) IGNORE NULLS OVER ({so_far})"

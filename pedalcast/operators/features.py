@@ -7,31 +7,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, calendar_fields
-from pedalcast.functions.parsing import read_hour, with_numbers
-from pedalcast.functions.ranges import valid_value
-from pedalcast.operators import statistics
+from pedalcast.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY
+from pedalcast.functions.parsing import with_numbers
+from pedalcast.operators import encoding, statistics
 from pedalcast.operators.demand import zero_fill
 from pedalcast.operators.medians import medians, value_counts
 from pedalcast.operators.panel import Panel
 from pedalcast.runtime import concurrently, materialize, report_table
-from pedalcast.schema import (
-    AVERAGE_FEATURES,
-    CITY_HOUR,
-    NO_HOLIDAY,
-    POI,
-    RANGED,
-    STATION,
-    TIME_FEATURES,
-    UNKNOWN_CITY,
-    WEATHER,
-    present,
-)
+from pedalcast.schema import AVERAGE_FEATURES, CITY_HOUR, POI, RANGED, STATION, TIME_FEATURES, WEATHER, present
 from pedalcast.sources.store import Commit, Snapshot, TableStore
 
-TIME_COLUMNS = ["hour_ts", "target_hour_start"]
-CLOCK_FEATURES = ["hour", "weekday", "weekend"]
-
 
 @dataclass(frozen=True)
 class FeatureState:
@@ -83,7 +68,7 @@ class FeatureState:
 
     @property
     def holiday_columns(self) -> list[str]:
-        return indicator_columns(self.holiday_labels)
+        return encoding.indicator_columns(self.holiday_labels)
 
     @property
     def feature_columns(self) -> list[str]:
@@ -101,8 +86,7 @@ class FeatureState:
         No row is dropped, no row affects another and no feature is null, so ``rows`` may be a stream.
         Only a time column is required. A weather or surroundings column that is absent becomes 0.
         """
-        absent = {name: F.lit(0.0) for name in self.attributes if name not in rows.columns}
-        return self._encode(with_clock(with_numbers(rows, RANGED))).withColumns(absent)
+        return self._encode(with_numbers(rows, RANGED), self.feature_columns)
 
     def transform_panel(self, panel: Panel, derived: Mapping[str, Column] | None = None) -> DataFrame:
         """The keys, demand and features of ``transform(panel.rows())``.
@@ -118,14 +102,14 @@ class FeatureState:
 
     def station_features(self, panel: Panel) -> DataFrame:
         """Each station of ``panel`` with its window and its repaired surroundings."""
-        repaired = _repair_ranges(self._look_up_city(panel.stations, {}), self.range_medians)
-        features = _or_zero(present(POI, self.attributes), repaired)
-        return repaired.selectExpr(*STATION, "window_start", "window_end", *features)
+        features = present(POI, self.attributes)
+        repaired = encoding.repair_ranges(self._look_up_city(panel.stations, {}), self.range_medians)
+        return encoding.align_features(repaired, features).selectExpr(*STATION, "window_start", "window_end", *features)
 
     def city_hour_features(self, panel: Panel) -> DataFrame:
         """Each city-hour of ``panel`` with ``panel_rows``, ``total_demand`` and all other features."""
-        encoded = self._encode(with_clock(panel.stored_city_hours))
-        features = _or_zero([name for name in self.feature_columns if name not in POI], encoded)
+        features = [name for name in self.feature_columns if name not in POI]
+        encoded = self._encode(panel.stored_city_hours, features)
         return encoded.selectExpr(*CITY_HOUR, "panel_rows", "total_demand", *features)
 
     def entries(self) -> DataFrame:
@@ -171,15 +155,22 @@ class FeatureState:
             raise FileNotFoundError(f"No fitted state is saved in {snapshot.folder}.")
         return cls(cities=snapshot.read("cities"), **snapshot.notes["features"])
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
+    def _encode(self, rows: DataFrame, features: list[str]) -> DataFrame:
         averages = {
-            "city_hour_mean": _mean_demand("hour", self.hour_means),
-            "city_weekday_mean": _mean_demand("weekday", self.weekday_means),
+            "city_hour_mean": encoding.mean_demand("hour", "_hour_means", self.hour_means),
+            "city_weekday_mean": encoding.mean_demand("weekday", "_weekday_means", self.weekday_means),
         }
-        return _finish(self._look_up_city(rows, averages), self.range_medians, self.holiday_labels)
+        return (
+            encoding.with_defaults(rows)
+            .transform(encoding.with_clock)
+            .transform(self._look_up_city, averages)
+            .transform(encoding.repair_ranges, self.range_medians)
+            .transform(encoding.one_hot_holidays, self.holiday_labels)
+            .transform(encoding.align_features, features)
+        )
 
     def _look_up_city(self, rows: DataFrame, averages: dict[str, Column]) -> DataFrame:
-        """Fill missing surroundings from the city, else from all cities, and add ``averages``, in one join."""
+        """Fill missing surroundings and add ``averages``, in one join with the city's fitted values."""
         columns = present(list(self.poi_medians), rows.columns)
         lookup = self.cities.selectExpr(
             "city AS _city",
@@ -187,10 +178,8 @@ class FeatureState:
             "weekday_means AS _weekday_means",
             *(f"try_element_at(poi_medians, '{name}') AS _{name}" for name in columns),
         )
-        # A constant key would be folded away and leave a nested-loop join, so the stand-in is generated.
-        city = F.col("city").cast("string") if "city" in rows.columns else F.explode(F.lit([UNKNOWN_CITY]))
-        filled = {name: F.expr(f"coalesce({name}, _{name}, double('{self.poi_medians[name]!r}'))") for name in columns}
-        joined = rows.withColumn("_city", city).join(lookup, "_city", "left")
+        filled = {name: encoding.imputed(name, f"_{name}", self.poi_medians[name]) for name in columns}
+        joined = rows.join(lookup, F.expr("string(city) = _city"), "left")
         return joined.withColumns(filled | averages).drop(*lookup.columns)
 
 
@@ -199,73 +188,21 @@ def unfitted_features(rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
 
     Missing surroundings count as 0, medians include impossible values, and there are no demand averages.
     """
-    typed = materialize(with_clock(with_numbers(rows, RANGED)).fillna(0, present(POI, rows.columns)))
+    numbers = with_numbers(encoding.with_defaults(rows), RANGED).fillna(0, present(POI, rows.columns))
+    typed = materialize(encoding.with_clock(numbers))
     own_medians, labels = concurrently(
         rows.sparkSession,
         lambda: statistics.by_feature(medians(value_counts(typed, [], present(RANGED, typed.columns)), [])),
         lambda: statistics.holiday_labels(typed),
     )
-    return _finish(typed, own_medians, labels), labels
-
-
-def time_column(rows: DataFrame) -> str:
-    """The column that says which hour a row is about: ``hour_ts`` if there is one, else ``target_hour_start``."""
-    found = present(TIME_COLUMNS, rows.columns)
-    if not found:
-        raise ValueError(f"The table needs a time column: {' or '.join(TIME_COLUMNS)}.")
-    return found[0]
-
-
-def indicator_columns(labels: Sequence[str]) -> list[str]:
-    """Indicators are numbered, since labels that differ only in case would collide as column names."""
-    return [f"holiday_{position}" for position in range(1, len(labels) + 1)]
-
-
-def holiday_flags(labels: Sequence[str]) -> Column:
-    """All indicators of a row as one text, such as '0010', for reports with fixed columns."""
-    return F.concat_ws("", *indicator_columns(labels))
+    encoded = encoding.one_hot_holidays(encoding.repair_ranges(typed, own_medians), labels)
+    return encoding.align_features(encoded, TIME_FEATURES), labels
 
 
 def feature_names(labels: Sequence[str], attributes: Sequence[str]) -> list[str]:
     return [*TIME_FEATURES, *(f"holiday_{label}" for label in labels), *AVERAGE_FEATURES, *attributes]
 
 
-def with_clock(rows: DataFrame) -> DataFrame:
-    """Add the clock features, which are null where the time is unreadable."""
-    calendar = calendar_fields("_time")
-    timed = rows.withColumn("_time", read_hour(rows, time_column(rows)))
-    return timed.withColumns({name: calendar[name] for name in CLOCK_FEATURES}).drop("_time")
-
-
-def _repair_ranges(rows: DataFrame, replacements: Mapping[str, float]) -> DataFrame:
-    """Replace missing and impossible values; by 0 in a column that has no replacement."""
-    columns = present(RANGED, rows.columns)
-    return rows.withColumns({name: valid_value(name, replacements.get(name, 0.0)) for name in columns})
-
-
-def _finish(rows: DataFrame, replacements: Mapping[str, float], labels: Sequence[str]) -> DataFrame:
-    """Repair the numbers, zero the clock of unreadable times and add the holiday indicators."""
-    name = F.col("holiday_name").cast("string") if "holiday_name" in rows.columns else F.lit(None)
-    added = {"_label": F.array_position(F.lit(list(labels)).cast("array<string>"), F.coalesce(name, F.lit(NO_HOLIDAY)))}
-    if "working_day" not in rows.columns:
-        added["working_day"] = F.expr("double(NULL)")
-    finished = {
-        **{column: F.expr(f"coalesce({column}, 0)") for column in CLOCK_FEATURES},
-        **{column: F.expr(f"int(_label = {n})") for n, column in enumerate(indicator_columns(labels), start=1)},
-    }
-    return _repair_ranges(rows.withColumns(added), replacements).withColumns(finished).drop("_label")
-
-
-def _or_zero(names: list[str], table: DataFrame) -> list[str]:
-    return [name if name in table.columns else f"0D AS {name}" for name in names]
-
-
-def _mean_demand(slot: str, overall: Sequence[float | None]) -> Column:
-    """The city's mean for the row's hour or weekday, else that of all cities, else 0."""
-    means = ", ".join("double(NULL)" if mean is None else f"double('{mean!r}')" for mean in overall)
-    return F.expr(f"coalesce(try_element_at(_{slot}_means, {slot}), get(array({means}), {slot}), 0D)")
-
-
 def _row_per_scope(averages: DataFrame, imputation: DataFrame) -> DataFrame:
     """Gather the at most 40 fitted values of each city, and those over all cities, into maps."""
     means = averages.selectExpr(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pedalcast.functions.parsing import with_numbers
 from pedalcast.functions.ranges import in_range
 from pedalcast.operators.demand import window_hours
-from pedalcast.operators.features import FeatureState, with_clock
+from pedalcast.operators.encoding import holiday_label, with_clock
+from pedalcast.operators.features import FeatureState
 from pedalcast.operators.medians import value_counts
 from pedalcast.operators.ordering import with_running_totals
 from pedalcast.operators.panel import Panel
 from pedalcast.runtime import union_all
-from pedalcast.schema import NO_HOLIDAY, PLAIN_FEATURES, RANGED, present
+from pedalcast.schema import PLAIN_FEATURES, RANGED, present
 
 # Values that agree to this many decimals count as equal, so that averaging noise is not taken for drift.
 DRIFT_DECIMALS = 6
@@ -79,7 +80,7 @@ def _number_origins(state: FeatureState, requests: DataFrame) -> DataFrame:
 
 
 def _lookup_origins(state: FeatureState, requests: DataFrame) -> DataFrame:
-    known_label = F.coalesce("holiday_name", F.lit(NO_HOLIDAY)).isin(list(state.holiday_labels)).alias("known_label")
+    known_label = holiday_label().isin(list(state.holiday_labels)).alias("known_label")
     counts = with_clock(requests).groupBy("city", "hour", "weekday", known_label).count()
     origins = [F.expr("if(known_label, 'known', 'unseen') AS holiday_name")]
     for slot, overall in ("hour", state.hour_means), ("weekday", state.weekday_means):

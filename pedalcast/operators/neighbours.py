@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.ranges import sql_double
 from pedalcast.runtime import materialize, partitions_for, union_all
 from pedalcast.schema import STATION
 
@@ -49,7 +50,7 @@ def scaled_points(stations: DataFrame, columns: list[str]) -> DataFrame:
     """Each station with finite ``columns``, and those as a ``point`` in units of their standard deviation."""
     finite = stations.where(" AND ".join(f"abs({name}) < double('inf')" for name in columns))
     spreads = finite.selectExpr(*(f"if(min({c}) < max({c}), stddev_pop({c}), NULL)" for c in columns)).first()
-    axes = (f"{name} / double('{spread!r}')" if spread else "0D" for name, spread in zip(columns, spreads))
+    axes = (f"{name} / {sql_double(spread)}" if spread else "0D" for name, spread in zip(columns, spreads))
     return finite.selectExpr(*STATION, f"array({', '.join(axes)}) AS point")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.parsing import normalise_station_id, read_hour, with_numbers
+from pedalcast.runtime import materialize
 from pedalcast.schema import RIDE_NUMBERS, STATION
 
 RAW_KEYS = ["raw_station_id", "raw_time"]
@@ -70,4 +71,4 @@ def combined_log(log: DataFrame, feed: DataFrame) -> DataFrame:
     low, high = feed.agg(F.min("ride_seq"), F.max("ride_seq")).first()
     logged = log.select("ride_seq").where(F.col("ride_seq").between(F.lit(low), F.lit(high)))
     new_rides = feed_rides(feed).join(logged, "ride_seq", "left_anti")
-    return valid_rides(log).unionByName(new_rides.select(*log.columns))
+    return valid_rides(log).unionByName(materialize(new_rides.select(*log.columns)))

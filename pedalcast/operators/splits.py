@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import HOUR
-from pedalcast.operators.panel import Panel
+from pedalcast.operators.attributes import (
+    context_from_variants,
+    context_variants,
+    profile_from_variants,
+    station_variants,
+)
+from pedalcast.operators.demand import hourly_demand, with_windows
+from pedalcast.operators.panel import Panel, is_before
+from pedalcast.runtime import concurrently, materialize
 
 TRAIN_FRACTION = 0.8
 RECENT_HOURS = 72
@@ -50,11 +58,24 @@ def split_by_city(panel: Panel, held_out: str) -> Split:
 
 
 def _split_at(rides: DataFrame, choose_cutoff: Callable[[datetime, datetime], datetime]) -> Split:
-    """No test ride influences a training row. Testing ends with the last ride, as nobody saw the buffer after it."""
-    panel = Panel.from_rides(rides)
-    span = panel.ride_span()
-    if span is None:
-        return Split(panel, panel)
-    first, last = span
-    cutoff = choose_cutoff(first, last)
-    return Split(panel.as_known_before(cutoff, rides), panel.since(cutoff).before(last + HOUR), cutoff)
+    """No test ride influences a training row. Testing ends with the last ride, as nobody saw the buffer after it.
+
+    The cutoff is found before the station values are read, so that one scan of them serves both sides.
+    """
+    spark = rides.sparkSession
+    demand, by_hour = concurrently(
+        spark, lambda: materialize(hourly_demand(rides)), lambda: materialize(context_variants(rides))
+    )
+    first, last = by_hour.agg(F.min("hour_ts"), F.max("hour_ts")).first()
+    cutoff = first and choose_cutoff(first, last)
+    by_station = materialize(station_variants(rides, is_before(cutoff).alias("early")))
+    context, all_stations, early_stations = concurrently(
+        spark,
+        lambda: materialize(context_from_variants(by_hour)),
+        lambda: materialize(with_windows(profile_from_variants(by_station))),
+        lambda: materialize(with_windows(profile_from_variants(by_station.where("early")))),
+    )
+    train, test = Panel(early_stations, context, demand), Panel(all_stations, context, demand)
+    if cutoff is None:
+        return Split(train, test)
+    return Split(train.before(cutoff), test.since(cutoff).before(last + HOUR), cutoff)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.ranges import valid_value
 from pedalcast.operators.demand import window_hours
+from pedalcast.operators.encoding import holiday_label, with_defaults
 from pedalcast.operators.medians import medians, value_counts
 from pedalcast.runtime import report_table
-from pedalcast.schema import NO_HOLIDAY, POI, RANGED, present
+from pedalcast.schema import POI, RANGED, present
 
 AVERAGE_KEYS = ["kind", "city", "slot"]
 CITY_AND_OVERALL = "stack(2, 'city', city, 'all', '') AS (scope, city)"
@@ -81,9 +82,7 @@ def by_feature(column_medians: DataFrame) -> dict[str, float]:
 
 def holiday_labels(rows: DataFrame) -> tuple[str, ...]:
     """The distinct holiday names of ``rows`` in code-point order, with ordinary days as 'no_holiday'."""
-    if "holiday_name" not in rows.columns:
-        return (NO_HOLIDAY,)
-    names = rows.select(F.coalesce(F.col("holiday_name").cast("string"), F.lit(NO_HOLIDAY))).distinct()
+    names = with_defaults(rows).select(holiday_label()).distinct()
     labels = [label for (label,) in names.take(MAX_HOLIDAY_LABELS + 1)]
     if len(labels) > MAX_HOLIDAY_LABELS:
         raise ValueError(f"holiday_name has more than {MAX_HOLIDAY_LABELS} values and cannot be one-hot encoded.")

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators import extra_features, statistics
-from pedalcast.operators.features import FeatureState, holiday_flags, unfitted_features
+from pedalcast.operators.encoding import holiday_flags
+from pedalcast.operators.features import FeatureState, unfitted_features
 from pedalcast.operators.panel import station_table
 from pedalcast.operators.splits import split_by_time
 from pedalcast.runtime import output_folder

@@ -1,7 +1,7 @@
 """Jobs that forecast with a saved model.
 
-Each takes the ``model_dir`` that a training job has saved to. Without one it first trains and saves
-a model from the ride log.
+Each takes the ``model_dir`` that a training job has saved a model or a registry to. Without one it
+first trains and saves a model from the ride log.
 """
 
 from datetime import date, timedelta
@@ -13,6 +13,7 @@ from pedalcast.incremental.forecasts import DailyForecasts, LatestForecasts
 from pedalcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from pedalcast.models.evaluation import errors_by_novelty
 from pedalcast.models.forecaster import Forecaster
+from pedalcast.models.registry import load_model
 from pedalcast.operators.context import day_targets, without_giveaways
 from pedalcast.operators.demand import hourly_demand
 from pedalcast.operators.panel import station_table
@@ -27,7 +28,7 @@ from pedalcast.streaming.inbox import split_into_deliveries
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Forecaster:
     if model_dir is None:
         return train_and_save(read_panel(spark, data_dir), scratch_folder(spark, "model"))
-    return Forecaster.load(spark, model_dir)
+    return load_model(spark, model_dir)
 
 
 def predict_demand(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

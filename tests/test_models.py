@@ -11,6 +11,7 @@ from pedalcast.models import diagnostics
 from pedalcast.models.boosting import feature_vector
 from pedalcast.models.day_ahead import DayAheadForecaster
 from pedalcast.models.evaluation import measure
+from pedalcast.models.registry import load_model
 from pedalcast.schema import STATION_HOUR
 from pedalcast.sources.tables import read_panel, read_table
 from tests.comparing import assert_same_rows
@@ -66,12 +67,14 @@ def test_only_a_strictly_better_version_takes_over(spark, forecaster, split, tmp
     registry = ModelRegistry(spark, str(tmp_path))
     for version, model in ("weak", weak), ("twin", weak), ("strong", forecaster):
         registry.register(version, model)
-    registry.promote("weak")
+    assert registry.serving_version() == "weak"
 
     registry.challenge("twin", split.test)
     assert registry.serving_version() == "weak"
     registry.challenge("strong", split.test)
-    assert ModelRegistry(spark, str(tmp_path)).load().booster.rounds == forecaster.booster.rounds
+    assert load_model(spark, str(tmp_path)).booster.rounds == forecaster.booster.rounds
+    registry.promote("twin")
+    assert load_model(spark, str(tmp_path)).booster.rounds == 1
     with pytest.raises(ValueError, match="already registered"):
         registry.register("strong", weak)
     with pytest.raises(ValueError, match="not registered"):
