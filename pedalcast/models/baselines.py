@@ -122,7 +122,7 @@ def borrowed_profiles(panel: Panel, state: FeatureState) -> DataFrame:
     surroundings = present(POI, stations.columns)
     neighbours, profiles = concurrently(
         stations.sparkSession,
-        lambda: nearest_in_other_cities(scaled_points(stations, surroundings), len(surroundings)),
+        lambda: nearest_in_other_cities(scaled_points(stations, surroundings), surroundings),
         lambda: materialize(_hourly_profiles(panel)),
     )
     lent = profiles.selectExpr("city AS neighbour_city", "start_station_id AS neighbour_id", "hour", "own_mean AS lent")

@@ -77,14 +77,18 @@ def zero_fill(windows: DataFrame, demand: DataFrame) -> DataFrame:
 
 def station_days(windows: DataFrame, demand: DataFrame) -> DataFrame:
     """Each row of ``windows`` once per calendar ``day``, with that day's counts as maps from the hour of day."""
+    keys = [*STATION, "day"]
+    # Adaptive execution would size the partitions by their few bytes, not by the hours that they become.
+    partitions = partitions_for(windows.sparkSession, total_hours(windows))
     days = windows.withColumn("day", F.explode(F.sequence(date_of("window_start"), date_of("window_end"))))
     by_hour = "map_from_entries(collect_list(struct(hour(hour_ts), {0})) FILTER (WHERE {0} > 0)) AS {0}"
-    counts = demand.groupBy(*STATION, date_of("hour_ts").alias("day")).agg(
-        *(F.expr(by_hour.format(name)) for name in _count_columns(demand))
+    counts = (
+        demand.withColumn("day", date_of("hour_ts"))
+        .repartition(partitions, *keys)
+        .groupBy(*keys)
+        .agg(*(F.expr(by_hour.format(name)) for name in _count_columns(demand)))
     )
-    # Adaptive execution would size the partitions by their few bytes, not by the hours that they become.
-    partitions = partitions_for(windows.sparkSession, total_hours(windows))
-    return days.repartition(partitions, *STATION, "day").join(counts, [*STATION, "day"], "left")
+    return days.repartition(partitions, *keys).join(counts.hint("merge"), keys, "left")
 
 
 def day_hours(days: DataFrame, counts: list[str]) -> DataFrame:

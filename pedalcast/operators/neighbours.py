@@ -6,125 +6,150 @@ the closest cell that surely holds enough foreign stations, which bounds the dis
 neighbours. The second visits only the cells within that bound.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.ranges import sql_double
-from pedalcast.runtime import materialize, partitions_for, union_all
+from pedalcast.operators.ordering import Order
+from pedalcast.runtime import concurrently, materialize, partitions_for, union_all
 from pedalcast.schema import STATION
 
 NEIGHBOURS = 5
-LEAF_SIZE = 64
-AXES_PER_LEVEL = 4
+LEAF_SIZE = 128
 DISTANCE_DECIMALS = 9
 
-# The fewest stations of other cities than the seeker's that the child cell ``c`` can hold.
-_FOREIGNERS = "greatest(c.size - c.top_size, if(c.top_city = city, 0, c.top_size))"
+# A cell is named by its path from the root, one hexadecimal digit per level.
+ROOT = ""
+MAX_HALVINGS_PER_LEVEL = 4
 
-
-@dataclass(frozen=True)
-class _Space:
-    """SQL for the distances from a row's ``point``, written out per axis."""
-
-    axes: range
-
-    def to_point(self, other: str) -> str:
-        return self._norm(f"point[{{0}}] - {other}[{{0}}]")
-
-    def to_nearest_side(self, cell: str) -> str:
-        return self._norm(f"greatest({cell}.low[{{0}}] - point[{{0}}], point[{{0}}] - {cell}.high[{{0}}], 0D)")
-
-    def to_farthest_corner(self, cell: str) -> str:
-        return self._norm(f"greatest(point[{{0}}] - {cell}.low[{{0}}], {cell}.high[{{0}}] - point[{{0}}])")
-
-    def per_axis(self, value: str) -> str:
-        return f"array({', '.join(value.format(axis) for axis in self.axes)})"
-
-    def _norm(self, offset: str) -> str:
-        return f"sqrt({' + '.join(f'pow({offset.format(axis)}, 2)' for axis in self.axes)})"
+# The fewest stations that a ``child`` cell can hold of other cities than the seeker's.
+_FOREIGNERS = "greatest(child.size - child.top_size, if(child.top_city = city, 0, child.top_size))"
 
 
 def scaled_points(stations: DataFrame, columns: list[str]) -> DataFrame:
-    """Each station with finite ``columns``, and those as a ``point`` in units of their standard deviation."""
+    """The stations whose ``columns`` are finite, with those in units of their standard deviation; 0 if constant."""
     finite = stations.where(" AND ".join(f"abs({name}) < double('inf')" for name in columns))
     spreads = finite.selectExpr(*(f"if(min({c}) < max({c}), stddev_pop({c}), NULL)" for c in columns)).first()
-    axes = (f"{name} / {sql_double(spread)}" if spread else "0D" for name, spread in zip(columns, spreads))
-    return finite.selectExpr(*STATION, f"array({', '.join(axes)}) AS point")
+    scaled = (f"{c} / {sql_double(spread)} AS {c}" if spread else f"0D AS {c}" for c, spread in zip(columns, spreads))
+    return finite.selectExpr(*STATION, *scaled)
 
 
 def nearest_in_other_cities(
-    points: DataFrame, dimensions: int, count: int = NEIGHBOURS, leaf_size: int = LEAF_SIZE
+    points: DataFrame, axes: list[str], count: int = NEIGHBOURS, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """(station, place, neighbour_city, neighbour_id) for the ``count`` nearest stations of other cities.
 
-    Distances are Euclidean and compared at nine decimals; ties go by city and then by station id.
+    Distances are Euclidean over ``axes`` and compared at nine decimals; ties go by city and station id.
     """
-    space = _Space(range(dimensions))
-    points = materialize(points.withColumn("cell", F.lit("")))
-    levels, leaves = _divide(_without_surplus_twins(points, count), space, max(leaf_size, 2 * count))
-    seekers = _with_search_radius(points.select("city", "point", "cell").distinct(), levels, leaves, space, count)
-    seekers = seekers.repartition(partitions_for(points.sparkSession, seekers.count() * leaf_size), "city", "point")
-
-    in_reach = f"filter(children, c -> {_FOREIGNERS} > 0 AND {space.to_nearest_side('c')} <= radius).cell"
-    for level in levels:
-        seekers = seekers.join(level, "cell", "left").selectExpr(
-            "city", "point", "radius", f"explode(coalesce({in_reach}, array(cell))) AS cell"
-        )
-    candidates = (
-        seekers.join(leaves, "cell")
-        .selectExpr("city", "point", "radius", "explode(members) AS other")
-        .withColumn("distance", F.expr(space.to_point("other.point")))
-        .where("other.city <> city AND distance <= radius")
-        .selectExpr("*", "other.city AS neighbour_city", "other.start_station_id AS neighbour_id")
-    )
+    points = materialize(points.select(*STATION, *axes, F.lit(ROOT).alias("cell")))
+    tree = _CellTree.build(_without_surplus_twins(points, axes, count), axes, max(leaf_size, 2 * count))
+    seekers = points.repartition(partitions_for(points.sparkSession, points.count() * leaf_size), *STATION)
+    bounded = seekers.join(tree.search_radii(seekers, count).hint("merge"), STATION)
+    candidates = tree.foreign_members(tree.leaves_in_reach(bounded)).where("distance <= radius")
     order = [F.round("distance", DISTANCE_DECIMALS), "neighbour_city", "neighbour_id"]
-    nearest = _first(candidates, ["city", "point"], order, count)
-    return points.join(nearest, ["city", "point"]).select(*STATION, "place", "neighbour_city", "neighbour_id")
+    return _first(candidates, STATION, order, count).select(*STATION, "place", "neighbour_city", "neighbour_id")
+
+
+@dataclass(frozen=True)
+class _CellTree:
+    """The (cell, children) table of each level from the top, and the candidates with their leaf ``cell``."""
+
+    axes: list[str]
+    levels: list[DataFrame]
+    members: DataFrame
+
+    @classmethod
+    def build(cls, points: DataFrame, axes: list[str], leaf_size: int) -> Self:
+        described, settled = [], []
+        while True:
+            points = materialize(points)
+            described.append(materialize(_describe_cells(points, axes)))
+            crowded = described[-1].where(F.col("size") > leaf_size)
+            settled.append(points.join(crowded, "cell", "left_anti"))
+            if crowded.isEmpty():
+                break
+            points = _into_children(points.join(crowded, "cell"), axes, leaf_size)
+        tables = [union_all(settled), *map(_by_parent, described[1:])]
+        members, *levels = concurrently(points.sparkSession, *(partial(materialize, table) for table in tables))
+        return cls(axes, levels, members)
+
+    def search_radii(self, seekers: DataFrame, count: int) -> DataFrame:
+        """Per station, a ``radius`` within which it finds ``count`` neighbours and all that tie with them."""
+        closest = f"""array_min(transform(
+            filter(children, child -> {_FOREIGNERS} >= {count}),
+            child -> struct({self._to_nearest_side()} AS near, {self._to_farthest_corner()} AS far, child.cell AS cell)
+        ))"""
+        seekers = seekers.withColumn("radius", F.lit(float("inf")))
+        for level in self.levels:
+            stepped = seekers.join(level, "cell", "left").withColumn("next", F.expr(closest))
+            seekers = stepped.selectExpr(
+                *STATION, *self.axes, "coalesce(next.cell, cell) AS cell", "least(radius, next.far) AS radius"
+            )
+        in_leaf = _first(self.foreign_members(seekers), STATION, ["distance"], count).where(F.col("place") == count)
+        bounds = seekers.select(*STATION, "radius").union(in_leaf.select(*STATION, "distance"))
+        return materialize(bounds.groupBy(*STATION).agg(F.expr(f"min(radius) + 2e-{DISTANCE_DECIMALS} AS radius")))
+
+    def leaves_in_reach(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker once per leaf that may hold a foreign station within its ``radius``."""
+        for level in self.levels:
+            seekers = (
+                seekers.join(level, "cell", "left")
+                .withColumn("child", F.explode_outer("children"))
+                .where(f"child IS NULL OR ({_FOREIGNERS} > 0 AND {self._to_nearest_side()} <= radius)")
+                .selectExpr(*STATION, *self.axes, "radius", "coalesce(child.cell, cell) AS cell")
+            )
+        return seekers
+
+    def foreign_members(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker with the ``distance`` to each station of another city in its leaf."""
+        others = self.members.selectExpr(
+            "cell", "city AS neighbour_city", "start_station_id AS neighbour_id", *(f"{a} AS _{a}" for a in self.axes)
+        )
+        distance = f"{_length(f'{axis} - _{axis}' for axis in self.axes)} AS distance"
+        pairs = seekers.join(others, "cell").where("neighbour_city <> city")
+        return pairs.selectExpr(*STATION, "radius", "neighbour_city", "neighbour_id", distance)
+
+    def _to_nearest_side(self) -> str:
+        return _length(f"greatest(child.low.{a} - {a}, {a} - child.high.{a}, 0D)" for a in self.axes)
+
+    def _to_farthest_corner(self) -> str:
+        return _length(f"greatest({a} - child.low.{a}, child.high.{a} - {a})" for a in self.axes)
+
 
+def _length(offsets: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({offset}, 2)' for offset in offsets)})"
 
-def _first(rows: DataFrame, keys: list[str], order: list, count: int) -> DataFrame:
+
+def _first(rows: DataFrame, keys: list[str], order: Order, count: int) -> DataFrame:
     """The first rows of each group with their ``place``. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _without_surplus_twins(points: DataFrame, count: int) -> DataFrame:
+def _without_surplus_twins(points: DataFrame, axes: list[str], count: int) -> DataFrame:
     """Of stations at the very same point, those that can win the tie for a seeker from any city."""
-    per_city = _first(points, ["point", "city"], ["start_station_id"], count)
-    return _first(per_city, ["point"], STATION, 2 * count).drop("place")
-
-
-def _divide(points: DataFrame, space: _Space, leaf_size: int) -> tuple[list[DataFrame], DataFrame]:
-    """The (cell, children) table of each level from the top, and the (cell, members) table of the leaves."""
-    levels, settled = [], []
-    while True:
-        points = materialize(points)
-        cells = materialize(_describe_cells(points, space))
-        if settled:
-            child = F.struct("cell", "low", "high", "size", "top_city", "top_size")
-            parent = F.expr("left(cell, length(cell) - 1) AS cell")
-            levels.append(materialize(cells.groupBy(parent).agg(F.collect_list(child).alias("children"))))
-        crowded = cells.where(F.col("size") > leaf_size)
-        settled.append(points.join(crowded, "cell", "left_anti"))
-        if crowded.isEmpty():
-            members = F.collect_list(F.struct(*STATION, "point")).alias("members")
-            return levels, materialize(union_all(settled).groupBy("cell").agg(members))
-        # The extremes always part, even if rounding has put the mean on one of them.
-        upper = "point[axis] > low[axis] AND (point[axis] > mean[axis] OR point[axis] = high[axis])"
-        corner = f"hex(aggregate(widest_axes, 0, (bits, axis) -> 2 * bits + int({upper})))"
-        points = points.join(crowded, "cell").selectExpr(*STATION, "point", f"cell || {corner} AS cell")
-
-
-def _describe_cells(points: DataFrame, space: _Space) -> DataFrame:
-    spreads = space.per_axis("struct(max(point[{0}]) > min(point[{0}]), stddev_pop(point[{0}]), {0} AS axis)")
+    per_city = _first(points, [*axes, "city"], ["start_station_id"], count)
+    return _first(per_city, axes, STATION, 2 * count).drop("place")
+
+
+def _describe_cells(points: DataFrame, axes: list[str]) -> DataFrame:
+    """Per cell: its size, bounding box and largest city, and where and along which axes to halve it."""
+
+    def per_axis(aggregate: str) -> str:
+        return f"struct({', '.join(f'{aggregate}({axis}) AS {axis}' for axis in axes)})"
+
+    spreads = ", ".join(f"struct(max({a}) > min({a}), stddev_pop({a}), {n} AS axis)" for n, a in enumerate(axes))
     boxes = points.groupBy("cell").agg(
-        F.count("*").alias("size"),
-        F.expr(space.per_axis("min(point[{0}])")).alias("low"),
-        F.expr(space.per_axis("max(point[{0}])")).alias("high"),
-        F.expr(space.per_axis("avg(point[{0}])")).alias("mean"),
-        F.expr(f"slice(sort_array({spreads}, false), 1, {AXES_PER_LEVEL}).axis AS widest_axes"),
+        F.expr("count(*) AS size"),
+        F.expr(f"{per_axis('min')} AS low"),
+        F.expr(f"{per_axis('max')} AS high"),
+        F.expr(f"{per_axis('avg')} AS mean"),
+        F.expr(f"sort_array(array({spreads}), false).axis AS widest_first"),
     )
     largest_cities = (
         points.groupBy("cell", "city")
@@ -135,20 +160,15 @@ def _describe_cells(points: DataFrame, space: _Space) -> DataFrame:
     return boxes.join(largest_cities, "cell")
 
 
-def _with_search_radius(
-    seekers: DataFrame, levels: list[DataFrame], leaves: DataFrame, space: _Space, count: int
-) -> DataFrame:
-    """Add a ``radius`` within which each seeker finds its neighbours, ties included."""
-    closest = f"""array_min(transform(
-        filter(children, c -> {_FOREIGNERS} >= {count}),
-        c -> struct({space.to_nearest_side("c")} AS near, {space.to_farthest_corner("c")} AS far, c.cell AS cell)
-    ))"""
-    seekers = seekers.withColumn("radius", F.lit(float("inf")))
-    for level in levels:
-        seekers = seekers.join(level, "cell", "left").withColumn("next", F.expr(closest))
-        seekers = seekers.selectExpr(
-            "city", "point", "coalesce(next.cell, cell) AS cell", "least(radius, next.far) AS radius"
-        )
-    distances = f"sort_array(transform(filter(members, m -> m.city <> city), m -> {space.to_point('m.point')}))"
-    radius = f"least(radius, get({distances}, {count - 1})) + 2e-{DISTANCE_DECIMALS} AS radius"
-    return materialize(seekers.join(leaves, "cell", "left").selectExpr("city", "point", "'' AS cell", radius))
+def _into_children(points: DataFrame, axes: list[str], leaf_size: int) -> DataFrame:
+    """Halve each described cell at the mean of its widest axes, aiming at half-full leaves."""
+    # The extremes always part, even if rounding has put the mean on one of them.
+    upper = ", ".join(f"{a} > low.{a} AND ({a} > mean.{a} OR {a} = high.{a})" for a in axes)
+    halved = f"slice(widest_first, 1, least(int(ceil(log2(2 * size / {leaf_size}))), {MAX_HALVINGS_PER_LEVEL}))"
+    corner = f"hex(aggregate({halved}, 0, (bits, axis) -> 2 * bits + int(array({upper})[axis])))"
+    return points.selectExpr(*STATION, *axes, f"cell || {corner} AS cell")
+
+
+def _by_parent(cells: DataFrame) -> DataFrame:
+    child = F.struct("cell", "low", "high", "size", "top_city", "top_size")
+    return cells.groupBy(F.expr("left(cell, length(cell) - 1) AS cell")).agg(F.collect_list(child).alias("children"))

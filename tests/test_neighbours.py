@@ -7,13 +7,13 @@ import pytest
 from pedalcast.operators.neighbours import nearest_in_other_cities, scaled_points
 from pedalcast.runtime import report_table
 
-SCHEMA = "city string, start_station_id string, point array<double>"
+SCHEMA = "city string, start_station_id string, x double, y double, z double"
 
 
 def by_brute_force(stations: list[tuple]) -> set[tuple]:
-    points = np.array([point for _, _, point in stations])
+    points = np.array([point for _, _, *point in stations])
     found = set()
-    for city, station, point in stations:
+    for city, station, *point in stations:
         distances = np.linalg.norm(points - point, axis=1).round(9)
         others = sorted((distance, *other[:2]) for distance, other in zip(distances, stations) if other[0] != city)
         found |= {(city, station, place, *other[1:]) for place, other in enumerate(others[:5], start=1)}
@@ -39,12 +39,12 @@ def one_city(draw: random.Random) -> list[tuple]:
 
 @pytest.mark.parametrize("layout", [scattered, nearly_one_city, one_city])
 def test_neighbours_are_those_that_comparing_all_pairs_finds(spark, layout):
-    stations = [(city, str(n), point) for n, (city, point) in enumerate(layout(random.Random(5)))]
-    found = nearest_in_other_cities(report_table(spark, stations, SCHEMA), dimensions=3, leaf_size=24).collect()
+    stations = [(city, str(n), *point) for n, (city, point) in enumerate(layout(random.Random(5)))]
+    found = nearest_in_other_cities(report_table(spark, stations, SCHEMA), ["x", "y", "z"], leaf_size=24).collect()
     assert sorted(found) == sorted(by_brute_force(stations))
 
 
 def test_points_ignore_constant_columns_and_infinite_stations(spark):
     rows = [("a", "1", 0.0, 0.1), ("a", "2", 4.0, 0.1), ("b", "1", math.inf, 7.0)]
     stations = report_table(spark, rows, "city string, start_station_id string, x double, y double")
-    assert sorted(scaled_points(stations, ["x", "y"]).collect()) == [("a", "1", [0.0, 0.0]), ("a", "2", [2.0, 0.0])]
+    assert sorted(scaled_points(stations, ["x", "y"]).collect()) == [("a", "1", 0.0, 0.0), ("a", "2", 2.0, 0.0)]
