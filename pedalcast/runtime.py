@@ -66,9 +66,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
-    """How many partitions keep the cores busy with ``row_count`` rows without making any too large."""
+    """How many partitions keep the cores busy with ``row_count`` rows without making any too large.
+
+    There are always several, so that a small trial runs the same plan as a large job.
+    """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
-    return max(1, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
+    return max(2, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
 
 
 def spread(scan: DataFrame) -> DataFrame:
