@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.metrics import correlation, mae, rmse
 from pedalcast.operators.ordering import with_rank
 from pedalcast.operators.rides import usable_rows
-from pedalcast.runtime import materialize
+from pedalcast.runtime import materialize, report_table
 from pedalcast.schema import STATION, STATION_HOUR
 
 log = logging.getLogger(__name__)
@@ -54,9 +54,14 @@ def with_logged_error(scored: DataFrame, title: str) -> DataFrame:
 
 
 def by_city_and_overall(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-    """One row per city (scope 'city') and one over all rows (scope 'all', city ''), in one pass."""
+    """One row per city (scope 'city') and one over all rows (scope 'all', city ''), in one pass.
+
+    The latter is there even without rows, with 0 in its ``..._rows`` counts.
+    """
     totals = rows.rollup("city").agg(F.expr("if(grouping(city) = 1, 'all', 'city') AS scope"), *aggregates)
-    return totals.selectExpr("scope", "coalesce(city, '') AS city", "* EXCEPT (scope, city)")
+    overall = report_table(rows.sparkSession, [("all", "")], "scope string, city string")
+    counts = [name for name in totals.columns if name.endswith("_rows")]
+    return totals.fillna({"city": ""}).join(overall, overall.columns, "full").fillna(0, counts)
 
 
 def errors_by_station(scored: DataFrame, training_stations: DataFrame) -> DataFrame:

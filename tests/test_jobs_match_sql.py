@@ -25,6 +25,7 @@ from pedalcast.plans import (
 )
 from pedalcast.plans.common_sql import VALID_RIDES, query
 from tests.comparing import assert_same_rows, run_sql
+from tests.samples import hand_log
 
 EXPECTED = {
     ingest.ingest_ride_csv: ingest_sql.CSV_RIDES,
@@ -98,6 +99,12 @@ def test_result_is_the_same_with_sliced_groups_and_without_broadcasts_or_ansi_mo
         assert_same_rows(job(spark, odd_dir), run_sql(EXPECTED[job], odd_dir))
 
 
+@pytest.mark.parametrize("job", [panel.training_profile, baselines.baseline_mae_by_city], ids=lambda job: job.__name__)
+def test_a_log_without_valid_rides_still_gets_its_summary_row(spark, tmp_path, job):
+    hand_log(spark).where("city IS NULL").write.parquet(str(tmp_path / "rides.parquet"))
+    assert_same_rows(job(spark, str(tmp_path)), run_sql(EXPECTED[job], str(tmp_path)))
+
+
 def test_active_station_estimates_are_close_to_the_true_counts(spark, medium_dir):
     periods = """SELECT city, unnest(['day', 'week', 'all']) AS grain, start_station_id,
         unnest([hour_ts, date_trunc('week', hour_ts), min(hour_ts) OVER (PARTITION BY city)])::DATE AS period_start
