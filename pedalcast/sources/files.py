@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is configured for."""
+"""Small files on whichever file system Spark is configured for."""
 
 import uuid
 
@@ -34,11 +34,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Add a file that readers see whole or not at all. The name must be free."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
