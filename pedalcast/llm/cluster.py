@@ -117,18 +117,22 @@ def map_texts(
 
 
 def pack_by_key(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Entries with hashed ``keys`` as one row of lists per bucket, which shuffles far smaller than a row each."""
-    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    """``pack`` by hashed keys, which travel along as the column ``key``."""
+    return pack(buckets, keys, key=keys.view(np.int64), **columns)
+
+
+def pack(buckets: int, hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Entries as one row of lists per bucket of their ``hashes``, which shuffles far smaller than a row each."""
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
-    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
-    entries = {"key": keys.view(np.int64), **columns}
-    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in entries.items()}
+    offsets = pa.array(np.append(starts, len(hashes)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
     return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
 
 
-def reduce_buckets(packed: DataFrame, buckets: int, reduce: Callable[..., dict], schema: str) -> DataFrame:
-    """Give all entries of each bucket of ``pack_by_key`` to ``reduce`` as arrays, one task per bucket."""
+def reduce_buckets(packed: DataFrame, buckets: int, reduce: Callable, schema: str) -> DataFrame:
+    """Give all entries of each bucket of ``pack`` to ``reduce`` as arrays, one task per bucket."""
 
     def apply(table: pa.Table) -> pa.Table:
         names = [name for name in table.column_names if name != "bucket"]

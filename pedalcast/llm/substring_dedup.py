@@ -31,6 +31,7 @@ from pedalcast.llm.cluster import (
     boxed,
     doc_id,
     map_texts,
+    pack,
     pack_by_key,
     reduce_buckets,
     store,
@@ -44,6 +45,7 @@ from pedalcast.llm.words import Words
 
 _BYTES_PER_WORD = 6
 _INDEXING_BYTES = 4 << 20
+_PAIR = {"doc_id": "long", "block": "int", "reference_id": "long", "reference_block": "int"}
 _BLOCKS = pa.list_(pa.struct([("block", pa.int32()), ("text", pa.binary())]))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -131,7 +133,7 @@ def _duplicate_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     blocks = store(blocks.select("doc_id", "version", F.inline("blocks")))
 
     references = (
-        store(_earlier_blocks(blocks, partial(_windows, settings=settings), 1).distinct())
+        store(_earlier_blocks(blocks, partial(_windows, settings=settings), 1))
         .join(blocks.toDF("reference_id", "version", "reference_block", "text"), ["reference_id", "reference_block"])
         .repartition("doc_id", "block")
         .groupBy("doc_id", "block")
@@ -179,13 +181,23 @@ def _earlier_blocks(
         sent_keys = np.concatenate([keys[unsettled], own_keys, own_keys])
         return pack_by_key(buckets, sent_keys, doc_id=ids[sent], block=blocks[sent])
 
-    def resolve(*received: np.ndarray) -> dict:
+    def resolve(*received: np.ndarray) -> pa.RecordBatch:
         keys, ids, blocks = _by_document(*received)
         _, later, earlier = _match(keys, ids, blocks, own_blocks)
-        return dict(doc_id=ids[later], block=blocks[later], reference_id=ids[earlier], reference_block=blocks[earlier])
+        pairs = dict(zip(_PAIR, (ids[later], blocks[later], ids[earlier], blocks[earlier])))
+        return pack(buckets, hash_pair(ids[later].view(np.uint64), blocks[later].astype(np.uint64)), **pairs)
 
-    packed = map_texts(frame, index, "bucket int, key array<long>, doc_id array<long>, block array<int>", _INDEXING_BYTES)
-    return reduce_buckets(packed, buckets, resolve, "doc_id long, block int, reference_id long, reference_block int")
+    entry_lists = "bucket int, key array<long>, doc_id array<long>, block array<int>"
+    pair_lists = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _PAIR.items())])
+    matches = reduce_buckets(map_texts(frame, index, entry_lists, _INDEXING_BYTES), buckets, resolve, pair_lists)
+    return reduce_buckets(matches, buckets, _distinct_pairs, ", ".join(map(" ".join, _PAIR.items())))
+
+
+def _distinct_pairs(*columns: np.ndarray) -> dict:
+    """Two blocks that share many keys are matched in many buckets."""
+    order = np.lexsort(columns)
+    distinct = order[run_starts(*(values[order] for values in columns))]
+    return {name: values[distinct] for name, values in zip(_PAIR, columns)}
 
 
 def _by_document(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray) -> _Entries:
