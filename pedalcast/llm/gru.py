@@ -126,6 +126,7 @@ class Network:
             gradient.from_state += drive @ before.T
             error += self.from_state.T @ drive - through_update
             error[:, inputs[time] == END] = 0
+        gradient.gate_bias[:, 0] = drive_total.sum(axis=1)
         symbols = inputs.ravel().astype(np.intp)
         for column, errors in zip(gradient.embeddings.T, embedded_errors):
             column[:] = np.bincount(symbols, errors.ravel(), len(column))
