@@ -132,7 +132,9 @@ class Network:
             column[:] = np.bincount(symbols, errors.ravel(), len(column))
         return gradient.weights / inputs.size, state
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _unroll(
+        self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The state after each input, one row each, and the last state of each lane."""
         size = self.hidden
         embedded = self.embeddings.take(inputs, axis=0)
@@ -153,7 +155,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's probability. Given a ``gradient``, fills in its output layers and returns the states' errors."""
+        """Each target's probability and, if a ``gradient`` is given for the output layers, each state's error."""
         probabilities, errors = _choose(self.to_class @ states.T + self.class_bias, self.class_of.take(targets))
         state_errors = None
         if gradient:
@@ -166,7 +168,8 @@ class Network:
                 continue
             rows, members = order[start:end], slice(first, stop)
             chosen = states.take(rows, axis=0)
-            shares, errors = _choose(self.to_symbol[members] @ chosen.T + self.symbol_bias[members], targets[rows] - first)
+            logits = self.to_symbol[members] @ chosen.T + self.symbol_bias[members]
+            shares, errors = _choose(logits, targets[rows] - first)
             probabilities[rows] *= shares
             if gradient:
                 gradient.to_symbol[members], gradient.symbol_bias[members, 0] = errors @ chosen, errors.sum(axis=1)

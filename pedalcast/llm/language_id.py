@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.adam import Adam
@@ -121,7 +121,7 @@ class LanguageIdentifier:
         spread = text_function(
             docs.sparkSession, lambda texts: _spread_windows(texts, settings.windows_per_document), "array<binary>"
         )
-        examples = chosen.select("lang", spread("text").alias("windows")).selectExpr("lang", "explode(windows) AS window")
+        examples = chosen.withColumn("windows", spread("text")).selectExpr("lang", "explode(windows) AS window")
         sample = examples.distinct().orderBy(F.xxhash64("window"), "lang").limit(settings.max_windows).toArrow()
 
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -154,7 +154,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return docs.select(doc_id(), prediction.alias("prediction")).select("doc_id", "prediction.*")
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return text_of().rlike(r"\p{L}")
 
 
@@ -172,5 +172,6 @@ def _spread_windows(texts: list[bytes], most: int) -> pa.Array:
     windows, counts = _windows(texts)
     taken = np.minimum(counts, most)
     text = owners(taken)
-    chosen = offsets_of(counts)[text] + (2 * ranges(np.zeros_like(taken), taken) + 1) * counts[text] // (2 * taken[text])
+    middles = (ranges(np.zeros_like(taken), taken) + 0.5) / taken[text]
+    chosen = offsets_of(counts)[text] + (middles * counts[text]).astype(np.int64)
     return to_lists(pa.array([window.tobytes() for window in windows[chosen]], pa.binary()), taken)

@@ -116,7 +116,8 @@ class LanguageModel:
         tokens = int(totals.sum()) + documents
         if tokens:
             network = _train(network, _encode(texts, vocabulary), tokens, settings)
-        return cls(word_counts, documents, tokens, int(distinct.sum()) + (documents > 0), open_masses, vocabulary, network)
+        distinct_tokens = int(distinct.sum()) + (documents > 0)
+        return cls(word_counts, documents, tokens, distinct_tokens, open_masses, vocabulary, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, n_tokens, n_known, unigram_score and score.
@@ -126,7 +127,8 @@ class LanguageModel:
         end mark. Null ids and repeated rows pass through as they are, and an empty table gives no rows.
         """
         encoded = _encode(docs.select(doc_id(), text_of()), self.vocabulary)
-        rows = store(_run_network(encoded, self.network, self.open_masses).withColumn("row", F.monotonically_increasing_id()))
+        scored = _run_network(encoded, self.network, self.open_masses)
+        rows = store(scored.withColumn("row", F.monotonically_increasing_id()))
         rare_words = (
             rows.select("row", F.explode("unlisted").alias("key"))
             .join(self.word_counts, "key")
@@ -206,10 +208,12 @@ def _train_wave(network: Network, shards: DataFrame, wave: range, rate: float, e
     def train(shard: pa.Table) -> pa.Table:
         stream = np.frombuffer(b"".join(shard.sort_by("turn")["symbols"].to_pylist()), "<u2")
         weights = network.trained(stream, rate, epochs).weights.astype(float)
-        return pa.table({"index": np.arange(len(weights)), "weight": weights, "tokens": np.full(len(weights), len(stream))})
+        tokens = np.full(len(weights), len(stream))
+        return pa.table({"index": np.arange(len(weights)), "weight": weights, "tokens": tokens})
 
     members = shards.withColumn("shard", F.col("shard") - wave.start).where(F.col("shard").between(0, len(wave) - 1))
-    copies = members.repartitionById(len(wave), "shard").groupBy("shard").applyInArrow(train, "index long, weight double, tokens long")
+    by_task = members.repartitionById(len(wave), "shard").groupBy("shard")
+    copies = by_task.applyInArrow(train, "index long, weight double, tokens long")
     means = copies.groupBy("index").agg(F.expr("sum(weight * tokens) / sum(tokens) AS weight")).toArrow()
     if not means.num_rows:
         return network

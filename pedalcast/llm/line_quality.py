@@ -21,7 +21,8 @@ REPEAT_WINDOW = 5
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _ZERO_DIGITS = bytes.maketrans(b"123456789", b"000000000")
-_PROFILE = ", ".join(f"{name} long" for name in STATISTICS) + ", lines array<struct<line: long, number: int, words: int>>"
+_LINES = "lines array<struct<line: long, number: int, words: int>>"
+_PROFILE = ", ".join([*(f"{name} long" for name in STATISTICS), _LINES])
 
 
 @dataclass(frozen=True)

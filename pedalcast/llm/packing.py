@@ -28,7 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 128, large_share
     placements = sorted(plan_packing(dict(histogram.collect()), capacity, groups, large_share))
 
     ship_package(pieces.sparkSession)
-    plan = pieces.sparkSession.sparkContext.broadcast(np.array(placements, np.int64).reshape(-1, len(Placement._fields)))
+    table = np.array(placements, np.int64).reshape(-1, len(Placement._fields))
+    plan = pieces.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ class _Boxes(NamedTuple):
 
 
 class RTree:
-    """Bulk-loaded, so node ``i`` has the children ``FANOUT * i`` onwards. ``levels`` run from the points to the root."""
+    """Bulk-loaded: node ``i`` has the children from ``FANOUT * i`` on. ``levels`` run from the points to the root."""
 
     def __init__(self, points: np.ndarray):
         self.order = _load_order(points, np.arange(len(points)))

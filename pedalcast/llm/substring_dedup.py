@@ -128,7 +128,8 @@ def _duplicate_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     both_ends = anchored.selectExpr("stack(2, doc_id, block, reference_id, reference_block) AS (doc_id, block)")
     suspects = store(both_ends.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
 
-    cut_blocks = text_function(spark, partial(_cut_blocks, settings=settings), "array<struct<block: int, text: binary>>")
+    block_list = "array<struct<block: int, text: binary>>"
+    cut_blocks = text_function(spark, partial(_cut_blocks, settings=settings), block_list)
     blocks = texts.join(suspects, "doc_id").select("doc_id", _version(), cut_blocks("text", "blocks").alias("blocks"))
     blocks = store(blocks.select("doc_id", "version", F.inline("blocks")))
 

@@ -9,6 +9,7 @@ of its two frequencies, and a logistic regression is fitted on those values.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Self:
         """Learn from the documents that ``labels`` (doc_id, toxic) marks 0 or 1.
 
         Null ids and null labels teach nothing. Equal texts count once, and as toxic if any label says so. Without
@@ -136,10 +137,10 @@ def _count_by_class(rows: DataFrame) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> tuple[DataFrame, np.ndarray]:
     """The sampled (text, toxic), and how many documents each class has in all."""
     labels = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    labels = store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id()), "doc_id", "semi"))
-    clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_class) for label in (0, 1)
-    )
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = store(labels.join(docs.select(doc_id()), "doc_id", "left_semi"))
+    by_class = (labels.where(F.col("toxic") == label) for label in (0, 1))
+    clean, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(max_rows_per_class) for rows in by_class)
     chosen = docs.select(doc_id(), text_of()).join(F.broadcast(clean.union(toxic)), "doc_id")
     return store(chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))), _count_by_class(labels)
 
@@ -154,7 +155,9 @@ def _document_counts(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch
     return pa.record_batch({"feature": features[starts], "clean": in_clean, "toxic": in_toxic})
 
 
-def _telling_features(examples: DataFrame, rows: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(
+    examples: DataFrame, rows: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams whose document counts differ most surely between the classes, and those two counts."""
     counts = map_texts(examples, _document_counts, "feature long, clean long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
