@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import HOURS_PER_DAY, at_hour, date_of, hours, hours_between
-from pedalcast.runtime import partitions_for
+from pedalcast.runtime import materialize, partitions_for
 from pedalcast.schema import CITY_HOUR, STATION, STATION_HOUR
 
 # A station counts as open from this long before its first ride until this long after its last.
@@ -66,13 +66,22 @@ def window_growth(known: DataFrame, arriving: DataFrame) -> DataFrame:
     return grown.where("window_start <= window_end")
 
 
-def zero_fill(windows: DataFrame, demand: DataFrame) -> DataFrame:
+def zero_fill(windows: DataFrame, demand: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """One row per hour of each station's window, with the window's columns and every count of ``demand``.
 
-    The join runs on station-days and the hours are generated after it. So the hourly grid is never
-    shuffled, and a window stretched by a mistyped year is spread over all tasks.
+    The columns of a ``context`` by city and hour are added too, null where it has no row. The joins run on
+    station-days and the hours are generated after them. So the hourly grid is never shuffled, and a window
+    stretched by a mistyped year is spread over all tasks.
     """
-    return day_hours(station_days(windows, demand), _count_columns(demand))
+    days = station_days(windows, demand)
+    values = [] if context is None else [name for name in context.columns if name not in CITY_HOUR]
+    if not values:
+        return day_hours(days, _count_columns(demand))
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("hour_ts"), F.struct(*values)))).alias("_context")
+    daily = materialize(context.groupBy("city", date_of("hour_ts").alias("day")).agg(by_hour))
+    rows = day_hours(days.join(daily, ["city", "day"], "left"), _count_columns(demand))
+    looked_up = rows.withColumn("_context", F.try_element_at("_context", F.hour("hour_ts")))
+    return looked_up.selectExpr("* EXCEPT (_context)", "_context.*")
 
 
 def station_days(windows: DataFrame, demand: DataFrame) -> DataFrame:

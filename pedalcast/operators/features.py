@@ -43,7 +43,8 @@ class FeatureState:
     attributes: Sequence[str]
 
     @classmethod
-    def fit(cls, panel: Panel) -> Self:
+    def fit(cls, panel: Panel, *, holidays: bool = True) -> Self:
+        """Without ``holidays`` no label is fitted, for work that needs no indicator."""
         spark = panel.stations.sparkSession
         city_hours, imputation = concurrently(
             spark, lambda: panel.stored_city_hours, lambda: statistics.imputation_medians(panel.stations)
@@ -52,7 +53,7 @@ class FeatureState:
             spark,
             lambda: materialize(_row_per_scope(statistics.demand_averages(city_hours), imputation)),
             lambda: statistics.by_feature(statistics.range_medians(panel.stations, city_hours)),
-            lambda: statistics.holiday_labels(city_hours),
+            lambda: statistics.holiday_labels(city_hours) if holidays else (),
         )
         overall = scopes.where("scope = 'all'").select("hour_means", "weekday_means", "poi_medians").first()
         hour_means, weekday_means, poi_medians = overall or ({}, {}, {})
@@ -96,8 +97,8 @@ class FeatureState:
         ``derived`` from the features of the city-hour.
         """
         derived = dict(derived or {})
-        hour_features = materialize(self.city_hour_features(panel).withColumns(derived))
-        rows = zero_fill(self.station_features(panel), panel.demand).join(hour_features, CITY_HOUR, "left")
+        hour_features = self.city_hour_features(panel).withColumns(derived).drop("panel_rows", "total_demand")
+        rows = zero_fill(self.station_features(panel), panel.demand, hour_features)
         return rows.selectExpr(*panel.demand.columns, *self.feature_columns, *derived)
 
     def station_features(self, panel: Panel) -> DataFrame:

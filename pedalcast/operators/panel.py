@@ -69,7 +69,7 @@ class Panel:
 
     def rows(self, *extra: str) -> DataFrame:
         """The dense table: keys, demand, attributes, calendar fields and any ``extra`` columns of the parts."""
-        joined = _name_ordinary_days(self.series().join(self.context.drop("ride_count"), CITY_HOUR, "left"))
+        joined = _name_ordinary_days(zero_fill(self.stations, self.demand, self.context.drop("ride_count")))
         calendar = (field.alias(name) for name, field in calendar_fields("hour_ts").items())
         return joined.select(*STATION_HOUR, "demand", *self.attributes, *calendar, *extra)
 

@@ -59,4 +59,4 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_correlations(spark: SparkSession, data_dir: str) -> Correlations:
     panel = read_panel(spark, data_dir)
-    return correlations(FeatureState.fit(panel), panel)
+    return correlations(FeatureState.fit(panel, holidays=False), panel)

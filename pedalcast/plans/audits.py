@@ -52,4 +52,4 @@ def scoring_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feature how far the forecast requests lie from the training rows."""
     panel = read_panel_outline(spark, data_dir)
-    return monitoring.feature_drift(FeatureState.fit(panel), panel, read_requests(spark, data_dir))
+    return monitoring.feature_drift(FeatureState.fit(panel, holidays=False), panel, read_requests(spark, data_dir))

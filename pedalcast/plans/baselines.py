@@ -27,4 +27,4 @@ def leave_one_city_out_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 def similar_station_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lend each station the daily profile of its five most similar stations in other cities."""
     panel = read_panel(spark, data_dir, POI)
-    return baselines.borrowed_profiles(panel, FeatureState.fit(panel))
+    return baselines.borrowed_profiles(panel, FeatureState.fit(panel, holidays=False))
