@@ -148,23 +148,34 @@ def _monday_of(hour: datetime) -> date:
     return hour.date() - timedelta(days=hour.weekday())
 
 
-def _known_demand_counts(demand: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
-    """(station, cutoff, hour, value, weight): the demand values among the training rows of each cutoff."""
+def ride_counts_by_cutoff(demand: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
+    """Per station, cutoff, hour of day and positive ``demand``: the ``count`` of such hours before the cutoff.
+
+    These are running totals over the weeks, so the rows of a cutoff do not grow with the history before it.
+    """
+    weekly = demand.groupBy(*STATION, week_of("hour_ts").alias("week"), F.hour("hour_ts").alias("hour"), "demand")
+    history = Window.partitionBy(*STATION, "hour", "demand").orderBy("week")
+    running = {"count": F.sum("count").over(history), "next_week": F.lead("week").over(history)}
+    return _until_next_week(weekly.count().withColumns(running), first_cutoff, last_cutoff)
 
-    def for_cutoffs(weeks: DataFrame, until: str) -> DataFrame:
-        since = f"greatest(week + 7, DATE '{first_cutoff}')"
-        cutoffs = f"explode(sequence({since}, {until}, INTERVAL 7 DAYS)) AS cutoff"
-        return weeks.where(f"{since} <= {until}").selectExpr("*", cutoffs)
 
-    week, final = week_of("hour_ts").alias("week"), f"DATE '{last_cutoff}'"
+def _until_next_week(weeks: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
+    """Each row once per ``cutoff`` that knows its ``week`` but not yet its ``next_week``."""
+    since, until = f"greatest(week + 7, DATE '{first_cutoff}')", f"coalesce(next_week, DATE '{last_cutoff}')"
+    cutoffs = f"explode(sequence({since}, {until}, INTERVAL 7 DAYS)) AS cutoff"
+    return weeks.where(f"{since} <= {until}").selectExpr("*", cutoffs)
+
+
+def _known_demand_counts(demand: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
+    """(station, cutoff, hour, value, weight): the demand values among the training rows of each cutoff."""
     timeline = Window.partitionBy(*STATION).orderBy("week")
     active_weeks = (
-        demand.groupBy(*STATION, week)
+        demand.groupBy(*STATION, week_of("hour_ts").alias("week"))
         .agg(F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour"))
         .withColumns({"first_hour": F.min("first_hour").over(timeline), "next_week": F.lead("week").over(timeline)})
     )
     buffer = f"INTERVAL {BUFFER_HOURS} HOURS"
-    windows = for_cutoffs(active_weeks, f"coalesce(next_week, {final})").selectExpr(
+    windows = _until_next_week(active_weeks, first_cutoff, last_cutoff).selectExpr(
         *STATION,
         "cutoff",
         f"first_hour - {buffer} AS window_start",
@@ -172,8 +183,7 @@ def _known_demand_counts(demand: DataFrame, first_cutoff: date, last_cutoff: dat
     )
     keys = [*STATION, "cutoff", "hour"]
     all_as_zero = rows_by_hour_of_day(windows).selectExpr(*keys, "0D AS value", "panel_rows AS weight")
-    with_rides = demand.groupBy(*STATION, week, F.hour("hour_ts").alias("hour"), "demand").count()
-    corrections = for_cutoffs(with_rides, final).selectExpr(
+    corrections = ride_counts_by_cutoff(demand, first_cutoff, last_cutoff).selectExpr(
         *keys, "stack(2, double(demand), count, 0D, -count) AS (value, weight)"
     )
     counts = all_as_zero.unionByName(corrections).groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))

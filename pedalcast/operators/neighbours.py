@@ -1,9 +1,9 @@
-"""Exact nearest neighbours among the stations of other cities, without comparing all pairs.
+"""Exact nearest neighbours among the stations of other cities.
 
-The candidates are divided level by level into ever smaller cells, until each cell is a small leaf.
-Every station then walks down the levels twice, with one equi-join per level. The first walk heads for
-the closest cell that surely holds enough foreign stations, which bounds the distance to its
-neighbours. The second visits only the cells within that bound.
+The candidates are divided level by level into ever smaller cells, until each cell is a leaf of a few stations.
+Every station then walks down the levels twice, with one equi-join per level. The first walk keeps to the nearest
+cells, whose stations bound the distance to its neighbours. The second visits only the cells within that bound.
+The share of the pairs that is measured falls as stations are added, but slowly if there are many independent axes.
 """
 
 from collections.abc import Iterable
@@ -20,15 +20,16 @@ from pedalcast.runtime import concurrently, materialize, partitions_for, union_a
 from pedalcast.schema import STATION
 
 NEIGHBOURS = 5
-LEAF_SIZE = 128
+LEAF_SIZE = 4
+CELLS_PER_NEIGHBOUR = 4
 DISTANCE_DECIMALS = 9
 
 # A cell is named by its path from the root, one hexadecimal digit per level.
 ROOT = ""
 MAX_HALVINGS_PER_LEVEL = 4
 
-# The fewest stations that a ``child`` cell can hold of other cities than the seeker's.
-_FOREIGNERS = "greatest(child.size - child.top_size, if(child.top_city = city, 0, child.top_size))"
+# Nearly all stations pass through the same few top cells. These levels have at most 16, 256 and 4096 boxes.
+BROADCAST_LEVELS = 3
 
 
 def scaled_points(stations: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,15 +47,24 @@ def nearest_in_other_cities(
 
     Distances are Euclidean over ``axes`` and compared at nine decimals; ties go by city and station id.
     """
-    points = materialize(points.select(*STATION, *axes, F.lit(ROOT).alias("cell")))
-    tree = _CellTree.build(_without_surplus_twins(points, axes, count), axes, max(leaf_size, 2 * count))
-    seekers = points.repartition(partitions_for(points.sparkSession, points.count() * leaf_size), *STATION)
-    bounded = seekers.join(tree.search_radii(seekers, count).hint("merge"), STATION)
-    candidates = tree.foreign_members(tree.leaves_in_reach(bounded)).where("distance <= radius")
+    candidates = measured_pairs(points, axes, count, leaf_size).where("distance <= radius")
     order = [F.round("distance", DISTANCE_DECIMALS), "neighbour_city", "neighbour_id"]
     return _first(candidates, STATION, order, count).select(*STATION, "place", "neighbour_city", "neighbour_id")
 
 
+def measured_pairs(
+    points: DataFrame, axes: list[str], count: int = NEIGHBOURS, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """Each station with the ``distance`` to every foreign one that the boxes cannot place beyond its ``radius``."""
+    points = materialize(points.select(*STATION, *axes, F.lit(ROOT).alias("cell")))
+    tree = _CellTree.build(_without_surplus_twins(points, axes, count), axes, leaf_size)
+    boxes_per_level = CELLS_PER_NEIGHBOUR * count * 2**MAX_HALVINGS_PER_LEVEL
+    partitions = partitions_for(points.sparkSession, points.count() * boxes_per_level)
+    seekers = points.repartition(partitions, *STATION).withColumn("gap", F.lit(0.0))
+    radii = tree.search_radii(seekers.withColumn("radius", F.lit(float("inf"))), count)
+    return tree.foreign_members(tree.leaves_in_reach(seekers.join(radii.hint("merge"), STATION)))
+
+
 @dataclass(frozen=True)
 class _CellTree:
     """The (cell, children) table of each level from the top, and the candidates with their leaf ``cell``."""
@@ -69,7 +79,7 @@ class _CellTree:
         while True:
             points = materialize(points)
             described.append(materialize(_describe_cells(points, axes)))
-            crowded = described[-1].where(F.col("size") > leaf_size)
+            crowded = described[-1].where(f"size > {leaf_size} AND low <> high")
             settled.append(points.join(crowded, "cell", "left_anti"))
             if crowded.isEmpty():
                 break
@@ -80,29 +90,16 @@ class _CellTree:
 
     def search_radii(self, seekers: DataFrame, count: int) -> DataFrame:
         """Per station, a ``radius`` within which it finds ``count`` neighbours and all that tie with them."""
-        closest = f"""array_min(transform(
-            filter(children, child -> {_FOREIGNERS} >= {count}),
-            child -> struct({self._to_nearest_side()} AS near, {self._to_farthest_corner()} AS far, child.cell AS cell)
-        ))"""
-        seekers = seekers.withColumn("radius", F.lit(float("inf")))
-        for level in self.levels:
-            stepped = seekers.join(level, "cell", "left").withColumn("next", F.expr(closest))
-            seekers = stepped.selectExpr(
-                *STATION, *self.axes, "coalesce(next.cell, cell) AS cell", "least(radius, next.far) AS radius"
-            )
-        in_leaf = _first(self.foreign_members(seekers), STATION, ["distance"], count).where(F.col("place") == count)
-        bounds = seekers.select(*STATION, "radius").union(in_leaf.select(*STATION, "distance"))
-        return materialize(bounds.groupBy(*STATION).agg(F.expr(f"min(radius) + 2e-{DISTANCE_DECIMALS} AS radius")))
+        for depth in range(len(self.levels)):
+            seekers = _first(self._descend(seekers, depth), STATION, ["gap", "cell"], CELLS_PER_NEIGHBOUR * count)
+        nearest = _first(self.foreign_members(seekers), STATION, ["distance"], count)
+        radius = f"if(count(*) < {count}, double('inf'), max(distance) + 2e-{DISTANCE_DECIMALS}) AS radius"
+        return materialize(nearest.groupBy(*STATION).agg(F.expr(radius)))
 
     def leaves_in_reach(self, seekers: DataFrame) -> DataFrame:
         """Each seeker once per leaf that may hold a foreign station within its ``radius``."""
-        for level in self.levels:
-            seekers = (
-                seekers.join(level, "cell", "left")
-                .withColumn("child", F.explode_outer("children"))
-                .where(f"child IS NULL OR ({_FOREIGNERS} > 0 AND {self._to_nearest_side()} <= radius)")
-                .selectExpr(*STATION, *self.axes, "radius", "coalesce(child.cell, cell) AS cell")
-            )
+        for depth in range(len(self.levels)):
+            seekers = self._descend(seekers, depth).where("gap <= radius")
         return seekers
 
     def foreign_members(self, seekers: DataFrame) -> DataFrame:
@@ -114,11 +111,17 @@ class _CellTree:
         pairs = seekers.join(others, "cell").where("neighbour_city <> city")
         return pairs.selectExpr(*STATION, "radius", "neighbour_city", "neighbour_id", distance)
 
-    def _to_nearest_side(self) -> str:
-        return _length(f"greatest(child.low.{a} - {a}, {a} - child.high.{a}, 0D)" for a in self.axes)
-
-    def _to_farthest_corner(self) -> str:
-        return _length(f"greatest({a} - child.low.{a}, child.high.{a} - {a})" for a in self.axes)
+    def _descend(self, seekers: DataFrame, depth: int) -> DataFrame:
+        """Each seeker once per child of its cell that has a foreign station, with its ``gap`` to the child's box."""
+        level = F.broadcast(self.levels[depth]) if depth < BROADCAST_LEVELS else self.levels[depth]
+        gap = _length(f"greatest(child.low.{a} - {a}, {a} - child.high.{a}, 0D)" for a in self.axes)
+        place = ["coalesce(child.cell, cell) AS cell", f"if(child IS NULL, gap, {gap}) AS gap"]
+        return (
+            seekers.join(level, "cell", "left")
+            .withColumn("child", F.explode_outer("children"))
+            .where("child.only_city IS DISTINCT FROM city")
+            .selectExpr(*STATION, *self.axes, "radius", *place)
+        )
 
 
 def _length(offsets: Iterable[str]) -> str:
@@ -138,26 +141,20 @@ def _without_surplus_twins(points: DataFrame, axes: list[str], count: int) -> Da
 
 
 def _describe_cells(points: DataFrame, axes: list[str]) -> DataFrame:
-    """Per cell: its size, bounding box and largest city, and where and along which axes to halve it."""
+    """Per cell: its size, its bounding box, its city if it has only one, and where and along which axes to halve it."""
 
     def per_axis(aggregate: str) -> str:
         return f"struct({', '.join(f'{aggregate}({axis}) AS {axis}' for axis in axes)})"
 
     spreads = ", ".join(f"struct(max({a}) > min({a}), stddev_pop({a}), {n} AS axis)" for n, a in enumerate(axes))
-    boxes = points.groupBy("cell").agg(
+    return points.groupBy("cell").agg(
         F.expr("count(*) AS size"),
+        F.expr("if(min(city) = max(city), min(city), NULL) AS only_city"),
         F.expr(f"{per_axis('min')} AS low"),
         F.expr(f"{per_axis('max')} AS high"),
         F.expr(f"{per_axis('avg')} AS mean"),
         F.expr(f"sort_array(array({spreads}), false).axis AS widest_first"),
     )
-    largest_cities = (
-        points.groupBy("cell", "city")
-        .count()
-        .groupBy("cell")
-        .agg(F.max_by("city", "count").alias("top_city"), F.max("count").alias("top_size"))
-    )
-    return boxes.join(largest_cities, "cell")
 
 
 def _into_children(points: DataFrame, axes: list[str], leaf_size: int) -> DataFrame:
@@ -170,5 +167,5 @@ def _into_children(points: DataFrame, axes: list[str], leaf_size: int) -> DataFr
 
 
 def _by_parent(cells: DataFrame) -> DataFrame:
-    child = F.struct("cell", "low", "high", "size", "top_city", "top_size")
+    child = F.struct("cell", "low", "high", "only_city")
     return cells.groupBy(F.expr("left(cell, length(cell) - 1) AS cell")).agg(F.collect_list(child).alias("children"))

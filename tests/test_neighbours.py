@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from pedalcast.operators.neighbours import nearest_in_other_cities, scaled_points
+from pedalcast.operators.neighbours import measured_pairs, nearest_in_other_cities, scaled_points
 from pedalcast.runtime import report_table
 
 SCHEMA = "city string, start_station_id string, x double, y double, z double"
@@ -40,10 +40,17 @@ def one_city(draw: random.Random) -> list[tuple]:
 @pytest.mark.parametrize("layout", [scattered, nearly_one_city, one_city])
 def test_neighbours_are_those_that_comparing_all_pairs_finds(spark, layout):
     stations = [(city, str(n), *point) for n, (city, point) in enumerate(layout(random.Random(5)))]
-    found = nearest_in_other_cities(report_table(spark, stations, SCHEMA), ["x", "y", "z"], leaf_size=24).collect()
+    found = nearest_in_other_cities(report_table(spark, stations, SCHEMA), ["x", "y", "z"]).collect()
     assert sorted(found) == sorted(by_brute_force(stations))
 
 
+def test_the_pairs_measured_per_station_do_not_follow_the_number_of_stations(spark):
+    draw = random.Random(6)
+    for size in 400, 4_000:
+        stations = [(draw.choice("aaabcdef"), str(n), *(draw.gauss(0, 1) for _ in range(3))) for n in range(size)]
+        assert measured_pairs(report_table(spark, stations, SCHEMA), ["x", "y", "z"]).count() < 15 * size
+
+
 def test_points_ignore_constant_columns_and_infinite_stations(spark):
     rows = [("a", "1", 0.0, 0.1), ("a", "2", 4.0, 0.1), ("b", "1", math.inf, 7.0)]
     stations = report_table(spark, rows, "city string, start_station_id string, x double, y double")

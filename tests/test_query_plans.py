@@ -1,10 +1,13 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.models.baselines import ride_counts_by_cutoff
 from pedalcast.plans import panel
 from pedalcast.sources.tables import read_table
 
@@ -22,10 +25,12 @@ def test_counting_rides_reads_three_columns_and_combines_before_its_only_shuffle
     assert plan.index("Exchange") < plan.index("partial_count")
 
 
-def test_the_hourly_grid_is_generated_after_the_last_shuffle(forecaster, split, capsys):
-    for rows in split.train.rows(), forecaster.predict_panel(split.test):
-        plan = plan_of(rows, capsys)
-        assert plan.index("Generate explode(sequence(if") < plan.index("Exchange hashpartitioning")
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_hourly_grid_is_generated_after_the_last_shuffle(forecaster, split, configured, capsys, broadcast_limit):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for rows in split.train.rows(), forecaster.predict_panel(split.test):
+            plan = plan_of(rows, capsys)
+            assert plan.index("Generate explode(sequence(if") < plan.index("Exchange hashpartitioning")
 
 
 def test_scoring_neither_shuffles_the_requests_nor_leaves_the_jvm(spark, forecaster, small_dir, capsys):
@@ -48,3 +53,11 @@ def test_a_hot_city_is_split_when_the_city_table_is_too_large_to_broadcast(spark
         features = forecaster.state.transform(requests).select("id", "city_hour_mean")
         assert len(features.collect()) == 40_000
         assert "skew=true" in plan_of(features, capsys)
+
+
+@pytest.mark.parametrize("weeks", [5, 50])
+def test_the_backtest_needs_the_same_rows_per_cutoff_however_long_the_history(spark, weeks):
+    day, monday = "TIMESTAMP_NTZ '2024-01-01 08:00' + make_dt_interval(int(id))", date(2024, 1, 1)
+    station = ["'A' AS city", "'1' AS start_station_id"]
+    demand = spark.range(7 * weeks).selectExpr(*station, f"{day} AS hour_ts", "1 + id % 2 AS demand")
+    assert ride_counts_by_cutoff(demand, monday, monday + timedelta(weeks=weeks)).count() == 2 * weeks
