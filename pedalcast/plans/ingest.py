@@ -1,5 +1,7 @@
 """Jobs that check raw rides and land them as clean tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators.rides import screen_keys
@@ -14,10 +16,10 @@ def ingest_ride_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest_lines(read_table(spark, data_dir, "ride_csv_lines"), output_dir)
 
 
-def ingest_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
+def ingest_lines(lines: DataFrame, output_dir: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """``ingest_ride_csv`` for any table of lines, such as ``ride_csv.read_lines`` makes of a folder of files."""
     folder = output_folder(lines.sparkSession, output_dir, "csv-rides")
-    return write_screened(ride_csv.parse_rides(lines), folder).drop("line_text", "outcome")
+    return write_screened(ride_csv.parse_rides(lines, extra), folder).drop("line_text", "outcome")
 
 
 def csv_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Ride exports in CSV, where every file has its own header and every line is one record.
+"""Ride exports in CSV, where every file has its own header and by default every line is one record.
 
 Spark's CSV reader applies one schema by position to all files and repairs broken quoting silently.
 Here each line is checked against RFC 4180 and matched with its own file's header by column name.
 The input is a table of (line_id, file_name, line_text), so a large file is still read in parallel.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.parsing import is_blank, with_numbers
 from pedalcast.operators.ordering import with_running_totals
 from pedalcast.operators.rides import clean_keys
-from pedalcast.runtime import materialize, spread
+from pedalcast.runtime import materialize, spread, union_all
 from pedalcast.schema import REQUEST_TYPES, RIDE_ATTRIBUTES, RIDE_NUMBERS, RIDE_TYPES, STATION_HOUR, present
 
 EXPECTED_COLUMNS = [*STATION_HOUR, *RIDE_ATTRIBUTES]
@@ -40,15 +42,19 @@ NULL_TOKENS = [
 ]
 
 BYTE_ORDER_MARK = "\ufeff"
+MAX_RECORD_LINES = 1_000_000
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files at ``path``, numbered from 1 by file name and then by position."""
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The lines of the CSV files at ``path``, numbered from 1 by file name and then by position.
+
+    With ``multiline``, a line break inside quotes does not end a line, and is kept exactly as it was written.
+    """
     block = ["file_name", "block_start"]
     lines = materialize(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, lineSep="\n" if multiline else None).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS position",
@@ -57,9 +63,35 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     sizes = lines.groupBy(*block).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
     offsets = with_running_totals(sizes, [], block, ["lines"])
-    return lines.join(materialize(offsets), block).selectExpr(
+    numbered = lines.join(materialize(offsets), block).selectExpr(
         "lines_so_far - lines + position - first_position + 1 AS line_id", "file_name", "line_text"
     )
+    return _join_quoted_lines(numbered) if multiline else numbered
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """A line with an odd number of quotes opens a record, and the next such line of its file closes it.
+
+    The running count is distributed, so a large file still is read in parallel. A record that is never closed, or
+    that runs over more than ``MAX_RECORD_LINES``, is taken for a stray quote, and its lines stay separate.
+    """
+    odd = F.expr("""(length(line_text) - length(replace(line_text, '"'))) % 2""")
+    counted = with_running_totals(lines.withColumn("odd", odd), ["file_name"], ["line_id"], ["odd"])
+    record = "if(odd = 1 OR odd_so_far % 2 = 1, (odd_so_far + 1) div 2, NULL) AS record"
+    marked, keys = materialize(counted.selectExpr(*lines.columns, "odd", record)), ["file_name", "record"]
+    pieces = marked.where("record IS NOT NULL")
+    closed = materialize(
+        pieces.groupBy(*keys).agg(F.expr(f"sum(odd) = 2 AND count(*) <= {MAX_RECORD_LINES} AS closed")).where("closed")
+    )
+    in_order = "array_sort(collect_list(struct(line_id, line_text))).line_text"
+    joined = (
+        pieces.join(closed, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.min("line_id").alias("line_id"), F.array_join(F.expr(in_order), "\n").alias("line_text"))
+    )
+    records = union_all([marked.where("record IS NULL"), pieces.join(closed, keys, "left_anti"), joined])
+    text = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    return materialize(records.select("line_id", "file_name", text))
 
 
 def split_record(line: Column) -> Column:
@@ -106,14 +138,15 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: list[str]) -> Da
     )
 
 
-def parse_rides(lines: DataFrame) -> DataFrame:
+def parse_rides(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Each record as a typed ride with a ``status``: 'malformed', 'invalid_key' or 'ok'.
 
-    Only the lines that are not 'ok' keep their ``line_text``.
+    ``extra`` names more columns of the ride log to keep. Only the lines that are not 'ok' keep their ``line_text``.
     """
-    rides = with_numbers(_screen(read_records(spread(lines), file_headers(lines), EXPECTED_COLUMNS)), RIDE_NUMBERS)
-    return rides.selectExpr(
-        "line_id", "file_name", "status", *EXPECTED_COLUMNS, "if(status = 'ok', NULL, line_text) AS line_text"
+    columns = [*EXPECTED_COLUMNS, *extra]
+    rides = with_numbers(_screen(read_records(spread(lines), file_headers(lines), columns)), RIDE_NUMBERS)
+    return rides.withColumns({name: F.col(name).try_cast(RIDE_TYPES[name]) for name in extra}).selectExpr(
+        "line_id", "file_name", "status", *columns, "if(status = 'ok', NULL, line_text) AS line_text"
     )
 
 

@@ -66,3 +66,17 @@ def test_rejected_rides_are_quarantined_with_their_raw_keys(spark, tmp_path):
         (9, "no_station", None, "2024-01-01 08:00:00"),
         (10, "bad_time", "7", "junk"),
     ]
+
+
+def test_quoted_line_breaks_stay_inside_their_record_even_across_file_splits(spark, tmp_path, configured):
+    # Made-up exports; the last line has a quote that is never closed.
+    notes = ["plain", "two\nlines", 'a "b"\r\n\n, c\r', "\n"] * 20
+    records = [f'{n},"{note.replace(chr(34), chr(34) * 2)}",A,1,2025-03-03' for n, note in enumerate(notes)]
+    text = "\r\n".join(["ride_seq,user_type,city,start_station_id,hour_ts", *records, '99,"open,A,1,2025-03-03'])
+    (tmp_path / "rides.csv").write_bytes(text.encode())
+
+    with configured({"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = ride_csv.read_lines(spark, str(tmp_path), multiline=True)
+    parsed = ride_csv.parse_rides(lines, ["ride_seq", "user_type"]).orderBy("line_id")
+    expected = [*(("ok", n, note) for n, note in enumerate(notes)), ("malformed", None, None)]
+    assert parsed.select("status", "ride_seq", "user_type").collect() == expected
