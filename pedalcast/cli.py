@@ -45,11 +45,12 @@ def _is_job(function: Callable) -> bool:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest_lines(ride_csv.read_lines(spark, options.csv), options.output_dir).groupBy("status").count().show()
+    lines = ride_csv.read_lines(spark, options.csv, options.multiline)
+    ingest_lines(lines, options.output_dir).groupBy("status").count().show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = ride_csv.read_lines(spark, options.csv)
+    lines = ride_csv.read_lines(spark, options.csv, options.multiline)
     train_from_lines(lines, options.model_dir, _settings(spark, options, DEFAULT_SETTINGS)).show(vertical=True)
     TableStore(spark, options.model_dir).read("city_rows").orderBy("size_rank").show()
 
@@ -86,12 +87,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     ingest = commands.add_parser("ingest", help="Land CSV ride exports as a typed table with a quarantine.")
-    ingest.add_argument("--csv", required=True, help="a headed CSV file or a folder of them")
+    _add_csv(ingest)
     ingest.add_argument("--output-dir", required=True)
     ingest.set_defaults(command=_ingest)
 
     train = commands.add_parser("train", help="Train a model on CSV ride exports and save it.")
-    train.add_argument("--csv", required=True, help="a headed CSV file or a folder of them")
+    _add_csv(train)
     train.add_argument("--model-dir", required=True)
     _add_settings(train)
     train.set_defaults(command=_train)
@@ -113,12 +114,17 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is BoostingSettings:
                 _add_settings(command)
             elif parameter.annotation in OPTION_TYPES:
-                kind = OPTION_TYPES[parameter.annotation]
-                command.add_argument(_flag(parameter.name), type=kind, default=parameter.default)
+                kind, required = OPTION_TYPES[parameter.annotation], parameter.default is parameter.empty
+                command.add_argument(_flag(parameter.name), type=kind, default=parameter.default, required=required)
         command.set_defaults(command=_run_job, job=job)
     return parser
 
 
+def _add_csv(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--csv", required=True, help="a headed CSV file or a folder of them")
+    command.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("boosting settings")
     group.add_argument("--settings-dir", help="start from the settings that tune_boosting_settings saved here")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.incremental.base import RideAggregate, weeks_of
+from pedalcast.incremental.base import RideAggregate, Tally, among
 from pedalcast.operators.demand import (
     active_periods,
     hourly_demand,
@@ -18,9 +18,13 @@ from pedalcast.runtime import materialize, union_all
 from pedalcast.schema import CITY_HOUR, STATION, STATION_HOUR
 from pedalcast.sources.store import Commit
 
+_DEMAND = Tally("demand", STATION_HOUR, {"demand": "sum", "added_rides": "sum", "last_received_at": "max"}, "hour_ts")
+_SERIES = Tally("series", STATION_HOUR, {"demand": "sum"}, "hour_ts")
+_PERIODS = Tally("periods", STATION, {"first_hour": "min", "last_hour": "max"})
+
 
 class DemandTable(RideAggregate):
-    """Rides per station-hour. A delivery rewrites only the weeks that its rides fall in.
+    """Rides per station-hour.
 
     ``added_rides`` and ``last_received_at`` describe the rides that came with a ``received_at``: from the feed.
     """
@@ -28,19 +32,13 @@ class DemandTable(RideAggregate):
     attributes = ["received_at"]
 
     def read(self) -> DataFrame:
-        return self.store.read("demand")
+        return _DEMAND.read(self.store.snapshot())
 
     def _start(self, commit: Commit, rides: DataFrame) -> None:
-        commit.replace_weeks("demand", self._count(rides))
+        self._merge(commit, rides)
 
     def _merge(self, commit: Commit, rides: DataFrame) -> None:
-        both = commit.base.read("demand", weeks_of(rides)).unionByName(self._count(rides))
-        merged = both.groupBy(*STATION_HOUR).agg(
-            F.sum("demand").alias("demand"),
-            F.sum("added_rides").alias("added_rides"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        commit.replace_weeks("demand", merged)
+        _DEMAND.add(commit, self._count(rides))
 
     @staticmethod
     def _count(rides: DataFrame) -> DataFrame:
@@ -56,20 +54,17 @@ class SeriesTable(RideAggregate):
     """Each station's demand in every hour of its window, without a gap after any delivery."""
 
     def read(self) -> DataFrame:
-        return self.store.read("series")
+        return _SERIES.read(self.store.snapshot())
 
     def _start(self, commit: Commit, rides: DataFrame) -> None:
         demand = materialize(hourly_demand(rides))
         periods = active_periods(demand)
-        commit.replace("periods", periods)
-        commit.replace_weeks("series", zero_fill(with_windows(periods), demand).select(*demand.columns))
+        _PERIODS.add(commit, periods)
+        _SERIES.add(commit, zero_fill(with_windows(periods), demand))
 
     def _merge(self, commit: Commit, rides: DataFrame) -> None:
         demand = hourly_demand(rides)
-        new_hours = zero_fill(_widen_windows(commit, rides), demand.where("false")).select(*demand.columns)
-        changes = materialize(new_hours.unionByName(demand))
-        both = commit.base.read("series", weeks_of(changes)).unionByName(changes)
-        commit.replace_weeks("series", both.groupBy(*STATION_HOUR).agg(F.sum("demand").alias("demand")))
+        _SERIES.add(commit, union_all([zero_fill(_widen_windows(commit, rides), demand.where("false")), demand]))
 
 
 class AveragesTable(RideAggregate):
@@ -83,7 +78,7 @@ class AveragesTable(RideAggregate):
 
     def _start(self, commit: Commit, rides: DataFrame) -> None:
         panel = Panel.from_demand(hourly_demand(rides))
-        commit.replace("periods", active_periods(panel.demand))
+        _PERIODS.add(commit, active_periods(panel.demand))
         commit.replace("averages", demand_averages(panel.city_hours()).selectExpr("*", "mean_demand AS previous_mean"))
 
     def _merge(self, commit: Commit, rides: DataFrame) -> None:
@@ -97,7 +92,6 @@ class AveragesTable(RideAggregate):
 
 def _widen_windows(commit: Commit, rides: DataFrame) -> DataFrame:
     """Extend the stored active periods by ``rides`` and return the windows of the hours that this adds."""
-    known, arriving = commit.base.read("periods"), active_periods(rides)
-    ends = known.unionByName(arriving).selectExpr(*STATION, "explode(array(first_hour, last_hour)) AS hour_ts")
-    commit.replace("periods", active_periods(ends))
-    return window_growth(known, arriving)
+    arriving = active_periods(rides)
+    _PERIODS.add(commit, arriving)
+    return materialize(window_growth(_PERIODS.combined(among(commit.base.read("periods"), rides, STATION)), arriving))

@@ -4,13 +4,14 @@ Exact medians cannot be updated from old medians, so the variants behind them ar
 the stations and city-hours that a delivery touches are recomputed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.incremental.base import RideAggregate, upsert, weeks_in, weeks_of
+from pedalcast.functions.clock import HOURS_PER_DAY, at_hour, date_of
+from pedalcast.incremental.base import Revisions, RideAggregate, Tally, among, weeks_in, weeks_of
 from pedalcast.operators.attributes import (
     context_from_variants,
     context_variants,
@@ -35,6 +36,11 @@ from pedalcast.sources.store import Commit, TableStore
 # Numbers closer than this count as unchanged.
 TOLERANCE = 1e-9
 
+_STATIONS = Revisions("stations", STATION)
+_CONTEXT = Revisions("context", CITY_HOUR, "hour_ts")
+_DEMAND = Tally("demand", STATION_HOUR, {"demand": "sum"}, "hour_ts")
+_PANEL = Revisions("panel", STATION_HOUR, "hour_ts")
+
 
 class ContextTable(RideAggregate):
     """The weather and calendar record of each city-hour with a ride."""
@@ -42,19 +48,17 @@ class ContextTable(RideAggregate):
     attributes = CONTEXT_ATTRIBUTES
 
     def read(self) -> DataFrame:
-        return self.store.read("context")
+        return _CONTEXT.read(self.store.snapshot())
 
     def _start(self, commit: Commit, rides: DataFrame) -> None:
-        commit.replace_weeks("context", _touched_context(commit, rides, []))
+        _revise_context(commit, rides, [])
 
     def _merge(self, commit: Commit, rides: DataFrame) -> None:
-        weeks = weeks_of(rides)
-        touched = _touched_context(commit, rides, weeks)
-        commit.replace_weeks("context", upsert(commit.base.read("context", weeks), touched, CITY_HOUR))
+        _revise_context(commit, rides, weeks_of(rides))
 
 
 class PanelTable(RideAggregate):
-    """The dense panel. A delivery rewrites the span of weeks in which it can change a row."""
+    """The dense panel. A delivery rebuilds the station-days that it can change, and writes the rows that it does."""
 
     attributes = RIDE_ATTRIBUTES
 
@@ -62,49 +66,46 @@ class PanelTable(RideAggregate):
         """The rows, with a ``row_state`` of 'inserted', 'updated' or 'unchanged' by the latest new rides."""
         snapshot = self.store.snapshot()
         row_state = F.expr(f"if(written_in = {snapshot.version}, row_state, 'unchanged')")
-        return snapshot.read("panel").withColumn("row_state", row_state).drop("written_in")
+        return _PANEL.latest(snapshot.read("panel")).withColumn("row_state", row_state).drop("written_in")
 
     def _start(self, commit: Commit, rides: DataFrame) -> None:
-        stations, context = concurrently(
-            self.store.spark, lambda: _touched_stations(commit, rides), lambda: _touched_context(commit, rides, [])
+        stations, context, demand = concurrently(
+            self.store.spark,
+            lambda: _revise_stations(commit, rides),
+            lambda: _revise_context(commit, rides, []),
+            lambda: materialize(hourly_demand(rides)),
         )
-        commit.replace("stations", stations)
-        commit.replace_weeks("context", context)
-        self._write(commit, Panel(stations, context, hourly_demand(rides)).rows(), "'unchanged'")
+        _DEMAND.add(commit, demand)
+        _PANEL.add(commit, Panel(stations, context, demand).rows().withColumn("row_state", F.lit("unchanged")))
 
     def _merge(self, commit: Commit, rides: DataFrame) -> None:
-        base, ride_weeks = commit.base, weeks_of(rides)
-        old_stations, old_context = base.read("stations"), base.read("context", ride_weeks)
+        base, ride_weeks, added = commit.base, weeks_of(rides), hourly_demand(rides)
+        old_stations, old_context = _STATIONS.read(base), _CONTEXT.read(base, ride_weeks)
         stations, context = concurrently(
             self.store.spark,
-            lambda: materialize(_compare(_touched_stations(commit, rides), old_stations, STATION, "station")),
-            lambda: materialize(_compare(_touched_context(commit, rides, ride_weeks), old_context, CITY_HOUR, "hour")),
+            lambda: materialize(_compare(_revise_stations(commit, rides), old_stations, STATION, "station")),
+            lambda: materialize(_compare(_revise_context(commit, rides, ride_weeks), old_context, CITY_HOUR, "hour")),
         )
-        commit.replace("stations", upsert(old_stations, stations, STATION))
-        commit.replace_weeks("context", upsert(old_context, context, CITY_HOUR))
-
-        rewritten = [window_growth(old_stations, stations), stations.where("station_changed")]
-        weeks = [*ride_weeks, *weeks_in(union_all(rewritten))]
-        first, last = min(weeks), max(weeks)
-        span = [week for week in base.parts("panel") if str(first) <= week <= str(last)]
-        old_demand = base.read("panel", span).where("demand > 0").selectExpr(*STATION_HOUR, "demand", "0L AS added")
-        demand = old_demand.unionByName(hourly_demand(rides).selectExpr("*", "demand AS added"))
+        _DEMAND.add(commit, added)
+
+        all_stations = union_all([old_stations.join(stations, STATION, "left_anti"), stations])
+        spans = union_all([window_growth(old_stations, stations), stations.where("station_changed")])
+        days = materialize(_days_to_rebuild(all_stations, spans, context.where("hour_changed"), rides))
+        weeks = weeks_in(days)
+        demand = union_all([among(base.read("demand", weeks), days, STATION), added.selectExpr("*", "demand AS added")])
+        stored_context = among(_CONTEXT.read(base, weeks), days, ["city"])
         panel = Panel(
-            union_all([old_stations.join(stations, STATION, "left_anti"), stations]),
-            union_all([base.read("context", span).join(context, CITY_HOUR, "left_anti"), context]),
+            days,
+            union_all([stored_context.join(context, CITY_HOUR, "left_anti"), context]),
             demand.groupBy(*STATION_HOUR).agg(F.sum("demand").alias("demand"), F.sum("added").alias("added")),
         )
         evidence = ["old_station", "station_changed", "hour_changed", "added"]
         row_state = """CASE
             WHEN station_changed IS NOT NULL
                 AND (hour_ts BETWEEN old_station.window_start AND old_station.window_end) IS NOT TRUE THEN 'inserted'
-            WHEN station_changed OR hour_changed OR added > 0 THEN 'updated' ELSE 'unchanged' END"""
-        self._write(commit, panel.of_weeks(first, last).rows(*evidence), row_state, evidence)
-
-    @staticmethod
-    def _write(commit: Commit, rows: DataFrame, row_state: str, evidence: Sequence[str] = ()) -> None:
-        marked = rows.selectExpr("*", f"{row_state} AS row_state", f"{commit.base.version + 1} AS written_in")
-        commit.replace_weeks("panel", marked.drop(*evidence))
+            WHEN station_changed OR hour_changed OR added > 0 THEN 'updated' END"""
+        rows = panel.rows(*evidence).withColumn("row_state", F.expr(row_state))
+        _PANEL.add(commit, rows.where("row_state IS NOT NULL").drop(*evidence))
 
 
 class PanelBackfill:
@@ -151,26 +152,46 @@ class PanelBackfill:
             commit.replace_weeks("panel", panel.rows().where("false"))
 
 
-def _touched_stations(commit: Commit, rides: DataFrame) -> DataFrame:
-    """Store the station variants of ``rides`` and return the new records of their stations."""
+def _days_to_rebuild(stations: DataFrame, spans: DataFrame, city_hours: DataFrame, rides: DataFrame) -> DataFrame:
+    """``stations`` once per day that is in one of their ``spans``, ``city_hours`` or ``rides``, with it as window."""
+    day = date_of("hour_ts").alias("day")
+    touched = [
+        spans.selectExpr(*STATION, "explode(sequence(date(window_start), date(window_end))) AS day"),
+        stations.select(*STATION).join(city_hours.select("city", day).distinct(), "city"),
+        rides.select(*STATION, day),
+    ]
+    window = {
+        "window_start": F.greatest("window_start", at_hour(F.col("day"), 0)),
+        "window_end": F.least("window_end", at_hour(F.col("day"), HOURS_PER_DAY - 1)),
+    }
+    days = stations.join(union_all(touched).distinct(), STATION)
+    return days.withColumns(window).where("window_start <= window_end").drop("day")
+
+
+def _revise_stations(commit: Commit, rides: DataFrame) -> DataFrame:
+    """Store the station variants of ``rides``, and store and return the new records of their stations."""
     variants = materialize(station_variants(rides))
     commit.append("station_variants", variants)
     if "station_variants" in commit.base.tables:
         variants = _with_earlier(variants, commit.base.read("station_variants"), STATION)
-    return materialize(with_windows(profile_from_variants(variants)))
+    stations = materialize(with_windows(profile_from_variants(variants)))
+    _STATIONS.add(commit, stations)
+    return stations
 
 
-def _touched_context(commit: Commit, rides: DataFrame, stored_weeks: list[date]) -> DataFrame:
-    """Store the context variants of ``rides`` and return the new records of their city-hours."""
+def _revise_context(commit: Commit, rides: DataFrame, stored_weeks: list[date]) -> DataFrame:
+    """Store the context variants of ``rides``, and store and return the new records of their city-hours."""
     variants = materialize(context_variants(rides))
-    commit.append_weeks("context_variants", variants)
+    commit.append("context_variants", variants, "hour_ts")
     if stored_weeks:
         variants = _with_earlier(variants, commit.base.read("context_variants", stored_weeks), CITY_HOUR)
-    return materialize(context_from_variants(variants))
+    context = materialize(context_from_variants(variants))
+    _CONTEXT.add(commit, context)
+    return context
 
 
 def _with_earlier(variants: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    return materialize(stored.join(variants.select(*keys).distinct(), keys, "left_semi").unionByName(variants))
+    return materialize(among(stored, variants, keys).unionByName(variants))
 
 
 def _compare(new: DataFrame, old: DataFrame, keys: list[str], name: str) -> DataFrame:

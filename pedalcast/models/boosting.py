@@ -1,26 +1,43 @@
-"""Gradient-boosted regression trees on station-hour features, grown by MLlib across the cluster."""
+"""Gradient-boosted regression trees on station-hour features, grown by MLlib across the cluster.
+
+MLlib's own boosting knows neither a leaf budget nor patience, so the loop is here. In each step MLlib grows a few
+trees on the current gradients of all training rows, to the full depth and in the same passes over the data. Each
+tree is cut back to its most useful leaves and becomes one round. Growing them together, with a choice of features
+at each split to make them differ, saves most of the passes that one tree at a time would take.
+
+The model depends on the data and the settings alone. Rows are held back by a hash of their keys, bins come from
+exact quantiles, and gradients lie on a binary grid, on which sums are exact in any order.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Self
+from itertools import accumulate, count
+from typing import NamedTuple, Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.metrics import non_negative
-from pedalcast.runtime import checkpoint, concurrently, partitions_for
+from pedalcast.models.binning import LARGEST_FEATURE, Thresholds, bin_thresholds, binned
+from pedalcast.models.trees import NODE_SCHEMA, Node, Shape, as_mllib_model, number_table
+from pedalcast.runtime import concurrently, materialize, report_table, union_all
 from pedalcast.schema import STATION_HOUR
 from pedalcast.sources.store import TableStore
 
 HISTOGRAM_BINS = 255
-HELD_BACK_SHARE = 0.1
+HELD_BACK_ONE_IN = 10
+GRADIENT_GRID = 1024
 
-# Infinite surroundings are valid but MLlib rejects them. Trees only compare, so any huge value does.
-LARGEST_FEATURE = 1e300
+# The trees of one step all correct the same error, so together they must stay well short of all of it.
+MAX_STEP_RATE = 0.5
+# The share of the features that a split chooses from when a step has several trees.
+FEATURE_SHARE = 0.5
+# MLlib looks at the square of this many rows for its own bins, which is the most that it allows.
+_MLLIB_BINS = 46_340
 
 
 @dataclass(frozen=True)
@@ -30,8 +47,9 @@ class BoostingSettings:
     Attributes:
         loss: 'squared' or 'absolute' error.
         learning_rate: the share of the remaining error that one round corrects.
-        min_gain: boosting stops at the first round that lowers the error of a held-back tenth of the
-            rows by less than this share. With None all rows train and all ``max_rounds`` run.
+        patience: boosting stops once this many rounds in a row bring no new lowest error on a held-back
+            tenth of the rows. With None all rows train and all ``max_rounds`` run.
+        trees_per_step: how many rounds may be grown from the same gradients; 1 is classical boosting.
     """
 
     loss: str = "squared"
@@ -41,12 +59,12 @@ class BoostingSettings:
     max_leaves: int = 127
     min_leaf_rows: int = 20
     seed: int = 42
-    min_gain: float | None = 0.001
+    patience: int | None = 10
+    trees_per_step: int = 10
 
-    @property
-    def tree_depth(self) -> int:
-        """MLlib has no leaf limit, so trees stop at the depth at which they cannot exceed ``max_leaves``."""
-        return min(self.max_depth, int(math.log2(self.max_leaves)))
+    def __post_init__(self):
+        if self.loss not in ("squared", "absolute"):
+            raise ValueError(f"The loss must be 'squared' or 'absolute', not '{self.loss}'.")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         with TableStore(spark, folder).commit() as commit:
@@ -59,36 +77,31 @@ class BoostingSettings:
             raise FileNotFoundError(f"No boosting settings are saved in {folder}.")
         return cls(**notes["settings"])
 
-    def estimator(self) -> GBTRegressor:
-        stopping = {"validationIndicatorCol": "held_back", "validationTol": self.min_gain}
-        return GBTRegressor(
-            labelCol="demand",
-            lossType=self.loss,
-            # MLlib's gradient of the squared error is twice the residual.
-            stepSize=self.learning_rate / 2 if self.loss == "squared" else self.learning_rate,
-            maxIter=self.max_rounds,
-            maxDepth=self.tree_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=HISTOGRAM_BINS,
-            seed=self.seed,
-            **({} if self.min_gain is None else stopping),
-        )
-
 
 DEFAULT_SETTINGS = BoostingSettings()
 
 
+class RoundErrors(NamedTuple):
+    """The errors of the non-negative forecasts after a round. Without held rows, theirs are None."""
+
+    train_rmse: float
+    held_mae: float | None
+    held_rmse: float | None
+
+
 @dataclass(frozen=True)
 class Booster:
-    """Fitted trees with the feature columns that they read."""
+    """Fitted trees, both as a table of ``nodes`` and ready to score, with the feature columns that they read."""
 
     trees: GBTRegressionModel
+    nodes: DataFrame
     columns: Sequence[str]
     settings: BoostingSettings
+    history: Sequence[RoundErrors]
 
     @property
     def rounds(self) -> int:
-        return self.trees.getNumTrees
+        return len(self.history)
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the non-negative forecast for each row of features."""
@@ -101,30 +114,154 @@ class Booster:
 
 
 def feature_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"transform(array({', '.join(columns)}), value -> least(value, {LARGEST_FEATURE}D))")
+    return F.expr(f"array({', '.join(f'least(double({name}), {LARGEST_FEATURE}D)' for name in columns)})")
 
 
 def feature_vector(columns: Sequence[str]) -> Column:
     return array_to_vector(feature_array(columns))
 
 
-def fit_boosters(
-    rows: DataFrame, row_count: int, variants: Sequence[tuple[Sequence[str], BoostingSettings]]
-) -> list[Booster]:
-    """Fit one booster per (feature columns, settings) to the demand of the same ``rows``, side by side.
+def is_held_back(settings: BoostingSettings) -> Column:
+    """Whether a panel row is among the tenth that decides when boosting stops, and is not fitted."""
+    if settings.patience is None:
+        return F.lit(False)
+    return F.pmod(F.xxhash64(F.lit(settings.seed), *STATION_HOUR), F.lit(HELD_BACK_ONE_IN)) == 0
 
-    The rows are placed and sorted by their keys, which makes training repeatable, and then checkpointed.
-    A partition that is lost with its executor thus lines up again with MLlib's running predictions.
-    """
-    if row_count == 0:
-        raise ValueError("There are no rows to train on.")
-    spark = rows.sparkSession
-    placed = rows.repartition(partitions_for(spark, row_count), *STATION_HOUR).sortWithinPartitions(*STATION_HOUR)
-    matrix = checkpoint(placed.drop(*STATION_HOUR))
+
+def fit_boosters(rows: DataFrame, variants: Sequence[tuple[Sequence[str], BoostingSettings]]) -> list[Booster]:
+    """Fit one booster per (feature columns, settings) to the demand of the same ``rows``, side by side."""
+    rows = materialize(rows)
+    thresholds = bin_thresholds(rows, sorted({name for columns, _ in variants for name in columns}), HISTOGRAM_BINS)
 
     def fit(columns: Sequence[str], settings: BoostingSettings) -> Booster:
-        held_back = F.rand(settings.seed) < HELD_BACK_SHARE
-        examples = matrix.select(feature_vector(columns).alias("features"), "demand", held_back.alias("held_back"))
-        return Booster(settings.estimator().fit(examples), list(columns), settings)
+        measure = "held_rmse" if settings.loss == "squared" else "held_mae"
+        own = {name: thresholds[name] for name in columns}
+        return _boost(rows.withColumn("held", is_held_back(settings)), own, settings, measure)
+
+    return concurrently(rows.sparkSession, *(partial(fit, *variant) for variant in variants))
+
+
+def fit_watching(train: DataFrame, watched: DataFrame, columns: Sequence[str], settings: BoostingSettings) -> Booster:
+    """Fit all ``train`` rows and let the MAE of the ``watched`` rows stop it: for a learning curve, not for serving."""
+    rows = materialize(union_all([train.withColumn("held", F.lit(False)), watched.withColumn("held", F.lit(True))]))
+    return _boost(rows, bin_thresholds(rows.where("NOT held"), columns, HISTOGRAM_BINS), settings, "held_mae")
+
+
+def _boost(rows: DataFrame, thresholds: Thresholds, settings: BoostingSettings, measure: str) -> Booster:
+    """Take rounds until ``measure``, a field of ``RoundErrors``, has run out of patience."""
+    nodes, history, lowest, best_round = [], [], math.inf, 1
+    for tree, errors in _rounds(rows, thresholds, settings):
+        nodes += tree
+        history.append(errors)
+        if (error := getattr(errors, measure)) is not None and error < lowest:
+            lowest, best_round = error, len(history)
+        if len(history) == settings.max_rounds or len(history) - best_round == settings.patience:
+            break
+    table, columns = materialize(report_table(rows.sparkSession, nodes, NODE_SCHEMA).coalesce(1)), list(thresholds)
+    return Booster(as_mllib_model(table, columns, len(history)), table, columns, settings, history)
+
+
+def _rounds(
+    rows: DataFrame, thresholds: Thresholds, settings: BoostingSettings
+) -> Iterator[tuple[list[Node], RoundErrors]]:
+    """Each round's tree and the errors after it. Each step's rows are stored, so a lost executor costs one task."""
+    columns = list(thresholds)
+    centre = F.avg("demand") if settings.loss == "squared" else F.median("demand")
+    (start,) = rows.where("NOT held").agg(centre).first()
+    if start is None:
+        raise ValueError("There are no rows to train on.")
+    matrix = materialize(binned(rows.select("demand", "held", *columns), thresholds)).withColumn("score", F.lit(start))
+    together = max(1, min(settings.trees_per_step, settings.max_rounds, int(MAX_STEP_RATE / settings.learning_rate)))
+    for done in count(0, together):
+        shapes, matrix = _grow(matrix, columns, settings, together, settings.seed + done)
+        shapes, node_rows, values = _fit_leaves(matrix, shapes, settings)
+        steps = {
+            f"step_{tree}": number_table([[values[tree][leaf] for leaf in shape.leaves]])[0][F.col(f"leaf_{tree}")]
+            for tree, shape in enumerate(shapes)
+        }
+        matrix = matrix.withColumns(steps)
+        _, *scores = accumulate(steps, "{} + {}".format, initial="score")
+        if not done:
+            values[0] = {leaf: start + value for leaf, value in values[0].items()}
+        for tree, errors in enumerate(_errors(matrix, scores)):
+            yield _nodes(done + tree + 1, shapes[tree], values[tree], node_rows[tree], thresholds), errors
+        matrix = matrix.selectExpr("demand", "held", *columns, f"{scores[-1]} AS score")
+
+
+def _nodes(boost_round: int, shape: Shape, values: dict, rows: dict, thresholds: Thresholds) -> list[Node]:
+    """A tree that was grown on bin numbers, with thresholds on the features themselves."""
+    features = list(thresholds.items())
+    nodes = [Node(boost_round, leaf, None, None, value, rows[leaf]) for leaf, value in values.items()]
+    for node, (feature, last_bin) in shape.splits.items():
+        name, upper_ends = features[feature]
+        nodes.append(Node(boost_round, node, name, upper_ends[int(last_bin)], None, rows[node]))
+    return nodes
+
+
+def _residual() -> Column:
+    return F.expr(f"rint((demand - score) * {GRADIENT_GRID}) / {GRADIENT_GRID}")
+
+
+def _gradient(settings: BoostingSettings) -> Column:
+    return _residual() if settings.loss == "squared" else F.signum(_residual())
+
+
+def _grow(
+    matrix: DataFrame, columns: Sequence[str], settings: BoostingSettings, trees: int, seed: int
+) -> tuple[list[Shape], DataFrame]:
+    """Full-depth trees on the gradient, and the matrix with the number of each row's leaf in each of them."""
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in columns)})"))
+    examples = matrix.withColumns({"features": features, "label": _gradient(settings)})
+    forest = RandomForestRegressor(
+        numTrees=trees,
+        bootstrap=False,
+        featureSubsetStrategy=str(FEATURE_SHARE) if trees > 1 else "all",
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=_MLLIB_BINS,
+        seed=seed,
+        predictionCol="",
+        leafCol="leaves",
+    ).fit(examples.where("NOT held"))
+    routed = forest.transform(examples).withColumn("leaves", vector_to_array(F.col("leaves")))
+    stored = materialize(routed.selectExpr(*matrix.columns, *(f"int(leaves[{n}]) AS leaf_{n}" for n in range(trees))))
+    return [Shape.of(tree) for tree in forest.trees], stored
+
+
+def _fit_leaves(
+    matrix: DataFrame, grown: list[Shape], settings: BoostingSettings
+) -> tuple[list[Shape], list[dict[int, int]], list[dict[int, float]]]:
+    """Per tree: its shape within the leaf budget, all rows that reach each node, and the value of each leaf."""
+    leaves = F.posexplode(F.array(*(f"leaf_{tree}" for tree in range(len(grown))))).alias("tree", "leaf")
+    visits = matrix.select("held", "demand", "score", leaves)
+    fitted_gradient = F.when(~F.col("held"), _gradient(settings)).otherwise(0.0)
+    totals = visits.groupBy("tree", "leaf").agg(F.count("*"), F.count_if(~F.col("held")), F.sum(fitted_gradient))
+    by_leaf = [({}, {}, {}) for _ in grown]
+    for tree, leaf, *amounts in totals.collect():
+        for known, amount in zip(by_leaf[tree], amounts):
+            known[leaf] = amount
+
+    shapes, node_rows, values = [], [], []
+    for shape, amounts in zip(grown, by_leaf):
+        all_rows, rows, sums = map(shape.node_totals, amounts)
+        shapes.append(shape.pruned(rows, sums, settings.max_leaves))
+        node_rows.append(all_rows)
+        values.append({leaf: settings.learning_rate * sums[leaf] / rows[leaf] for leaf in shapes[-1].leaves})
+    if settings.loss == "absolute":
+        node = number_table([shape.leaves for shape in shapes])[F.col("tree")][F.col("leaf")].cast("int").alias("node")
+        for tree, leaf, median in visits.where("NOT held").groupBy("tree", node).agg(F.median(_residual())).collect():
+            values[tree][leaf] = settings.learning_rate * median
+    return shapes, node_rows, values
+
 
-    return concurrently(spark, *(partial(fit, *variant) for variant in variants))
+def _errors(matrix: DataFrame, scores: Sequence[str]) -> list[RoundErrors]:
+    """The errors under each of the ``scores``, rounded so that the order of summing cannot show."""
+    forecasts = matrix.selectExpr("held", "demand", f"posexplode(array({', '.join(scores)})) AS (tree, forecast)")
+    errors = forecasts.selectExpr("tree", "held", "abs(greatest(forecast, 0D) - demand) AS error").groupBy("tree")
+    measures = [
+        "sqrt(avg(error * error) FILTER (WHERE NOT held))",
+        "avg(error) FILTER (WHERE held)",
+        "sqrt(avg(error * error) FILTER (WHERE held))",
+    ]
+    by_tree = errors.agg(*(F.round(F.expr(measure), 10) for measure in measures))
+    return [RoundErrors(*row[1:]) for row in sorted(by_tree.collect())]

@@ -28,7 +28,7 @@ class DayAheadForecaster:
         state = FeatureState.fit(panel)
         columns = [*state.feature_columns, *cyclical_and_interaction_columns(), *LAG_HOURS]
         features = _features(state, panel, with_shifted_counts(panel.demand))
-        (booster,) = fit_boosters(features, panel.row_count(), [(columns, settings)])
+        (booster,) = fit_boosters(features, [(columns, settings)])
         return cls(state, booster)
 
     def predict_panel(self, panel: Panel, history: DataFrame) -> DataFrame:

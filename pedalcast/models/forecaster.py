@@ -5,8 +5,10 @@ from typing import Self
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalcast.models.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, fit_boosters
+from pedalcast.models.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, RoundErrors, fit_boosters
+from pedalcast.models.trees import number_table
 from pedalcast.operators.features import FeatureState
 from pedalcast.operators.panel import Panel
 from pedalcast.sources.store import TableStore
@@ -25,7 +27,7 @@ class Forecaster:
     @classmethod
     def train(cls, panel: Panel, settings: BoostingSettings = DEFAULT_SETTINGS) -> Self:
         state = FeatureState.fit(panel)
-        (booster,) = fit_boosters(state.transform_panel(panel), panel.row_count(), [(state.feature_columns, settings)])
+        (booster,) = fit_boosters(state.transform_panel(panel), [(state.feature_columns, settings)])
         return cls(state, booster)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -41,15 +43,22 @@ class Forecaster:
         scored = self.booster.predict(features.selectExpr("*", "city_hour_mean AS baseline"))
         return scored.drop(*self.state.feature_columns)
 
+    def tree_table(self) -> DataFrame:
+        """The nodes of all trees, with readable feature names and the held-back RMSE after each round."""
+        names = F.map_from_arrays(F.lit(self.state.feature_columns), F.lit(self.state.feature_names))
+        held_rmse = number_table([[errors.held_rmse for errors in self.booster.history]])[0][F.col("boost_round") - 1]
+        return self.booster.nodes.withColumns({"feature": names[F.col("feature")], "held_rmse": held_rmse})
+
     def save(self, folder: str) -> None:
         """Store trees, statistics and feature order as one version, in place of any earlier one."""
         with TableStore(self.state.cities.sparkSession, folder).commit(keep_previous=False) as commit:
             self.state.add_to(commit)
+            commit.replace("nodes", self.booster.nodes)
             commit.notes["booster"] = {
                 "trees": commit.add_files("trees", self.booster.trees.save),
                 "columns": self.booster.columns,
                 "settings": asdict(self.booster.settings),
-                "rounds": self.booster.rounds,
+                "history": self.booster.history,
             }
 
     @classmethod
@@ -60,5 +69,6 @@ class Forecaster:
             raise FileNotFoundError(f"No model is saved in {folder}. Train one first.")
         saved = snapshot.notes["booster"]
         trees = GBTRegressionModel.load(f"{folder}/{saved['trees']}")
-        booster = Booster(trees, saved["columns"], BoostingSettings(**saved["settings"]))
+        settings, history = BoostingSettings(**saved["settings"]), [RoundErrors(*errors) for errors in saved["history"]]
+        booster = Booster(trees, snapshot.read("nodes"), saved["columns"], settings, history)
         return cls(FeatureState.from_snapshot(snapshot), booster)

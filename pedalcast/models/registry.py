@@ -50,22 +50,23 @@ class ModelRegistry:
             raise FileNotFoundError(f"No model is serving in {self.folder}. Promote one first.")
         return Forecaster.load(self.spark, self.model_folder(version))
 
-    def challenge(self, version: str, test: Panel) -> dict[str, Errors]:
-        """Promote ``version`` if its MAE on ``test`` is strictly below that of the serving version.
+    def challenge(self, version: str, test: Panel, defender: str | None = None) -> dict[str, Errors]:
+        """Let ``version`` serve if its MAE on ``test`` is strictly below that of ``defender``, and else that one.
 
-        Returns the errors of both. They are recorded with the outcome, and a version competes only once.
+        The defender is by default the serving version. Returns the errors of both. They are recorded with the
+        outcome, and a version competes only once.
         """
         if version not in self.challenges():
-            defender, challenger = concurrently(
+            defender = defender or self.serving_version()
+            defence, attack = concurrently(
                 self.spark,
-                lambda: measure(self.load().predict_panel(test)),
+                lambda: measure(self.load(defender).predict_panel(test)),
                 lambda: measure(self.load(version).predict_panel(test)),
             )
             with self._store.commit() as commit:
-                results = {commit.notes["serving"]: asdict(defender), version: asdict(challenger)}
+                results = {defender: asdict(defence), version: asdict(attack)}
                 commit.notes.setdefault("challenges", {})[version] = results
-                if challenger.test_rows and challenger.mae < defender.mae:
-                    commit.notes["serving"] = version
+                commit.notes["serving"] = version if attack.test_rows and attack.mae < defence.mae else defender
         return self.challenges()[version]
 
     def challenges(self) -> dict[str, dict[str, Errors]]:

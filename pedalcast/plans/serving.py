@@ -1,8 +1,4 @@
-"""Jobs that forecast with a saved model.
-
-Each takes the ``model_dir`` that a training job has saved a model or a registry to. Without one it
-first trains and saves a model from the ride log.
-"""
+"""Jobs that forecast with the model or registry that a training job has saved in ``model_dir``."""
 
 from datetime import date, timedelta
 
@@ -11,30 +7,34 @@ from pyspark.sql import functions as F
 
 from pedalcast.incremental.forecasts import DailyForecasts, LatestForecasts
 from pedalcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
+from pedalcast.models.diagnostics import feature_groups
 from pedalcast.models.evaluation import errors_by_novelty
+from pedalcast.models.explanation import with_contributions
 from pedalcast.models.forecaster import Forecaster
 from pedalcast.models.registry import load_model
 from pedalcast.operators.context import day_targets, without_giveaways
 from pedalcast.operators.demand import hourly_demand
 from pedalcast.operators.panel import station_table
 from pedalcast.operators.rides import feed_rides
-from pedalcast.plans.training import train_and_save
-from pedalcast.runtime import concurrently, output_folder, scratch_folder, write_table
+from pedalcast.runtime import output_folder, write_table
 from pedalcast.schema import FORECAST_COLUMNS, POI, STATION
 from pedalcast.sources.tables import read_panel, read_requests, read_table, read_valid_rides
 from pedalcast.streaming.inbox import split_into_deliveries
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Forecaster:
-    if model_dir is None:
-        return train_and_save(read_panel(spark, data_dir), scratch_folder(spark, "model"))
-    return load_model(spark, model_dir)
+def predict_demand(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give every forecast request a non-negative number of rides, however incomplete it is."""
+    return load_model(spark, model_dir).predict(read_requests(spark, data_dir)).select(*FORECAST_COLUMNS)
 
 
-def predict_demand(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Give every forecast request a non-negative number of rides, however incomplete it is."""
-    requests = read_requests(spark, data_dir)
-    return saved_model(spark, data_dir, model_dir).predict(requests).select(*FORECAST_COLUMNS)
+def explain_forecasts(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Split every forecast into what time, holidays, demand averages, weather and surroundings add to it."""
+    forecaster = load_model(spark, model_dir)
+    groups = feature_groups(forecaster.state)
+    features = forecaster.state.transform(read_requests(spark, data_dir))
+    return with_contributions(forecaster.booster, features, groups).selectExpr(
+        "target_id", "city_hour_mean AS baseline", "prediction", "base_value", *(f"{group}_part" for group in groups)
+    )
 
 
 def build_next_day_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,13 +43,10 @@ def build_next_day_targets(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(targets, output_folder(spark, output_dir, "next-day-targets"))
 
 
-def forecast_next_day(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
-) -> DataFrame:
+def forecast_next_day(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily run: forecast tomorrow's hours at every station and publish them, replacing an earlier run's."""
-    forecaster, (day, targets) = concurrently(
-        spark, lambda: saved_model(spark, data_dir, model_dir), lambda: _next_day(spark, data_dir)
-    )
+    forecaster = load_model(spark, model_dir)
+    day, targets = _next_day(spark, data_dir)
     day_total = F.sum("prediction").over(Window.partitionBy(*STATION)).alias("station_day_total")
     forecasts = forecaster.predict(targets).select(*STATION, "target_hour_start", "baseline", "prediction", day_total)
     published = DailyForecasts(spark, output_folder(spark, output_dir, "daily-forecasts"))
@@ -58,17 +55,17 @@ def forecast_next_day(
 
 
 def upsert_latest_forecasts(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
     """Keep one forecast per station-hour, replacing it when a newer request brings fresher weather."""
     folder = output_folder(spark, output_dir, "latest-forecasts")
-    table = LatestForecasts(spark, folder, saved_model(spark, data_dir, model_dir))
+    table = LatestForecasts(spark, folder, load_model(spark, model_dir))
     for delivery in split_into_deliveries(read_table(spark, data_dir, "forecast_targets"), "requested_at", deliveries):
         table.apply(delivery)
     return table.read()
 
 
-def evaluate_forecasts_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def evaluate_forecasts_on_feed(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Compare the forecasts with the rides that followed, for known stations, new stations and new cities."""
     errors = errors_by_novelty(
         predict_demand(spark, data_dir, model_dir),

@@ -59,12 +59,6 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "step"), partition_by)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """As ``materialize``, for rows whose partitions and order must be kept."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """How many partitions keep the cores busy with ``row_count`` rows without making any too large.
 

@@ -1,6 +1,7 @@
 """Small files on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,19 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
+        self._publish(draft, name)
+
+    def publish_folder(self, name: str, fill: Callable[[str], None]) -> None:
+        """Have ``fill`` write a folder that Spark's readers ignore, and then give it its name."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        fill(draft.toString())
+        self._publish(draft, name)
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def _publish(self, draft, name: str) -> None:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has published {self._child(name)} first.")
 

@@ -26,6 +26,9 @@ from pedalcast.sources.files import Folder
 Part = date | str
 WHOLE_TABLE = "all"
 
+# A part that has been appended to this often is compacted, which bounds the version file.
+MAX_PART_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -41,8 +44,7 @@ class Snapshot:
         """A table, or only the given parts of it."""
         if name not in self.tables:
             raise FileNotFoundError(f"No table '{name}' is stored in {self.folder}.")
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*self.paths(name, parts))
+        return _read_folders(self.spark, self.paths(name, parts), StructType.fromJson(self.tables[name]["schema"]))
 
     def read_like(self, name: str, template: DataFrame, parts: Iterable[Part] | None = None) -> DataFrame:
         """As ``read``, but a table that is not stored yet is empty, with the columns of ``template``."""
@@ -75,11 +77,12 @@ class Commit:
         """Replace the weeks in which ``rows`` have a ``time``, and leave the other weeks alone."""
         self._add(name, rows, part=None, by_week=time, append=False)
 
-    def append(self, name: str, rows: DataFrame, part: Part = WHOLE_TABLE) -> None:
-        self._add(name, rows, part=str(part), by_week=None, append=True)
+    def append(self, name: str, rows: DataFrame, time: str | None = None, merge: Callable | None = None) -> None:
+        """Add ``rows``, by the week of their ``time`` if one is named. Earlier rows stay where they are.
 
-    def append_weeks(self, name: str, rows: DataFrame, time: str = "hour_ts") -> None:
-        self._add(name, rows, part=None, by_week=time, append=True)
+        When a part is compacted, ``merge`` may combine its rows in any way that readers cannot tell.
+        """
+        self._add(name, rows, part=WHOLE_TABLE, by_week=time, append=True, merge=merge)
 
     def add_files(self, name: str, save: Callable[[str], None]) -> str:
         """Have ``save`` fill a new folder, and return that folder's path relative to the store."""
@@ -96,9 +99,12 @@ class Commit:
     def _add(self, name: str, rows: DataFrame, **how) -> None:
         table = self.tables.setdefault(name, {"parts": {}})
         table["schema"] = rows.schema.jsonValue()
-        self._writes.append(partial(self._write, table["parts"], self._new_path(name), rows, **how))
+        self._writes.append(partial(self._write, table["parts"], name, rows, **how))
 
-    def _write(self, parts: dict, path: str, rows: DataFrame, part: str, by_week: str | None, append: bool) -> None:
+    def _write(
+        self, parts: dict, name: str, rows: DataFrame, part: str, by_week: str | None, append: bool, merge=None
+    ) -> None:
+        path = self._new_path(name)
         target = f"{self.base.folder}/{path}"
         if by_week is None:
             rows.write.parquet(target)
@@ -109,6 +115,19 @@ class Commit:
             written = {folder.removeprefix("week="): f"{path}/{folder}" for folder in folders}
         for key, folder in written.items():
             parts[key] = [*parts.get(key, []), folder] if append else [folder]
+            if len(parts[key]) > MAX_PART_FOLDERS:
+                parts[key] = self._compacted(name, parts[key], rows.schema, merge)
+
+    def _compacted(self, name: str, paths: list[str], schema: StructType, merge: Callable | None) -> list[str]:
+        """Merge the newest folders, and an older one only once those together are as large as it is."""
+        folders = [f"{self.base.folder}/{path}" for path in paths]
+        sizes = [Folder(self.base.spark, folder).size() for folder in folders]
+        first = len(paths) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows, path = _read_folders(self.base.spark, folders[first:], schema), self._new_path(name)
+        (merge(rows) if merge else rows).hint("rebalance").write.parquet(f"{self.base.folder}/{path}")
+        return [*paths[:first], path]
 
 
 class TableStore:
@@ -165,5 +184,9 @@ class TableStore:
         return latest
 
 
+def _read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
 def _file_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -14,7 +14,7 @@ from pedalcast import BoostingSettings
 from pedalcast.runtime import report_table
 from pedalcast.schema import FEED_SCHEMA, POI, RIDE_SCHEMA, STATION_HOUR
 
-QUICK = BoostingSettings(max_rounds=3, min_gain=None)
+QUICK = BoostingSettings(learning_rate=0.6, max_rounds=3, max_depth=6, patience=None)
 
 HAND_COLUMNS = [*STATION_HOUR, "temperature_2m", "park_area_500m", "holiday_name", "working_day"]
 HAND_RIDES = [

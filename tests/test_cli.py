@@ -10,7 +10,8 @@ def test_train_on_csv_then_predict_from_csv(spark, tmp_path):
     (tmp_path / "requests.csv").write_text("target_hour_start,city\n2025-04-12 08:00,A\n2025-04-12 03:00,A\n")
     model, result = str(tmp_path / "model"), str(tmp_path / "forecasts")
 
-    cli.main(["train", "--csv", str(tmp_path / "rides.csv"), "--model-dir", model, "--max-rounds", "2"])
+    settings = ["--max-rounds", "2", "--learning-rate", "0.6"]
+    cli.main(["train", "--csv", str(tmp_path / "rides.csv"), "--model-dir", model, *settings])
     requests = ["--requests", str(tmp_path / "requests.csv"), "--format", "csv"]
     cli.main(["predict", "--model-dir", model, *requests, "--result", result])
 
@@ -30,3 +31,9 @@ def test_help_lists_the_jobs_but_no_helpers(capsys):
         cli.main(["--help"])
     assert "validate_time_holdout" in capsys.readouterr().out
     assert not {"fit_state", "saved_model", "read_table"} & set(cli.jobs())
+
+
+def test_serving_without_a_model_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["forecast_next_day", "--data-dir", "anywhere"])
+    assert "required: --model-dir" in capsys.readouterr().err

@@ -1,11 +1,13 @@
 """Stored tables equal a recomputation from all rides, however those were delivered."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from pedalcast import Panel, valid_rides
+from pedalcast.incremental.base import Ledger, Revisions, Tally
 from pedalcast.incremental.demand import AveragesTable, DemandTable, SeriesTable
 from pedalcast.incremental.forecasts import DailyForecasts, ForecastErrorReport, LatestForecasts
 from pedalcast.incremental.panel import ContextTable, PanelBackfill, PanelTable
@@ -13,6 +15,7 @@ from pedalcast.incremental.rides import RideTable
 from pedalcast.operators.statistics import demand_averages
 from pedalcast.schema import REQUEST_SCHEMA, STATION_HOUR
 from pedalcast.sources.files import Folder
+from pedalcast.sources.store import TableStore
 from tests.comparing import assert_same_rows
 from tests.samples import feed, random_rides, ride, table
 
@@ -80,17 +83,57 @@ def test_a_stop_during_a_merge_leaves_the_table_usable_and_the_merge_repeatable(
     assert_same_rows(stored.read().select(*panel.demand.columns), panel.demand)
 
 
-def test_a_late_ride_rewrites_only_its_own_week_of_the_panel(spark, tmp_path):
+HISTORY = [
+    ride(city, "1", day, ride_seq=seq, park_area_500m=1.0)
+    for seq, (city, day) in enumerate(product("AB", ["2025-03-05", "2025-03-19"]))
+]
+
+
+def rows_written_by(spark, stored, name: str, record: dict) -> int:
+    """Delivers one more ride, and checks that every earlier file of the table stays in use."""
+    before = set(stored.store.snapshot().paths(name))
+    stored.apply(delivery(spark, [record]))
+    after = set(stored.store.snapshot().paths(name))
+    assert before < after
+    return spark.read.option("recursiveFileLookup", True).parquet(*after - before).count()
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"), [(DemandTable, "demand"), (SeriesTable, "series"), (ContextTable, "context")]
+)
+def test_a_late_ride_writes_one_row(spark, tmp_path, kind, name):
+    stored = kind(spark, str(tmp_path))
+    stored.load_history(delivery(spark, HISTORY))
+    assert rows_written_by(spark, stored, name, ride("A", "1", "2025-03-12 08:00", ride_seq=8)) == 1
+
+
+def test_the_panel_writes_one_row_for_a_late_ride_and_one_station_for_a_changed_median(spark, tmp_path):
     stored = PanelTable(spark, str(tmp_path))
-    history = [ride("A", "1", "2025-03-05", ride_seq=1), ride("A", "1", "2025-03-19", ride_seq=2)]
-    stored.load_history(delivery(spark, history))
-    before = set(stored.store.snapshot().paths("panel"))
-    stored.apply(delivery(spark, [ride("A", "1", "2025-03-12 08:00", ride_seq=3)]))
+    stored.load_history(delivery(spark, [*HISTORY, ride("A", "2", "2025-03-05", ride_seq=7, park_area_500m=1.0)]))
 
-    assert len(before) == 3
-    assert len(before - set(stored.store.snapshot().paths("panel"))) == 1
+    assert rows_written_by(spark, stored, "panel", ride("A", "1", "2025-03-12 08:00", ride_seq=8)) == 1
     changed = stored.read().where("row_state <> 'unchanged'").select("hour_ts", "demand", "row_state")
     assert changed.collect() == [(datetime(2025, 3, 12, 8), 1, "updated")]
+    assert rows_written_by(spark, stored, "panel", ride("A", "2", "2025-03-05", ride_seq=9, park_area_500m=3.0)) == 49
+    assert stored.read().where("park_area_500m = 2").count() == stored.read().where("start_station_id = '2'").count()
+
+
+def test_compaction_bounds_the_version_file_and_changes_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pedalcast.sources.store.MAX_PART_FOLDERS", 3)
+    store = TableStore(spark, str(tmp_path))
+    tally, revisions = Tally("sums", ["id"], {"n": "sum"}), Revisions("last", ["id"])
+    for number in range(10):
+        rows = spark.range(number, number + 2, numPartitions=1).selectExpr("id", f"{number}L AS n")
+        with store.commit() as commit:
+            tally.add(commit, rows)
+            revisions.add(commit, rows)
+            Ledger(commit, "id").admit(rows)
+
+    snapshot = store.snapshot()
+    assert all(len(snapshot.paths(name)) <= 3 for name in snapshot.tables)
+    assert sorted(tally.read(snapshot).collect()) == [(0, 0), *((n, 2 * n - 1) for n in range(1, 10)), (10, 9)]
+    assert sorted(revisions.read(snapshot).collect()) == [(n, min(n, 9)) for n in range(11)]
+    assert snapshot.read("seen_id").count() == 11
 
 
 def test_each_ride_is_landed_or_quarantined_once(spark, tmp_path):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pedalcast import BoostingSettings, Forecaster, ModelRegistry
 from pedalcast.models.evaluation import measure
+from pedalcast.operators.rides import usable_rows
 from pedalcast.plans import common_sql as sql
 from pedalcast.plans import experiments, serving, training, validation
 from pedalcast.plans.ingest_sql import CSV_RIDES
-from pedalcast.schema import STATION
+from pedalcast.schema import STATION, STATION_HOUR
 from pedalcast.sources.store import TableStore
+from pedalcast.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import QUICK
 
@@ -79,7 +81,21 @@ def test_retrain_and_promote_serves_the_model_with_the_lower_error(spark, odd_di
     assert (current.serving, candidate.serving) == (current.mae <= candidate.mae, candidate.mae < current.mae)
     winner = candidate if candidate.serving else current
     assert winner.mae < winner.baseline_mae
-    assert ModelRegistry(spark, str(tmp_path)).serving_version() == winner.model
+    assert ModelRegistry(spark, str(tmp_path)).serving_version().startswith(winner.model)
+
+
+def test_a_grown_feed_brings_a_new_contest_and_the_same_feed_none(spark, small_dir, tmp_path):
+    whole_feed, registry = read_table(spark, small_dir, "ride_feed"), ModelRegistry(spark, str(tmp_path / "registry"))
+    whole_feed.where("received_at < '2025-05-12'").write.parquet(str(tmp_path / "ride_feed.parquet"))
+    read_table(spark, small_dir, "rides").write.parquet(str(tmp_path / "rides.parquet"))
+
+    early, later, again = (
+        training.retrain_and_promote(spark, folder, registry.folder, QUICK).where("model = 'candidate'").first()
+        for folder in (str(tmp_path), small_dir, small_dir)
+    )
+    assert early.train_rows < later.train_rows and early.mae != later.mae
+    assert later == again
+    assert (len(registry.versions()), len(registry.challenges())) == (4, 2)
 
 
 def test_validate_time_holdout_reports_cities_that_add_up_to_the_whole(spark, medium_dir, holdout_errors):
@@ -132,7 +148,7 @@ def test_transfer_to_small_city_tests_growing_histories_on_the_same_rows(spark,
 
 
 def test_boosting_on_absolute_error_lowers_it_more_than_squared_error_does(spark, medium_dir, holdout_errors):
-    result = validation.train_absolute_error_model(spark, medium_dir)
+    result = validation.train_absolute_error_model(spark, medium_dir, replace(QUICK, loss="absolute"))
     assert_has_columns_of(result, TEST_BASELINE, medium_dir)
     assert measure(result).mae < 0.95 * holdout_errors.mae
 
@@ -166,7 +182,7 @@ def test_tuning_ranks_by_error_then_by_number_and_saves_the_winner(spark, medium
 
 
 def test_the_learning_curve_ends_at_the_error_of_the_whole_model(spark, medium_dir, holdout_errors):
-    curve = sorted(experiments.boosting_learning_curve(spark, medium_dir, QUICK.max_rounds).collect())
+    curve = sorted(experiments.boosting_learning_curve(spark, medium_dir, QUICK).collect())
     assert curve[-1].test_mae == pytest.approx(holdout_errors.mae)
     assert curve[-1].train_rmse < curve[0].train_rmse
     assert [point for point in curve if point.is_best] == [min(curve, key=lambda point: point.test_mae)]
@@ -218,3 +234,13 @@ def test_forecast_next_day_scores_tomorrows_targets(spark, odd_dir, model_dir, f
     total = "sum(prediction) OVER (PARTITION BY city, start_station_id) AS station_day_total"
     scored = forecaster.predict(serving.build_next_day_targets(spark, odd_dir))
     assert_same_rows(published, scored.selectExpr(*published.columns[:-1], total))
+
+
+def test_upsert_latest_forecasts_keeps_the_forecast_of_each_latest_request(spark, odd_dir, model_dir, forecaster):
+    stored = serving.upsert_latest_forecasts(spark, odd_dir, model_dir)
+
+    scored = usable_rows(forecaster.predict(read_table(spark, odd_dir, "forecast_targets")), "target_hour_start")
+    same_hour = f"PARTITION BY {', '.join(STATION_HOUR)}"
+    place = f"row_number() OVER ({same_hour} ORDER BY requested_at DESC, target_id DESC) AS place"
+    ranked = scored.selectExpr("*", place, f"count(*) OVER ({same_hour}) AS request_count")
+    assert_same_rows(stored, ranked.where("place = 1").select(*stored.columns))

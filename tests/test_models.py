@@ -7,20 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalcast import BoostingSettings, Forecaster, ModelRegistry, Panel, valid_rides
-from pedalcast.models import diagnostics
-from pedalcast.models.boosting import feature_vector
+from pedalcast.models import diagnostics, intervals
+from pedalcast.models.boosting import feature_vector, fit_boosters, fit_watching
 from pedalcast.models.day_ahead import DayAheadForecaster
 from pedalcast.models.evaluation import measure
 from pedalcast.models.registry import load_model
+from pedalcast.models.trees import Shape
 from pedalcast.schema import STATION_HOUR
 from pedalcast.sources.tables import read_panel, read_table
 from tests.comparing import assert_same_rows
 from tests.samples import QUICK, hand_log
 
 
-@pytest.mark.parametrize(("max_depth", "max_leaves", "depth"), [(10, 127, 6), (10, 128, 7), (5, 31, 4), (3, 127, 3)])
-def test_trees_can_exceed_neither_their_depth_nor_their_leaves(max_depth, max_leaves, depth):
-    assert BoostingSettings(max_depth=max_depth, max_leaves=max_leaves).tree_depth == depth
+@pytest.mark.parametrize(("max_leaves", "leaves"), [(1, [1] * 5), (3, [2, 2, 6, 7, 7]), (4, [2, 2, 6, 14, 15])])
+def test_pruning_keeps_the_most_useful_splits_however_deep(max_leaves, leaves):
+    grown = Shape(dict.fromkeys([1, 2, 3, 7], (0, 0.5)), [4, 5, 6, 14, 15])
+    rows, sums = (grown.node_totals(dict(enumerate(amounts))) for amounts in ([1] * 5, [0, 1, 10, 20, 30]))
+    assert grown.pruned(rows, sums, max_leaves).leaves == leaves
 
 
 def test_the_model_beats_the_hourly_mean_on_later_hours(forecaster, split):
@@ -34,6 +37,14 @@ def test_training_is_repeatable_whatever_the_input_partitions(forecaster, split)
     assert_same_rows(Forecaster.train(shuffled, QUICK).predict_panel(split.test), forecaster.predict_panel(split.test))
 
 
+def test_the_number_of_tasks_changes_no_node_and_no_held_back_error(forecaster, split):
+    rows = forecaster.state.transform_panel(split.train)
+    variant = (forecaster.booster.columns, BoostingSettings(max_rounds=12))
+    (few,), (many,) = (fit_boosters(rows.repartition(tasks), [variant]) for tasks in (1, 7))
+    assert set(few.nodes.collect()) == set(many.nodes.collect())
+    assert few.history == many.history
+
+
 def test_a_loaded_model_gives_every_odd_request_the_same_finite_forecast(spark, forecaster, model_dir, odd_dir):
     requests = read_table(spark, odd_dir, "forecast_targets")
     loaded = sorted(Forecaster.load(spark, model_dir).predict(requests).select("target_id", "prediction").collect())
@@ -50,7 +61,8 @@ def test_the_station_id_has_no_influence(spark, forecaster, small_dir):
 
 
 def test_boosting_stops_by_itself_and_accepts_infinite_surroundings(spark, odd_dir):
-    assert Forecaster.train(read_panel(spark, odd_dir)).booster.rounds < 100
+    held_rmse = [errors.held_rmse for errors in Forecaster.train(read_panel(spark, odd_dir)).booster.history]
+    assert held_rmse.index(min(held_rmse)) == len(held_rmse) - 11
 
 
 def test_missing_models_and_missing_rides_fail_clearly(spark, tmp_path):
@@ -82,17 +94,29 @@ def test_only_a_strictly_better_version_takes_over(spark, forecaster, split, tmp
 
 
 def test_errors_by_round_are_those_of_the_summed_trees(forecaster, split):
-    booster, rows = forecaster.booster, forecaster.state.transform_panel(split.test)
+    train, rows = (forecaster.state.transform_panel(side) for side in (split.train, split.test))
+    booster = fit_watching(train, rows, forecaster.booster.columns, replace(QUICK, learning_rate=0.25))
     scored = rows.select("demand", feature_vector(booster.columns).alias("features"))
     for number, tree in enumerate(booster.trees.trees):
         scored = tree.transform(scored).withColumnRenamed("prediction", f"tree_{number}")
     values = scored.drop("features").toPandas().to_numpy()
     errors = np.maximum(0, np.cumsum(values[:, 1:] * booster.trees.treeWeights, axis=1)) - values[:, :1]
 
-    curve = sorted(diagnostics.errors_by_round(booster, rows).collect())
-    assert [point.boost_round for point in curve] == [1, 2, 3]
-    assert [point.mae for point in curve] == pytest.approx(np.abs(errors).mean(axis=0))
-    assert [point.rmse for point in curve] == pytest.approx(np.sqrt((errors**2).mean(axis=0)))
+    assert booster.rounds == 3
+    assert [point.held_mae for point in booster.history] == pytest.approx(np.abs(errors).mean(axis=0))
+    assert [point.held_rmse for point in booster.history] == pytest.approx(np.sqrt((errors**2).mean(axis=0)))
+
+
+@pytest.mark.parametrize(("dispersion", "mean", "ends"), [(0, 0.04, [0, 0]), (0, 10, [5, 15]), (1, 100, [5, 301])])
+def test_ranges_are_the_quantiles_of_poisson_and_geometric_counts(dispersion, mean, ends):
+    assert intervals.CountSpread(dispersion).quantiles(mean) == ends
+
+
+def test_baseline_ranges_are_the_quantiles_of_the_dense_rows(split):
+    ends = {"baseline_lower": 0.05, "baseline_upper": 0.95}
+    quantile = "bigint(percentile_disc({1}) WITHIN GROUP (ORDER BY demand)) AS {0}"
+    exact = (F.expr(quantile.format(*end)) for end in ends.items())
+    assert_same_rows(intervals.baseline_ranges(split.train), split.train.rows().groupBy("city", "hour").agg(*exact))
 
 
 def test_shuffling_moves_values_between_rows_without_losing_any(forecaster, split):
