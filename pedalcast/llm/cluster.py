@@ -40,6 +40,11 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def beside_texts(decisions: DataFrame) -> DataFrame:
+    """A narrow table that grows with the corpus, to be joined with the texts: no broadcast, and no sort of texts."""
+    return decisions.hint("shuffle_hash")
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
 

@@ -8,7 +8,7 @@ A duplicate window can also straddle two factors, so the windows across each bou
 The index has two levels, and neither misses a repeated window:
 
 1. Equal windows have the same lowest-hashed short run of words, their anchor. A block that shares no anchor with
-   another block is neither parsed nor a reference, and its text goes no further.
+   another document is neither parsed nor a reference, and its text goes no further.
 2. Among the other blocks, each window that an earlier document also has points to a block that holds it.
 
 Both levels settle repeats inside a task first, so a passage that is in very many documents reaches its bucket
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pedalcast.llm.arrays import first_equal, hash_pair, owners, ranges, run_starts, sliding, to_struct
 from pedalcast.llm.cluster import (
     BUCKET_ENTRIES,
+    beside_texts,
     boxed,
     doc_id,
     map_texts,
@@ -76,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     """
     spans = _duplicate_spans(docs.select(doc_id(), text_of()).where("doc_id IS NOT NULL"), settings)
     added = ["n_words", "n_removed", "removed_spans"]
-    rows = boxed(docs.drop(*added), doc_id(), _version()).join(spans, ["doc_id", "version"], "left")
+    rows = boxed(docs.drop(*added), doc_id(), _version()).join(beside_texts(spans), ["doc_id", "version"], "left")
     fields = "text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     cut = text_function(docs.sparkSession, _cut_spans, fields)(text_of("row.text"), "spans")
     text = F.coalesce(F.col("cut.text").cast("string"), F.col("row.text"))
@@ -130,8 +131,8 @@ def _duplicate_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
     block_list = "array<struct<block: int, text: binary>>"
     cut_blocks = text_function(spark, partial(_cut_blocks, settings=settings), block_list)
-    blocks = texts.join(suspects, "doc_id").select("doc_id", _version(), cut_blocks("text", "blocks").alias("blocks"))
-    blocks = store(blocks.select("doc_id", "version", F.inline("blocks")))
+    blocks = texts.join(beside_texts(suspects), "doc_id").withColumn("blocks", cut_blocks("text", "blocks"))
+    blocks = store(blocks.select("doc_id", _version(), "blocks").select("doc_id", "version", F.inline("blocks")))
 
     references = (
         store(_earlier_blocks(blocks, partial(_windows, settings=settings), 1))
@@ -167,7 +168,7 @@ def _earlier_blocks(
 ) -> DataFrame:
     """For each entry whose key an earlier document has too: its block, and a block of such a document.
 
-    With ``own_blocks``, another block of the same document counts as well.
+    With ``own_blocks``, the first document's other blocks under such a key are matched as well.
     """
     buckets = task_count(frame.sparkSession, text_bytes(frame) / _BYTES_PER_WORD / words_per_entry, BUCKET_ENTRIES)
 
@@ -209,7 +210,10 @@ def _by_document(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray) -> _Entr
 def _match(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray, own_blocks: bool) -> tuple[np.ndarray, ...]:
     """Each entry's first equal, and pairs of a later and an earlier entry, without runs of the same two blocks."""
     first = first_equal(keys)
-    later = np.flatnonzero((ids != ids[first]) | (own_blocks & (blocks != blocks[first])))
+    is_later = ids != ids[first]
+    if own_blocks:
+        is_later |= (np.bincount(first, is_later)[first] > 0) & (blocks != blocks[first])
+    later = np.flatnonzero(is_later)
     later = later[run_starts(ids[later], blocks[later], ids[first[later]], blocks[first[later]])]
     return first, later, first[later]
 
