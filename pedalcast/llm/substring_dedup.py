@@ -203,7 +203,8 @@ def _distinct_pairs(*columns: np.ndarray) -> dict:
 
 
 def _by_document(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray) -> _Entries:
-    order = np.argsort(ids, kind="stable")
+    """Ordered by block too, so that a task that runs again chooses the same references."""
+    order = np.lexsort((blocks, ids))
     return keys[order], ids[order], blocks[order]
 
 
