@@ -17,8 +17,9 @@ from pedalcast.schema import POI, RANGED, present
 AVERAGE_KEYS = ["kind", "city", "slot"]
 CITY_AND_OVERALL = "stack(2, 'city', city, 'all', '') AS (scope, city)"
 
-# Every label becomes a feature, so more than this means that the column holds something else.
-MAX_HOLIDAY_LABELS = 5_000
+# Every label becomes a feature, so very many usually mean that the column holds something else.
+MAX_HOLIDAY_LABELS_SETTING = "spark.pedalcast.maxHolidayLabels"
+DEFAULT_MAX_HOLIDAY_LABELS = 5_000
 
 
 def demand_totals(city_hours: DataFrame) -> DataFrame:
@@ -83,9 +84,10 @@ def by_feature(column_medians: DataFrame) -> dict[str, float]:
 def holiday_labels(rows: DataFrame) -> tuple[str, ...]:
     """The distinct holiday names of ``rows`` in code-point order, with ordinary days as 'no_holiday'."""
     names = with_defaults(rows).select(holiday_label()).distinct()
-    labels = [label for (label,) in names.take(MAX_HOLIDAY_LABELS + 1)]
-    if len(labels) > MAX_HOLIDAY_LABELS:
-        raise ValueError(f"holiday_name has more than {MAX_HOLIDAY_LABELS} values and cannot be one-hot encoded.")
+    limit = int(rows.sparkSession.conf.get(MAX_HOLIDAY_LABELS_SETTING, str(DEFAULT_MAX_HOLIDAY_LABELS)))
+    labels = [label for (label,) in names.take(limit + 1)]
+    if len(labels) > limit:
+        raise ValueError(f"holiday_name has over {limit} values. If that is right, raise {MAX_HOLIDAY_LABELS_SETTING}.")
     return tuple(sorted(labels))
 
 
