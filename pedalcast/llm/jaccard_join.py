@@ -40,6 +40,7 @@ from pedalcast.llm.arrays import (
 )
 from pedalcast.llm.cluster import (
     BUCKET_ENTRIES,
+    beside_texts,
     boxed,
     doc_id,
     map_texts,
@@ -120,7 +121,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows, with all their columns, that have the smallest doc_id of their component or no id."""
     dropped = _components(*_join(docs, settings, with_pairs=False))
-    return boxed(docs, doc_id()).join(dropped, "doc_id", "left_anti").select("row.*")
+    return boxed(docs, doc_id()).join(beside_texts(dropped), "doc_id", "left_anti").select("row.*")
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -153,7 +154,7 @@ def _join(docs: DataFrame, settings: JoinSettings, with_pairs: bool) -> tuple[Da
     fields = "digest binary, n_shingles long, shingles array<long>"
     shingled = text_function(docs.sparkSession, partial(describe, with_shingles=True), fields)
     sets = store(
-        texts.join(store(candidates.selectExpr("class_id AS doc_id")), "doc_id", "left_semi")
+        texts.join(beside_texts(candidates.selectExpr("class_id AS doc_id")), "doc_id", "left_semi")
         .select(shingled("text").alias("set"))
         .select("set.digest", "set.shingles")
         .dropDuplicates(["digest"])
@@ -198,13 +199,17 @@ def _without_loners(texts: DataFrame, classes: DataFrame, settings: JoinSettings
         keys, holders = _sole_holders(np.concatenate(claimed), np.repeat(names, [len(part) for part in claimed]))
         return pack_by_key(buckets, keys, holder=holders)
 
-    def count_private(keys: np.ndarray, holders: np.ndarray) -> dict:
+    def count_private(keys: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
         holders, counts = np.unique(_sole_holders(keys, holders)[1], return_counts=True)
-        return {"holder": holders, "private": counts}
+        return pack_by_key(buckets, holders.view(np.uint64), private=counts.astype(np.int32))
+
+    def add_up(holders: np.ndarray, counts: np.ndarray) -> dict:
+        distinct, numbers = np.unique(holders, return_inverse=True)
+        return {"holder": distinct, "private": np.bincount(numbers, counts).astype(np.int64)}
 
     claims = map_texts(texts.select("text"), claim, "bucket int, key array<long>, holder array<long>", _COMBINING_BYTES)
-    private = reduce_buckets(claims, buckets, count_private, "holder long, private long")
-    private = private.where(F.col("holder") != _SHARED).groupBy("holder").agg(F.sum("private").alias("private"))
+    by_bucket = reduce_buckets(claims, buckets, count_private, "bucket int, key array<long>, private array<int>")
+    private = reduce_buckets(by_bucket, buckets, add_up, "holder long, private long").where(F.col("holder") != _SHARED)
     holder = F.expr("cast(conv(hex(substr(digest, 1, 8)), 16, 10) AS decimal(20)) div 2")
     counted = classes.withColumn("holder", holder).join(private, "holder", "left")
     return counted.where(F.coalesce("private", F.lit(0)) <= _slack(settings.percent)).select(*classes.columns)
@@ -222,8 +227,9 @@ def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np
 def _tree_memberships(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each class that may have a partner, with the ``trees`` of its leading shingles."""
     postings = sets.select("class_key", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("class_key").alias("tree"))
-    runs = postings.join(shared.where("frequency > 1"), "shingle").groupBy("class_key", "n_shingles", "frequency", "tree")
+    holders = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("class_key").alias("tree"))
+    shared = postings.join(store(holders.where("frequency > 1")), "shingle")
+    runs = shared.groupBy("class_key", "n_shingles", "frequency", "tree")
     from_common = Window.partitionBy("class_key").orderBy(F.desc("frequency"), F.desc("tree"))
     rarer = F.col("n_shingles") - F.sum("count").over(from_common)
     leading = runs.count().withColumn("rarer", rarer).where(F.col("rarer") <= _slack(settings.percent))
