@@ -1,7 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from itertools import chain, islice
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,59 +11,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from pedalcast.llm.arrays import offsets_of, ranges
 from pedalcast.llm.cluster import doc_id, map_texts, text_of
+from pedalcast.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 800_000
+CACHE_SLOTS = 1 << 21
+MAX_CACHED_IDS = 1 << 23
 
 _WORDS_PER_CALL = 200
-_DIVIDER = "^"
+_DIVIDER = b" ^ "
 _PROBE = "One  two,\tthree's\n\n4.50 (five) é́ ΣΣ\r\nsix\x0b7\x0c! "
 
 
+class _WordCache:
+    """A direct-mapped table from a word's 64-bit hash to the place of its ids in one pool."""
+
+    def __init__(self):
+        self.entries = np.zeros(CACHE_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self.pool = np.empty(2 * MAX_CACHED_IDS, ID_TYPE)
+        self._used = 0
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The entry in each word's slot, which is valid until the next look-up if its hash is the word's."""
+        if self._used > MAX_CACHED_IDS:
+            self.entries[:], self._used = 0, 0
+        return self.entries.take((hashes % CACHE_SLOTS).astype(np.intp))
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        added = np.rec.fromarrays([hashes, self._used + offsets_of(lengths)[:-1], lengths], self.entries.dtype)
+        if self._used + len(ids) > len(self.pool):
+            self.pool = np.resize(self.pool, self._used + len(ids))
+        self.pool[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        self.entries[hashes % CACHE_SLOTS] = added
+        return added
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    A tokenizer that drops white space encodes each word by itself, so each distinct word is encoded once and
-    remembered, up to ``MAX_CACHED_WORDS`` per process. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space encodes each word by itself, so each process remembers the ids of the words
+    that it has met, in a cache of fixed size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cache: dict[bytes, bytes] = {}
-        self.by_word = b"".join(self._encode_each(_PROBE.encode().split())) == self._encode_each([_PROBE.encode()])[0]
+        whole, *words = self._encode_each([_PROBE.encode(), *_PROBE.encode().split()])
+        self.by_word = np.array_equal(whole, np.concatenate(words))
+
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
-            return self._encode_each(texts)
-        words = [text.split() for text in texts]
-        known = {word: self._cache.get(word) for word in set(chain.from_iterable(words))}
-        unknown = [word for word, ids in known.items() if ids is None]
-        learned = dict(zip(unknown, self._encode_words(unknown), strict=True))
-        self._cache.update(islice(learned.items(), MAX_CACHED_WORDS - len(self._cache)))
-        known.update(learned)
-        return [b"".join(map(known.__getitem__, text_words)) for text_words in words]
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
+            return [ids.tobytes() for ids in self._encode_each(texts)]
+        words = Words(texts)
+        entries = self._cache.look_up(words.hashes)
+        unknown = np.flatnonzero(entries["hash"] != words.hashes)
+        if len(unknown):
+            hashes, firsts, numbers = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+            spans = zip(words.starts[unknown[firsts]].tolist(), words.ends[unknown[firsts]].tolist())
+            spellings = (words.buffer[start:end] for start, end in spans)
+            groups = map(self._encode_words, batched(spellings, _WORDS_PER_CALL))
+            entries[unknown] = self._cache.add(hashes, *map(np.concatenate, zip(*groups)))[numbers]
+        ids = self._cache.pool.take(ranges(entries["start"], entries["length"]))
+        return [ids[start:end].tobytes() for start, end in pairwise(offsets_of(entries["length"])[words.bounds])]
+
+    def _encode_each(self, texts: Iterable[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Many words share a call, parted by a divider. If its id is ambiguous there, each gets its own call."""
-        divider_ids = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
-        groups = [words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)]
-        encoded = []
-        for group, ids in zip(groups, self._encode_each([f" {_DIVIDER} ".encode().join(group) for group in groups])):
-            cuts = (np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), divider_ids)) * ID_TYPE.itemsize).tolist()
-            if len(cuts) == len(group) - 1:
-                starts = [0, *(cut + ID_TYPE.itemsize for cut in cuts)]
-                encoded += [ids[start:end] for start, end in zip(starts, [*cuts, len(ids)])]
-            else:
-                encoded += self._encode_each(group)
-        return encoded
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and how many each word has. The words share a call, parted by a divider, unless that is ambiguous."""
+        divider, ids = self._encode_each([_DIVIDER, _DIVIDER.join(words)])
+        cuts = np.flatnonzero(np.isin(ids, divider))
+        if len(cuts) == len(words) - 1:
+            return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
+        each = self._encode_each(words)
+        return np.concatenate(each), np.array([len(word_ids) for word_ids in each])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
