@@ -18,12 +18,15 @@ from pedalcast.llm.arrays import run_starts
 from pedalcast.runtime import materialize, scratch_folder
 from pedalcast.sources.files import Folder
 
+# How much a task hands to Python at a time. Spark's default is eight times this, held outside the heap on both sides.
+BATCH_BYTES = 8 << 20
 # How much text a task turns into arrays at a time. A longer text is taken whole.
 SLICE_BYTES = 1 << 20
 # How many entries of a packed shuffle one task should receive.
 BUCKET_ENTRIES = 1_500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
@@ -65,10 +68,16 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Put this package on the executors' Python path, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Put this package on the executors' Python path, and keep Arrow batches small unless the session sizes them."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_package(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("pedalcast", resources.files("pedalcast"))]
@@ -81,7 +90,6 @@ def ship_package(spark: SparkSession) -> None:
     folder = scratch_folder(spark, "package")
     Folder(spark, folder).publish_bytes("pedalcast-code.zip", content.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/pedalcast-code.zip")
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
@@ -94,7 +102,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from ``compute(texts, *other_arrays)``. Its first argument must be a non-null text."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(texts, *others):
         parts = [compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts)]
@@ -117,7 +125,7 @@ def map_texts(
             for rows, texts in text_slices(batch["text"], max_bytes):
                 yield compute(texts, batch[rows])
 
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(apply, schema)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import offsets_of, to_struct
-from pedalcast.llm.cluster import boxed, ship_package, store
+from pedalcast.llm.cluster import boxed, prepare_workers, store
 from pedalcast.llm.packing_plan import Placement, plan_packing
 
 
@@ -27,7 +27,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 128, large_share
     histogram = store(rows.groupBy(F.least("length", F.lit(capacity + 1)).alias("length")).count())
     placements = sorted(plan_packing(dict(histogram.collect()), capacity, groups, large_share))
 
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     table = np.array(placements, np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.sparkContext.broadcast(table)
 
