@@ -172,7 +172,8 @@ def _describe(texts: list[bytes], width: int, with_shingles: bool = False) -> pa
     sets = shingle_sets(texts, width)
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     extra = {"shingles": to_lists(np.concatenate(sets).view(np.int64), sizes)} if with_shingles else {}
-    return to_struct(digest=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]), n_shingles=sizes, **extra)
+    digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets])
+    return to_struct(digest=digests, n_shingles=sizes, **extra)
 
 
 def _slack(percent: int) -> Column:
@@ -240,9 +241,9 @@ def _join_trees(sets: DataFrame, memberships: DataFrame, settings: JoinSettings,
     """Bring the sets of each tree, or of each two subtrees of a large one, into one row and join them."""
     entries = memberships.withColumn("tree", F.explode("trees"))
     fill = F.greatest(F.count("*") / settings.subtree_sets, F.sum("n_shingles") / settings.subtree_shingles)
-    trees = entries.groupBy("tree").agg(F.count("*").alias("points"), F.ceil(fill).alias("subtrees")).where("points > 1")
+    trees = entries.groupBy("tree").agg(F.count("*").alias("points"), F.ceil(fill).alias("subtrees"))
     seats = (
-        entries.join(trees, "tree")
+        entries.join(trees.where("points > 1"), "tree")
         .withColumn("subtree", F.pmod(F.xxhash64("class_key"), F.col("subtrees")))
         .withColumn("earlier_trees", F.expr("filter(trees, earlier -> earlier < tree)"))
         .selectExpr("class_key", "tree", "subtree", "earlier_trees", "explode(sequence(0, subtrees - 1)) AS other")
@@ -282,7 +283,8 @@ def _tile_links(members: pa.StructArray, low: int, high: int, settings: JoinSett
     rows = []
     for member in np.flatnonzero(linked_rows):
         own = slice(*np.searchsorted(left, [member, member + 1])) if with_pairs else slice(0)
-        rows.append((keys[member], ids[member], nearby[member], linked_rows[member], ids[right[own]], similarities[own]))
+        partners = (ids[right[own]], similarities[own])
+        rows.append((keys[member], ids[member], nearby[member], linked_rows[member], *partners))
     return rows
 
 

@@ -132,4 +132,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
             }
         )
 
-    return map_texts(docs.select(doc_id(), text_of()), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts(docs.select(doc_id(), text_of()), cut, schema)
