@@ -65,6 +65,8 @@ class BoostingSettings:
     def __post_init__(self):
         if self.loss not in ("squared", "absolute"):
             raise ValueError(f"The loss must be 'squared' or 'absolute', not '{self.loss}'.")
+        if self.max_rounds < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError("Boosting needs at least one round and a learning rate above 0 and at most 1.")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         with TableStore(spark, folder).commit() as commit:
