@@ -13,7 +13,9 @@ of all pairs. So the points are first dealt to many small trees, by steps that p
    shingle belongs to the tree of the first set that has it, and a set joins the trees of those leading shingles.
    Near copies thus meet in a few trees, and common passages bring nothing together.
 
-A tree that is too large for one task is cut into subtrees, and each task joins two of them.
+A tree that is too large for one task is cut into subtrees, and each task joins two of them. Where only the groups
+are wanted, such a tree is first joined with one subtree's worth of its sets, and then only with the sets that this
+left outside its main component. A large group of near copies so takes work in proportion to its size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -89,8 +91,10 @@ class JoinSettings:
             raise ValueError("The similarity must be from 1 to 100 percent.")
 
 
-def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id, class_id and n_links.
+def near_duplicate_groups(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False
+) -> DataFrame:
+    """One row per input row: doc_id, n_shingles, component_id, class_id and, with ``count_links``, n_links.
 
     A set has the distinct shingles, as 64-bit hashes, of the whole text with A to Z lower-cased; fewer words than
     the width make one shingle. ``class_id`` is the smallest doc_id with the same set, ``component_id`` the smallest
@@ -98,21 +102,21 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     threshold links. A null or wordless text has the empty set and links with nothing; so does a row without an id,
     whose two ids are null. Rows that repeat an id are in one component. An empty table gives no rows.
     """
-    members, links = _join(docs, settings, with_pairs=False)
-    link_counts = links.groupBy("class_key").agg(F.sum("linked_rows").alias("linked_rows"))
-    labelled = members.join(_components(members, links), "doc_id", "left").join(link_counts, "class_key", "left")
-    return labelled.selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(root, doc_id) AS component_id",
-        "coalesce(class_id, doc_id) AS class_id",
-        "coalesce(copies - 1, 0) + coalesce(linked_rows, 0) AS n_links",
-    )
+    members, sets, entries = _index(docs, settings)
+    links = _links(sets, entries, settings) if count_links else _connecting_links(sets, entries, settings)
+    labelled = members.join(_components(members, links), "doc_id", "left")
+    columns = ["n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(class_id, doc_id) AS class_id"]
+    if count_links:
+        link_counts = links.groupBy("class_key").agg(F.sum("linked_rows").alias("linked_rows"))
+        labelled = labelled.join(link_counts, "class_key", "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(linked_rows, 0) AS n_links")
+    return labelled.selectExpr("doc_id", *columns)
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Every link between two different sets, once: left_id and right_id, which are class ids, and their jaccard."""
-    _, links = _join(docs, settings, with_pairs=True)
+    _, sets, entries = _index(docs, settings)
+    links = _links(sets, entries, settings, with_pairs=True)
     return links.selectExpr("doc_id", "inline(arrays_zip(partner_ids, similarities))").selectExpr(
         "least(doc_id, partner_ids) AS left_id", "greatest(doc_id, partner_ids) AS right_id", "similarities AS jaccard"
     )
@@ -120,7 +124,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows, with all their columns, that have the smallest doc_id of their component or no id."""
-    dropped = _components(*_join(docs, settings, with_pairs=False))
+    members, sets, entries = _index(docs, settings)
+    dropped = _components(members, _connecting_links(sets, entries, settings))
     return boxed(docs, doc_id()).join(beside_texts(dropped), "doc_id", "left_anti").select("row.*")
 
 
@@ -134,8 +139,8 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return [sorted_distinct(shingles) for shingles in sets]
 
 
-def _join(docs: DataFrame, settings: JoinSettings, with_pairs: bool) -> tuple[DataFrame, DataFrame]:
-    """Each row with its class, and the links of the classes as ``_LINKS``."""
+def _index(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row with its class, the sets of the classes that may have a partner, and their entries in the trees."""
     texts = docs.select(doc_id(), text_of())
     describe = partial(_describe, width=settings.width)
     digest = text_function(docs.sparkSession, describe, "digest binary, n_shingles long")
@@ -160,7 +165,7 @@ def _join(docs: DataFrame, settings: JoinSettings, with_pairs: bool) -> tuple[Da
         .dropDuplicates(["digest"])
         .join(candidates, "digest")
     )
-    return members, store(_join_trees(sets, _tree_memberships(sets, settings), settings, with_pairs))
+    return members, sets, _tree_memberships(sets, settings).selectExpr("*", "explode(trees) AS tree", "true AS seeks")
 
 
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,16 +242,45 @@ def _tree_memberships(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return store(leading.groupBy("class_key", "n_shingles").agg(F.sort_array(F.collect_set("tree")).alias("trees")))
 
 
-def _join_trees(sets: DataFrame, memberships: DataFrame, settings: JoinSettings, with_pairs: bool) -> DataFrame:
-    """Bring the sets of each tree, or of each two subtrees of a large one, into one row and join them."""
-    entries = memberships.withColumn("tree", F.explode("trees"))
-    fill = F.greatest(F.count("*") / settings.subtree_sets, F.sum("n_shingles") / settings.subtree_shingles)
-    trees = entries.groupBy("tree").agg(F.count("*").alias("points"), F.ceil(fill).alias("subtrees"))
+def _subtree_count(settings: JoinSettings, among: Column) -> Column:
+    sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("n_shingles")).otherwise(0))
+    return F.ceil(F.greatest(sets / settings.subtree_sets, shingles / settings.subtree_shingles))
+
+
+def _connecting_links(sets: DataFrame, entries: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links that make the same components as all links do. A pair is skipped only if it is known to be connected."""
+    sizes = entries.groupBy("tree").agg(_subtree_count(settings, F.lit(True)).alias("parts"))
+    sized = entries.join(store(sizes), "tree")
+    is_probe = F.pmod(F.xxhash64("tree", "class_key"), F.col("parts")) == 0
+    links, large = _links(sets, sized.withColumn("seeks", is_probe), settings), sized.where("parts > 1")
+    if large.isEmpty():
+        return links
+    roots = smallest_reachable(links.select("doc_id", "nearby_id")).withColumnRenamed("node", "doc_id")
+    reached = links.join(roots, "doc_id", "left").selectExpr("class_key", "coalesce(root, doc_id) AS component")
+    labelled = store(large.join(reached.distinct(), "class_key", "left"))
+    by_size = labelled.dropna(subset="component").groupBy("tree", "component").count()
+    main = by_size.groupBy("tree").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    rest = labelled.join(main, "tree", "left").withColumn("seeks", F.expr("(component = main) IS NOT TRUE"))
+    return links.union(_links(sets, store(rest), settings))
+
+
+def _links(sets: DataFrame, entries: DataFrame, settings: JoinSettings, with_pairs: bool = False) -> DataFrame:
+    """As ``_LINKS``, the links within each tree of which at least one end ``seeks`` partners.
+
+    The seekers fill a tree's first subtrees. The sets of each two subtrees that are to be joined come into one row.
+    """
+    seeks, draw = F.col("seeks"), F.xxhash64("class_key")
+    trees = entries.groupBy("tree").agg(
+        F.count("*").alias("points"),
+        _subtree_count(settings, seeks).alias("seeking"),
+        _subtree_count(settings, ~seeks).alias("resting"),
+    )
+    subtree = F.when(seeks, F.pmod(draw, F.col("seeking"))).otherwise(F.col("seeking") + F.pmod(draw, F.col("resting")))
+    others = "explode(sequence(0, if(seeks, seeking + resting, seeking) - 1)) AS other"
     seats = (
-        entries.join(trees.where("points > 1"), "tree")
-        .withColumn("subtree", F.pmod(F.xxhash64("class_key"), F.col("subtrees")))
-        .withColumn("earlier_trees", F.expr("filter(trees, earlier -> earlier < tree)"))
-        .selectExpr("class_key", "tree", "subtree", "earlier_trees", "explode(sequence(0, subtrees - 1)) AS other")
+        entries.join(trees.where("points > 1 AND seeking > 0"), "tree")
+        .withColumns({"subtree": subtree, "earlier_trees": F.expr("filter(trees, earlier -> earlier < tree)")})
+        .selectExpr("class_key", "tree", "subtree", "earlier_trees", others)
         .withColumns({"low": F.least("subtree", "other"), "high": F.greatest("subtree", "other")})
     )
     tile = ["tree", "low", "high"]
@@ -260,7 +294,7 @@ def _join_trees(sets: DataFrame, memberships: DataFrame, settings: JoinSettings,
                 rows += _tile_links(members.values, low, high, settings, with_pairs)
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LINKS)))
 
-    return tiles.mapInArrow(join_tiles, from_arrow_schema(_LINKS))
+    return store(tiles.mapInArrow(join_tiles, from_arrow_schema(_LINKS)))
 
 
 def _tile_links(members: pa.StructArray, low: int, high: int, settings: JoinSettings, with_pairs: bool) -> list[tuple]:

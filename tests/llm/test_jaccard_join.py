@@ -4,6 +4,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from pedalcast.llm import jaccard_join
 from pedalcast.llm.components import smallest_reachable
 from pedalcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from pedalcast.llm.rtree import RTree
@@ -56,7 +57,23 @@ def by_brute_force(rows: list[tuple], settings: JoinSettings) -> tuple[list[tupl
 @pytest.mark.parametrize("settings", [JoinSettings(3, 90), JoinSettings(5, 80, subtree_sets=9)], ids=["whole", "cut"])
 def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark, settings):
     rows = with_odd_rows(corpus())
-    assert bag(near_duplicate_groups(documents(spark, rows), settings)) == bag(by_brute_force(rows, settings)[0])
+    docs, (expected, _) = documents(spark, rows), by_brute_force(rows, settings)
+    assert bag(near_duplicate_groups(docs, settings, count_links=True)) == bag(expected)
+    assert bag(near_duplicate_groups(docs, settings)) == bag([row[:-1] for row in expected])
+
+
+def test_a_large_group_of_near_copies_is_connected_without_joining_all_its_subtrees(spark, monkeypatch):
+    draw, find_links, made = random.Random(3), jaccard_join._links, []
+    text = prose(draw, 150)
+    rows = [(n, f"{text} {n}") for n in range(2_000)]
+
+    def recorded(*arguments):
+        made.append(find_links(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(jaccard_join, "_links", recorded)
+    assert drop_near_duplicates(documents(spark, rows), JoinSettings(subtree_sets=20)).count() == 1
+    assert sum(row.linked_rows for links in made for row in links.collect()) < 100 * len(rows)
 
 
 def test_each_link_is_listed_once_including_one_exactly_at_the_threshold(spark):

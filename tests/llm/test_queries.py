@@ -34,7 +34,7 @@ def test_query_matches_sql(spark, medium_dir, query, sql):
 
 def test_near_duplicates(spark, medium_dir, rows):
     expected, _ = test_jaccard_join.by_brute_force(rows, JoinSettings(width=3, percent=90))
-    assert bag(queries.near_duplicates(spark, medium_dir)) == bag(expected)
+    assert bag(queries.near_duplicates(spark, medium_dir)) == bag([row[:-1] for row in expected])
 
 
 def test_secret_findings(spark, medium_dir, rows):
