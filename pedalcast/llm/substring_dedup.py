@@ -175,10 +175,14 @@ def _earlier_blocks(
     def index(_: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         parts = [entries(texts, rows[part]) for part, texts in text_slices(rows["text"])]
         keys, ids, blocks = _by_document(*map(np.concatenate, zip(*parts)))
-        first, later, earlier = _match(keys, ids, blocks, own_blocks)
+        first, later, earlier = _match(keys, ids, blocks, own_blocks=False)
         # A match that is settled here travels on as two entries under a key of their own.
         own_keys = hash_pair(hash_pair(keys[later], ids[later].view(np.uint64)), blocks[later].astype(np.uint64))
         unsettled = np.flatnonzero((ids == ids[first]) & ((first == np.arange(len(ids))) | (blocks != blocks[first])))
+        if own_blocks:
+            # One later entry per key goes along, to show the bucket that the key is shared.
+            others = np.flatnonzero(ids != ids[first])
+            unsettled = np.append(unsettled, others[np.unique(first[others], return_index=True)[1]])
         sent = np.concatenate([unsettled, later, earlier])
         sent_keys = np.concatenate([keys[unsettled], own_keys, own_keys])
         return pack_by_key(buckets, sent_keys, doc_id=ids[sent], block=blocks[sent])

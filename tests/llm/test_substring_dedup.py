@@ -65,6 +65,14 @@ def test_the_words_that_stay_are_those_that_checking_every_window_leaves(spark,
     assert bag(summaries) == bag(by_brute_force(rows, options.window))
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_window_is_found_if_its_anchor_first_occurs_in_the_block_before(spark, partitions):
+    source, stride = prose(random.Random(8), 6_000).split(), PassageSettings().block_windows
+    rows = [(0, " ".join(source)), *((n, " ".join(source[n * stride :][:50])) for n in range(1, 20, 3))]
+    found = remove_repeated_passages(documents(spark, rows).repartition(partitions)).select("doc_id", "n_removed")
+    assert sorted(found.collect()) == [(doc_id, 50 if doc_id else 0) for doc_id, _ in rows]
+
+
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     docs = documents(spark, [(1, "x y z"), (2, " é\tb\nx  y\nz c\n"), (3, None)])
     result = remove_repeated_passages(docs, PassageSettings(window=3)).drop("n_words", "n_removed", "removed_spans")
