@@ -1,31 +1,41 @@
 """A linear toxicity classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and bigrams" (2012). A feature is the presence of an n-gram inside a lower-cased
-word, the blanks around it included, so a single insult weighs as much in a long text as in a short one. Spark
-counts the n-grams of both classes and keeps those that tell them apart. Each is multiplied by the log of the ratio
-of its two frequencies, and a logistic regression is fitted on those values.
+After Wang and Manning, "Baselines and bigrams" (2012). A feature is an n-gram inside a lower-cased word, the blanks
+around it included. Its strength grows with the logarithm of its count and is not divided by the text's length, so
+an insult weighs as much in a long text as in a short one, and several words with one stem weigh more than a chance
+match. Spark counts the n-grams of both classes and keeps those that tell them apart. Each strength is multiplied by
+the log of the ratio of the n-gram's two frequencies, and a logistic regression is fitted on those values.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm.arrays import from_lists, owners, run_starts, sorted_distinct, to_lists
+from pedalcast.llm.arrays import from_lists, owners, run_starts, sorted_distinct, to_lists, to_struct
 from pedalcast.llm.cluster import doc_id, map_texts, store, text_function, text_of
 
 ORDERS = range(3, 9)
 FEATURE_BITS = 24
+# Further repeats add no strength, so that chance matches cannot pile up in a very long text.
+SATURATING_COUNT = 4
 
 _BLANK_PUNCTUATION = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+class _SparseMatrix(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The fit sees at most ``max_rows_per_class`` labelled documents of each class, chosen by a hash of their ids.
@@ -65,11 +75,14 @@ class ToxicityModel:
         ratios = np.log(rates[:, 1] / rates[:, 0])
 
         unfitted = cls(features, ratios, np.zeros(len(features)), 0.0)
-        present = text_function(docs.sparkSession, unfitted._feature_lists, "array<short>")
-        matrix = examples.select("toxic", present("text").alias("present")).toArrow()
+        present = text_function(docs.sparkSession, unfitted._feature_lists, "numbers array<short>, counts array<byte>")
+        matrix = examples.select("toxic", present("text").alias("present")).select("toxic", "present.*").toArrow()
         toxic = matrix["toxic"].to_numpy()
         weights = (class_sizes / np.maximum(rows, 1))[toxic]
-        solution = _logistic_regression(*from_lists(matrix["present"]), ratios, toxic, weights, settings.penalty)
+        numbers, lengths = from_lists(matrix["numbers"])
+        values = ratios[numbers] * _strengths(from_lists(matrix["counts"])[0])
+        scaled = _SparseMatrix(owners(lengths), numbers.astype(np.intp), values, len(features))
+        solution = _logistic_regression(scaled, toxic, weights, settings.penalty)
         return cls(features, ratios, solution[:-1], float(solution[-1]))
 
     def score(self, spark: SparkSession, text: Column) -> Column:
@@ -82,22 +95,24 @@ class ToxicityModel:
         numbers[self.features] = np.arange(len(self.features))
         return numbers
 
-    def _present(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the number of a feature in it."""
+    def _present(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each feature of each text: the text's number, the feature's number and its saturated count."""
         pairs = []
         for text_numbers, hashes in _ngrams(texts):
             numbers = self._numbers.take(hashes)
             known = np.flatnonzero(numbers >= 0)
             pairs.append(text_numbers[known] << 16 | numbers[known])
-        return np.divmod(sorted_distinct(np.concatenate(pairs)), 1 << 16)
+        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return *np.divmod(distinct, 1 << 16), np.minimum(counts, SATURATING_COUNT).astype(np.int8)
 
     def _feature_lists(self, texts: list[bytes]) -> pa.Array:
-        text_numbers, numbers = self._present(texts)
-        return to_lists(numbers.astype(np.int16), np.bincount(text_numbers, minlength=len(texts)))
+        text_numbers, numbers, counts = self._present(texts)
+        lengths = np.bincount(text_numbers, minlength=len(texts))
+        return to_struct(numbers=to_lists(numbers.astype(np.int16), lengths), counts=to_lists(counts, lengths))
 
     def _probabilities(self, texts: list[bytes]) -> pa.Array:
-        text_numbers, numbers = self._present(texts)
-        margins = np.bincount(text_numbers, (self.ratios * self.coefficients)[numbers], len(texts))
+        text_numbers, numbers, counts = self._present(texts)
+        margins = np.bincount(text_numbers, (self.ratios * self.coefficients)[numbers] * _strengths(counts), len(texts))
         return pa.array(_sigmoid(margins + self.intercept))
 
 
@@ -130,6 +145,10 @@ def _ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield text_numbers.take(starts), hashes.take(starts) >> (32 - FEATURE_BITS)
 
 
+def _strengths(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts, dtype=np.float64)
+
+
 def _count_by_class(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
 
@@ -175,29 +194,27 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _logistic_regression(
-    columns: np.ndarray, lengths: np.ndarray, scale: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The coefficients, then the intercept, for sparse rows whose values are ``scale[columns]``.
+def _logistic_regression(matrix: _SparseMatrix, labels: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The coefficient of each column, then the intercept.
 
     Each Newton step is solved by conjugate gradients and halved until it lowers the loss. One extra clean row
     without features and a slight penalty keep the intercept finite, and negative if there is nothing to learn.
     """
     labels, weights = np.append(labels, 0), np.append(weights, 1.0)
     weights = weights / weights.mean()
-    rows, columns = owners(lengths), columns.astype(np.int64)
-    penalties = np.append(np.full(len(scale), penalty), 0.01)
+    rows, columns, values, width = matrix
+    penalties = np.append(np.full(width, penalty), 0.01)
 
     def margins(solution: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (scale * solution[:-1])[columns], len(labels)) + solution[-1]
+        return np.bincount(rows, values * solution[columns], len(labels)) + solution[-1]
 
-    def by_column(values: np.ndarray) -> np.ndarray:
-        return np.append(scale * np.bincount(columns, values[rows], len(scale)), values.sum())
+    def by_column(errors: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values * errors[rows], width), errors.sum())
 
     def loss(solution: np.ndarray) -> float:
         return weights @ np.logaddexp(0, (1 - 2 * labels) * margins(solution)) + penalties @ solution**2 / 2
 
-    solution = np.zeros(len(scale) + 1)
+    solution = np.zeros(width + 1)
     for _ in range(25):
         predicted = _sigmoid(margins(solution))
         curvature = weights * predicted * (1 - predicted)

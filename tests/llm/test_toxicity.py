@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from pedalcast.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, score_toxicity
+from pedalcast.llm.toxicity import SATURATING_COUNT, ToxicityModel, ToxicitySettings, drop_toxic, score_toxicity
 from pedalcast.runtime import report_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, kept_rows, prose, with_odd_rows
 
@@ -42,6 +42,13 @@ def test_odd_rows_are_kept_and_an_insult_at_the_end_of_a_long_text_is_found(spar
     assert bag(kept_rows(drop_toxic(docs, model), docs)) == bag(clean)
 
 
+def test_repeats_raise_the_score_until_they_saturate(spark, model):
+    rows = [(repeats, f"{INSULTS[0][:5]} " * repeats) for repeats in (1, 2, SATURATING_COUNT, 1_000)]
+    scored = sorted(score_toxicity(documents(spark, rows), model).collect())
+    once, twice, saturated, flooded = (row.score for row in scored)
+    assert once < twice < saturated == flooded
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), report_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
