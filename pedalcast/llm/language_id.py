@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.adam import Adam
 from pedalcast.llm.arrays import offsets_of, owners, ranges, softmax, to_lists, to_struct
 from pedalcast.llm.cluster import doc_id, store, text_function, text_of
+from pedalcast.llm.model_files import load_model, save_model
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -131,6 +132,14 @@ class LanguageIdentifier:
             network.train(windows, labels, settings)
         return cls(languages.tolist(), network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_model(spark, folder, "language identifier", {"languages": self.languages, "weights": self.network.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        saved = load_model(spark, folder, "language identifier")
+        return cls(saved["languages"].tolist(), ByteNetwork(len(saved["languages"]), saved["weights"]))
+
     def predict(self, texts: list[bytes]) -> pa.Array:
         windows, counts = _windows(texts)
         lengths = np.count_nonzero(windows != _PADDING, axis=1)[:, None].astype(float)

@@ -11,16 +11,17 @@ their weights are averaged after each wave. Shards depend on the data alone, not
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import offsets_of, owners, run_starts, to_lists, to_struct
 from pedalcast.llm.cluster import doc_id, map_texts, store, text_function, text_of, text_slices
 from pedalcast.llm.gru import END, Network
+from pedalcast.llm.model_files import load_model, save_model
 from pedalcast.llm.words import Words
 
 # The low bits of a word's key: it ends a sentence (1), ends with another sign (2), has a non-ASCII byte (4).
@@ -119,6 +120,25 @@ class LanguageModel:
         distinct_tokens = int(distinct.sum()) + (documents > 0)
         return cls(word_counts, documents, tokens, distinct_tokens, open_masses, vocabulary, network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """The word counts are written by the executors, as a table."""
+        network = self.network
+        arrays = asdict(self.vocabulary) | {
+            "totals": [self.documents, self.tokens, self.distinct_tokens],
+            "open_masses": self.open_masses,
+            "class_bounds": network.class_bounds,
+            "layer_sizes": [network.embedding, network.hidden],
+            "weights": network.weights,
+        }
+        save_model(spark, folder, "language model", arrays, word_counts=self.word_counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        saved = load_model(spark, folder, "language model")
+        vocabulary = Vocabulary(saved["keys"], saved["counts"], saved["symbols"])
+        network = Network(saved["class_bounds"], *saved["layer_sizes"].tolist(), saved["weights"])
+        return cls(saved["word_counts"], *saved["totals"].tolist(), saved["open_masses"], vocabulary, network)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, n_tokens, n_known, unigram_score and score.
 

@@ -8,7 +8,7 @@ the log of the ratio of the n-gram's two frequencies, and a logistic regression
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.arrays import from_lists, owners, run_starts, sorted_distinct, to_lists, to_struct
 from pedalcast.llm.cluster import doc_id, map_texts, store, text_function, text_of
+from pedalcast.llm.model_files import load_model, save_model
 
 ORDERS = range(3, 9)
 FEATURE_BITS = 24
@@ -85,6 +86,14 @@ class ToxicityModel:
         solution = _logistic_regression(scaled, toxic, weights, settings.penalty)
         return cls(features, ratios, solution[:-1], float(solution[-1]))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_model(spark, folder, "toxicity model", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        saved = load_model(spark, folder, "toxicity model")
+        return cls(saved["features"], saved["ratios"], saved["coefficients"], float(saved["intercept"]))
+
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a non-null text is toxic."""
         return text_function(spark, self._probabilities, "double")(text)

@@ -64,6 +64,14 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
     assert bag(found) == bag([(doc_id, texts[text]) for doc_id, text in rows])
 
 
+def test_the_identifier_that_was_saved_last_is_restored(spark, identifier, tmp_path):
+    docs, folder = documents(spark, [row[:2] for row in sample(2, 20)]), str(tmp_path)
+    for saved in (LanguageIdentifier([], ByteNetwork(0)), identifier):
+        saved.save(spark, folder)
+        restored = LanguageIdentifier.load(spark, folder)
+        assert bag(identify_languages(docs, restored)) == bag(identify_languages(docs, saved))
+
+
 def test_empty_tables(spark, identifier):
     untaught = LanguageIdentifier.fit(documents(spark, [], SCHEMA))
     assert identify_languages(documents(spark, [(1, "abc")]), untaught).collect() == [(1, "und", 0.0)]

@@ -90,6 +90,15 @@ def test_training_does_not_depend_on_the_partitions(spark, model, training_rows)
     assert again.network.weights == pytest.approx(model.network.weights, abs=1e-4)
 
 
+def test_a_saved_model_gives_the_same_scores_from_its_own_folder(spark, model, tmp_path):
+    docs = documents(spark, [(1, VERSE), (2, prose(random.Random(4), 500)), (3, None)])
+    model.save(spark, str(tmp_path))
+    restored = LanguageModel.load(spark, str(tmp_path))
+    found, expected = (np.array(sorted(each.score(docs).collect())) for each in (restored, model))
+    assert found == pytest.approx(expected)
+    assert all(tmp_path.name in path for path in restored.word_counts.inputFiles())
+
+
 def test_an_empty_corpus_knows_no_token(spark):
     model = LanguageModel.fit(documents(spark, []), SETTINGS)
     assert model.score(documents(spark, [])).collect() == []

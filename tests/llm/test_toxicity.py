@@ -49,6 +49,12 @@ def test_repeats_raise_the_score_until_they_saturate(spark, model):
     assert once < twice < saturated == flooded
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [row[:2] for row in labelled(2, 20)])
+    model.save(spark, str(tmp_path))
+    assert bag(score_toxicity(docs, ToxicityModel.load(spark, str(tmp_path)))) == bag(score_toxicity(docs, model))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), report_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
