@@ -6,7 +6,8 @@ Buckets below the budget are taken whole, and only the bucket in which the budge
 bits. A larger budget has a higher threshold on the same hashes, so smaller mixes are nested in larger ones.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pedalcast.llm.cluster import boxed, doc_id, store, text_of
 from pedalcast.llm.words import WORD_PATTERN
 from pedalcast.operators.ordering import with_rank
-from pedalcast.runtime import union_all
+from pedalcast.runtime import report_table, union_all
 
 HASH_BITS = 60
 BUCKET_BITS = 10
@@ -28,6 +29,19 @@ def cycling_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> D
     return ranked.withColumn("weight", weights[((F.col("place") - 1) % len(cycle)).cast("int")]).drop("place")
 
 
+def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Callable[[DataFrame], DataFrame]:
+    """Weigh the sources by name, None being the null source. The rest weigh ``others``; 0 leaves a source out."""
+    if not all(0 <= weight < math.inf for weight in [*weights.values(), others]):
+        raise ValueError("A weight must be a finite number and not negative.")
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = report_table(sources.sparkSession, rows, "source string, weight double")
+        return _join_on_source(sources, named, how="left").fillna(float(others), "weight")
+
+    return weigh
+
+
 @dataclass(frozen=True)
 class Mix:
     """``sizes`` has a row per document. ``plan`` has a row per share and source, with its passes and threshold.
@@ -89,10 +103,10 @@ def _hash(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), text_of()), 64 - HASH_BITS).alias("hash")
 
 
-def _join_on_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+def _join_on_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """A struct equals another that holds the same null, so the null source finds its partner."""
     left, right = (side.withColumn("source_key", F.struct("source")) for side in (left, right))
-    return left.join(right.drop("source"), ["source_key", *keys]).drop("source_key")
+    return left.join(right.drop("source"), ["source_key", *keys], how).drop("source_key")
 
 
 def _targets(sources: DataFrame, share: float, max_passes: int) -> DataFrame:

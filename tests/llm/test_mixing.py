@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from pedalcast.llm.mixing import Mix
+from pedalcast.llm.mixing import Mix, named_weights
 from tests.llm.corpus import bag, documents, kept_rows, with_odd_rows, words
 
 SCHEMA = "doc_id long, text string, source string"
@@ -60,5 +60,21 @@ def test_the_smaller_mix_is_part_of_the_larger_and_a_rerun_agrees(spark, mix):
     assert bag(Mix.fit(documents(spark, ROWS[::-1], SCHEMA).repartition(7)).allocation()) == bag(mix.allocation())
 
 
+@pytest.mark.parametrize(
+    ("others", "expected"), [(0, {"a": 100, None: 300}), (4, {"a": 50, None: 150, "unnamed": 200})]
+)
+def test_weights_by_name(spark, others, expected):
+    rows = [(n, "two words", source) for n, source in enumerate(["a", "b", None, "unnamed"] * 100)]
+    docs = documents(spark, rows, SCHEMA)
+    mixed = Mix.fit(docs, named_weights({"a": 1, "b": 0, None: 3, "absent": 9}, others)).apply(docs)
+    assert dict(mixed.groupBy("source").count().collect()) == expected
+
+
+@pytest.mark.parametrize("weight", [-1, float("inf"), float("nan")])
+def test_an_impossible_weight_is_refused(weight):
+    with pytest.raises(ValueError, match="weight"):
+        named_weights({"a": weight})
+
+
 def test_an_empty_table(spark):
     assert Mix.fit(documents(spark, [], SCHEMA)).allocation().collect() == []
