@@ -9,6 +9,27 @@ EXACT_DUPLICATES = f"""
     FROM (SELECT doc_id, {_FOLDED} AS folded FROM documents)
     WINDOW equal AS (PARTITION BY folded)"""
 
+NEAR_DUPLICATES = f"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, list_sort(list_distinct(
+            [array_to_string(words[place:place + 2], ' ') FOR place IN range(1, last_start + 1)])) AS shingles
+        FROM (
+            SELECT doc_id, regexp_extract_all({_FOLDED}, {_WORD}) AS words,
+                greatest(len(words) - 2, least(len(words), 1)) AS last_start
+            FROM documents)),
+    postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS (
+        SELECT own.doc_id, other.doc_id AS other_id
+        FROM postings own JOIN postings other USING (shingle)
+        GROUP BY own.doc_id, own.size, other.doc_id, other.size
+        HAVING 100 * count(*) >= 90 * (own.size + other.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS reached_id FROM documents
+        UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id)
+    SELECT doc_id, len(shingles) AS n_shingles, component_id,
+        if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS class_id
+    FROM sets JOIN (SELECT doc_id, min(reached_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
 REPEATED_PASSAGES = f"""
     WITH words AS (
         SELECT doc_id, unnest(list) AS word, unnest(range(len(list))) AS place, len(list) AS size

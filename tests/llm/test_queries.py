@@ -24,9 +24,10 @@ def rows(spark, medium_dir):
     ("query", "sql"),
     [
         (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
     ],
-    ids=["exact_duplicates", "repeated_passages"],
+    ids=["exact_duplicates", "near_duplicates", "repeated_passages"],
 )
 def test_query_matches_sql(spark, medium_dir, query, sql):
     assert_same_rows(query(spark, medium_dir), run_sql(sql, medium_dir))
