@@ -100,12 +100,14 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         yield slice(start, stop), column[start:stop].cast(pa.large_binary()).to_pylist()
 
 
-def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function from ``compute(texts, *other_arrays)``. Its first argument must be a non-null text."""
     prepare_workers(spark)
 
     def apply(texts, *others):
-        parts = [compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts)]
+        parts = [compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts, max_bytes)]
         return pa.concat_arrays(parts)
 
     # Otherwise Spark may copy the call into a filter and evaluate it twice.

@@ -28,6 +28,8 @@ SATURATING_COUNT = 4
 
 _BLANK_PUNCTUATION = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The n-grams of a text take some forty times its size, so less is taken at a time than elsewhere.
+_SLICE_BYTES = 1 << 18
 
 
 class _SparseMatrix(NamedTuple):
@@ -76,7 +78,8 @@ class ToxicityModel:
         ratios = np.log(rates[:, 1] / rates[:, 0])
 
         unfitted = cls(features, ratios, np.zeros(len(features)), 0.0)
-        present = text_function(docs.sparkSession, unfitted._feature_lists, "numbers array<short>, counts array<byte>")
+        fields = "numbers array<short>, counts array<byte>"
+        present = text_function(docs.sparkSession, unfitted._feature_lists, fields, _SLICE_BYTES)
         matrix = examples.select("toxic", present("text").alias("present")).select("toxic", "present.*").toArrow()
         toxic = matrix["toxic"].to_numpy()
         weights = (class_sizes / np.maximum(rows, 1))[toxic]
@@ -96,7 +99,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a non-null text is toxic."""
-        return text_function(spark, self._probabilities, "double")(text)
+        return text_function(spark, self._probabilities, "double", _SLICE_BYTES)(text)
 
     @cached_property
     def _numbers(self) -> np.ndarray:
