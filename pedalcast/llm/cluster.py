@@ -25,7 +25,10 @@ SLICE_BYTES = 1 << 20
 # How many entries of a packed shuffle one task should receive.
 BUCKET_ENTRIES = 1_500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
@@ -58,14 +61,20 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, and let Spark free the shuffle files that it took to compute."""
+    """Write ``frame`` to the shared folder, and let Spark free the shuffle files that it took to compute.
+
+    A hot key of its joins is split even if that costs another shuffle. Spark cannot split a join that reads an
+    aggregate directly, so store an aggregate before joining it on a key that may be hot.
+    """
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
+    for name in _WHILE_STORING:
+        settings.set(name, "true")
     try:
         return materialize(frame)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def prepare_workers(spark: SparkSession) -> None:

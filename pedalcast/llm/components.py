@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-A step is a minimum per node, which is combined on the map side, and a join that adaptive execution can split.
+A step is a minimum per node, which is combined on the map side, and a join with the edges.
 No node's neighbours are ever gathered in one place, and the steps grow with the logarithm of a component's size.
 """
 
@@ -29,8 +29,8 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to its lowest neighbour."""
-    joined = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    """Attach each node's larger neighbours to its lowest neighbour. A hub's edges are shared between tasks."""
+    joined = edges.join(store(_lowest(edges)).withColumnRenamed("node", "root"), "root", "left")
     return _edges(joined.selectExpr("node", "coalesce(lowest, root) AS root"))
 
 

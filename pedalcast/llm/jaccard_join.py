@@ -108,7 +108,7 @@ def near_duplicate_groups(
     columns = ["n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(class_id, doc_id) AS class_id"]
     if count_links:
         link_counts = links.groupBy("class_key").agg(F.sum("linked_rows").alias("linked_rows"))
-        labelled = labelled.join(link_counts, "class_key", "left")
+        labelled = labelled.join(store(link_counts), "class_key", "left")
         columns.append("coalesce(copies - 1, 0) + coalesce(linked_rows, 0) AS n_links")
     return labelled.selectExpr("doc_id", *columns)
 
@@ -249,19 +249,20 @@ def _subtree_count(settings: JoinSettings, among: Column) -> Column:
 
 def _connecting_links(sets: DataFrame, entries: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links that make the same components as all links do. A pair is skipped only if it is known to be connected."""
-    sizes = entries.groupBy("tree").agg(_subtree_count(settings, F.lit(True)).alias("parts"))
-    sized = entries.join(store(sizes), "tree")
+    sizes = store(entries.groupBy("tree").agg(_subtree_count(settings, F.lit(True)).alias("parts")))
+    sized = entries.join(sizes, "tree")
     is_probe = F.pmod(F.xxhash64("tree", "class_key"), F.col("parts")) == 0
     links, large = _links(sets, sized.withColumn("seeks", is_probe), settings), sized.where("parts > 1")
-    if large.isEmpty():
+    if sizes.where("parts > 1").isEmpty():
         return links
     roots = smallest_reachable(links.select("doc_id", "nearby_id")).withColumnRenamed("node", "doc_id")
     reached = links.join(roots, "doc_id", "left").selectExpr("class_key", "coalesce(root, doc_id) AS component")
     labelled = store(large.join(reached.distinct(), "class_key", "left"))
     by_size = labelled.dropna(subset="component").groupBy("tree", "component").count()
     main = by_size.groupBy("tree").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-    rest = labelled.join(main, "tree", "left").withColumn("seeks", F.expr("(component = main) IS NOT TRUE"))
-    return links.union(_links(sets, store(rest), settings))
+    outside_main = F.expr("(component = main) IS NOT TRUE")
+    rest = store(labelled.join(store(main), "tree", "left").withColumn("seeks", outside_main))
+    return links if rest.where("seeks").isEmpty() else links.union(_links(sets, rest, settings))
 
 
 def _links(sets: DataFrame, entries: DataFrame, settings: JoinSettings, with_pairs: bool = False) -> DataFrame:
@@ -278,7 +279,7 @@ def _links(sets: DataFrame, entries: DataFrame, settings: JoinSettings, with_pai
     subtree = F.when(seeks, F.pmod(draw, F.col("seeking"))).otherwise(F.col("seeking") + F.pmod(draw, F.col("resting")))
     others = "explode(sequence(0, if(seeks, seeking + resting, seeking) - 1)) AS other"
     seats = (
-        entries.join(trees.where("points > 1 AND seeking > 0"), "tree")
+        entries.join(store(trees.where("points > 1 AND seeking > 0")), "tree")
         .withColumns({"subtree": subtree, "earlier_trees": F.expr("filter(trees, earlier -> earlier < tree)")})
         .selectExpr("class_key", "tree", "subtree", "earlier_trees", others)
         .withColumns({"low": F.least("subtree", "other"), "high": F.greatest("subtree", "other")})
