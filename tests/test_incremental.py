@@ -205,3 +205,16 @@ def test_publishing_a_day_again_replaces_only_that_day(spark, tmp_path):
     for day, rows in (date(2025, 5, 5), 3), (date(2025, 5, 6), 4), (date(2025, 5, 5), 1):
         published.publish(day, spark.range(rows))
     assert (published.read(date(2025, 5, 5)).count(), published.read().count()) == (1, 5)
+
+
+def test_many_revised_keys_are_not_broadcast_however_well_they_compress(spark, tmp_path, capsys):
+    store, revisions = TableStore(spark, str(tmp_path)), Revisions("readings", ["station", "hour"])
+    keys = spark.range(700_000).selectExpr("id div 256 AS station", "id % 256 AS hour")
+    for reading, rows in (1, keys), (2, keys.where("station < 2500")):
+        with store.commit() as commit:
+            revisions.add(commit, rows.selectExpr("*", f"{reading} AS reading"))
+
+    counts = revisions.read(store.snapshot()).groupBy("reading").count()
+    assert dict(counts.collect()) == {1: 60_000, 2: 640_000}
+    counts.explain()
+    assert "Broadcast" not in capsys.readouterr().out
