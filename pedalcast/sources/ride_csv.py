@@ -5,10 +5,13 @@ Here each line is checked against RFC 4180 and matched with its own file's heade
 The input is a table of (line_id, file_name, line_text), so a large file is still read in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pedalcast.functions.parsing import is_blank, with_numbers
 from pedalcast.operators.ordering import with_running_totals
@@ -44,6 +47,7 @@ NULL_TOKENS = [
 BYTE_ORDER_MARK = "\ufeff"
 MAX_RECORD_LINES = 1_000_000
 
+_BLOCK = ["file_name", "block_start"]
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
@@ -51,47 +55,69 @@ def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     """The lines of the CSV files at ``path``, numbered from 1 by file name and then by position.
 
     With ``multiline``, a line break inside quotes does not end a line, and is kept exactly as it was written.
+    The text is stored once and stays in the blocks in which it was read; only the blocks' totals are put in order.
     """
-    block = ["file_name", "block_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n" if multiline else None).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
-        )
-    )
-    sizes = lines.groupBy(*block).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-    offsets = with_running_totals(sizes, [], block, ["lines"])
-    numbered = lines.join(materialize(offsets), block).selectExpr(
-        "lines_so_far - lines + position - first_position + 1 AS line_id", "file_name", "line_text"
+    lines = spark.read.text(path, lineSep="\n" if multiline else None).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
-    return _join_quoted_lines(numbered) if multiline else numbered
+    lines = materialize(_count_odd_lines(lines) if multiline else lines, compression="zstd")
+    sizes = lines.groupBy(*_BLOCK).agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+    offsets = with_running_totals(sizes, [], _BLOCK, ["lines"])
+    line_id = F.expr("lines_so_far - lines + position - first_position + 1")
+    numbered = lines.join(materialize(offsets), _BLOCK).withColumn("line_id", line_id)
+    if multiline:
+        numbered = _join_quoted_lines(numbered.join(_odd_offsets(lines), _BLOCK))
+    return numbered.select("line_id", "file_name", "line_text")
+
+
+def _count_odd_lines(lines: DataFrame) -> DataFrame:
+    """Add ``odd``, 1 for a line with an odd number of quotes, and its running total ``odd_in_task``.
+
+    A window would shuffle and sort all the text to restore the order in which it is being read anyway.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = 0
+        for batch in batches:
+            odd = batch["odd"].to_numpy()
+            yield batch.append_column("odd_in_task", pa.array(earlier + np.cumsum(odd, dtype=np.int64)))
+            earlier += int(odd.sum())
+
+    flagged = lines.withColumn("odd", F.expr("""(length(line_text) - length(replace(line_text, '"'))) % 2"""))
+    return flagged.mapInArrow(count, StructType([*flagged.schema, StructField("odd_in_task", LongType())]))
+
+
+def _odd_offsets(lines: DataFrame) -> DataFrame:
+    """Per block, the ``odd_offset`` that turns ``odd_in_task`` into the running total of the file."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.expr("min(odd_in_task - odd) AS before"), F.sum("odd").alias("odd"))
+    totals = with_running_totals(blocks, ["file_name"], ["block_start"], ["odd"])
+    return materialize(totals.selectExpr(*_BLOCK, "odd_so_far - odd - before AS odd_offset"))
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """A line with an odd number of quotes opens a record, and the next such line of its file closes it.
 
-    The running count is distributed, so a large file still is read in parallel. A record that is never closed, or
-    that runs over more than ``MAX_RECORD_LINES``, is taken for a stray quote, and its lines stay separate.
+    Only the lines of such records are shuffled. A record that is never closed, or that runs over more than
+    ``MAX_RECORD_LINES``, is taken for a stray quote, and its lines stay separate.
     """
-    odd = F.expr("""(length(line_text) - length(replace(line_text, '"'))) % 2""")
-    counted = with_running_totals(lines.withColumn("odd", odd), ["file_name"], ["line_id"], ["odd"])
+    counted = lines.withColumn("odd_so_far", F.expr("odd_in_task + odd_offset"))
     record = "if(odd = 1 OR odd_so_far % 2 = 1, (odd_so_far + 1) div 2, NULL) AS record"
-    marked, keys = materialize(counted.selectExpr(*lines.columns, "odd", record)), ["file_name", "record"]
+    marked, keys = counted.selectExpr("line_id", "file_name", "line_text", "odd", record), ["file_name", "record"]
     pieces = marked.where("record IS NOT NULL")
-    closed = materialize(
-        pieces.groupBy(*keys).agg(F.expr(f"sum(odd) = 2 AND count(*) <= {MAX_RECORD_LINES} AS closed")).where("closed")
-    )
+    is_closed = F.expr(f"sum(odd) = 2 AND count(*) <= {MAX_RECORD_LINES} AS closed")
+    unclosed = materialize(pieces.groupBy(*keys).agg(is_closed).where("NOT closed"))
     in_order = "array_sort(collect_list(struct(line_id, line_text))).line_text"
     joined = (
-        pieces.join(closed, keys, "left_semi")
+        pieces.join(unclosed, keys, "left_anti")
         .groupBy(*keys)
         .agg(F.min("line_id").alias("line_id"), F.array_join(F.expr(in_order), "\n").alias("line_text"))
     )
-    records = union_all([marked.where("record IS NULL"), pieces.join(closed, keys, "left_anti"), joined])
-    text = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
-    return materialize(records.select("line_id", "file_name", text))
+    separate = [marked.where("record IS NULL"), pieces.join(unclosed, keys, "left_semi")]
+    records = union_all([*separate, materialize(joined.drop("record"), compression="zstd")])
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def split_record(line: Column) -> Column:

@@ -1,10 +1,14 @@
 """CSV exports. The broken lines are made up for the tests."""
 
 import gzip
+import random
+from base64 import b64encode
 from datetime import datetime
 
 from pedalcast.plans.ingest import ingest_lines, validate_ride_keys
+from pedalcast.runtime import shared_folder
 from pedalcast.sources import ride_csv
+from pedalcast.sources.files import Folder
 from tests.samples import ODD_FILES, hand_log
 
 
@@ -80,3 +84,19 @@ def test_quoted_line_breaks_stay_inside_their_record_even_across_file_splits(spa
     parsed = ride_csv.parse_rides(lines, ["ride_seq", "user_type"]).orderBy("line_id")
     expected = [*(("ok", n, note) for n, note in enumerate(notes)), ("malformed", None, None)]
     assert parsed.select("status", "ride_seq", "user_type").collect() == expected
+
+
+def test_joining_quoted_lines_stores_the_text_only_once(spark, tmp_path, configured):
+    # Made-up records of random text, which hardly compresses.
+    chance = random.Random(1)
+    notes = [b64encode(chance.randbytes(300)).decode() for _ in range(3000)]
+    records = [note if n % 50 else f'"{note}\n\r\nend"' for n, note in enumerate(notes)]
+    files = {"a.csv": [*records[:1000], '"never', "closed"], "b.csv": records[1000:]}
+    folder, shared = write_files(tmp_path / "exports", files), Folder(spark, shared_folder(spark))
+    shared.publish_text(f"{tmp_path.name}.txt", "")
+    before = shared.size()
+
+    with configured({"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        lines = sorted(ride_csv.read_lines(spark, folder, multiline=True).collect())
+    assert [line.line_text for line in lines] == [*files["a.csv"], *files["b.csv"]]
+    assert shared.size() - before < 1.5 * sum(map(len, records))
