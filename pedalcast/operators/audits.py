@@ -14,7 +14,7 @@ from pedalcast.operators.medians import value_counts
 from pedalcast.operators.ordering import window_totals
 from pedalcast.operators.panel import Panel
 from pedalcast.operators.rides import usable_rows
-from pedalcast.runtime import materialize
+from pedalcast.runtime import materialize, partitions_for
 from pedalcast.schema import CITY_HOUR, MISSING_STATION, POI, RANGED, RANGES, STATION, STATION_HOUR, present
 
 MIN_IDLE_HOURS = 48
@@ -22,6 +22,9 @@ MIN_IDLE_HOURS = 48
 # Rides of one station-hour are put in order in stretches of this many log positions.
 STRETCH_LENGTH = 2**16
 
+# How many summaries of rides one task puts in order and merges. Each takes over a kilobyte of its memory.
+TASK_RUNS = 200_000
+
 # Longer text is compared by its SHA-256 digest, whose hexadecimal form is 64 bytes long.
 LONGEST_COMPARED_TEXT = 63
 
@@ -114,7 +117,8 @@ def attribute_conflicts(rides: DataFrame, stretch_length: int = STRETCH_LENGTH)
     """Per station and surroundings column with several valid values: how they changed from ride to ride.
 
     A busy station's rides cannot be put in order by one task. So bounded stretches of the log are
-    summarised first, then joined end to end within each hour, and then the hours are.
+    summarised first, then joined end to end within each hour, and then the hours are. The summaries
+    compress so well that their bytes say little about their memory, so tasks are sized by rows.
     """
     columns = present(POI, rides.columns)
     values = rides.select(*STATION_HOUR, "ride_seq", *(valid_value(name).alias(name) for name in columns))
@@ -125,14 +129,16 @@ def attribute_conflicts(rides: DataFrame, stretch_length: int = STRETCH_LENGTH)
         "0L AS {0}_changes",
         "cast(NULL AS timestamp_ntz) AS {0}_changed_at",
     ]
-    runs = values.selectExpr(
-        *STATION_HOUR,
-        f"ride_seq DIV {stretch_length} AS stretch",
-        "ride_seq",
-        *(field.format(name) for name in columns for field in single_ride),
+    tasks = partitions_for(rides.sparkSession, rides.count(), max_rows=TASK_RUNS)
+    stretch = [*STATION_HOUR, "stretch"]
+    runs = (
+        values.withColumn("stretch", F.expr(f"ride_seq DIV {stretch_length}"))
+        .repartition(tasks, *stretch)
+        .selectExpr(*stretch, "ride_seq", *(field.format(name) for name in columns for field in single_ride))
     )
-    for keys, order in ([*STATION_HOUR, "stretch"], "ride_seq"), (STATION_HOUR, "stretch"), (STATION, "hour_ts"):
-        runs = _join_runs(runs, keys, order, columns)
+    runs = _join_runs(runs, stretch, "ride_seq", columns)
+    for keys, order in (STATION_HOUR, "stretch"), (STATION, "hour_ts"):
+        runs = _join_runs(runs.repartition(tasks, *keys), keys, order, columns)
 
     fields = ", ".join(f"'{c}', {c}_rows, {c}_first, {c}_last, {c}_changes, {c}_changed_at" for c in columns)
     names = ["earliest_value", "latest_value", "change_count", "last_change_hour"]

@@ -1,7 +1,8 @@
+import re
 from itertools import cycle, pairwise
 
 from pedalcast import valid_rides
-from pedalcast.operators.audits import attribute_conflicts
+from pedalcast.operators.audits import TASK_RUNS, attribute_conflicts
 from pedalcast.schema import STATION_HOUR
 from tests.samples import feed, random_rides
 
@@ -23,3 +24,16 @@ def test_changes_are_counted_across_the_stretches_of_a_busy_hour(spark):
             expected.add((*station, "park_area_500m", *counts, values[0], values[-1], len(changes), changes[-1]))
 
     assert set(attribute_conflicts(rides, stretch_length=16).collect()) == expected
+
+
+def test_rides_are_put_in_order_by_as_many_tasks_as_their_number_needs(spark, capsys):
+    for tasks in (factor * spark.sparkContext.defaultParallelism for factor in (3, 6)):
+        rides = spark.range(tasks * TASK_RUNS).selectExpr(
+            "id AS ride_seq",
+            "string(id % 3) AS city",
+            "string(id % 1000) AS start_station_id",
+            "TIMESTAMP_NTZ '2025-03-01' + make_dt_interval(0, int(id % 997)) AS hour_ts",
+            "double(id % 7) AS park_area_500m",
+        )
+        attribute_conflicts(rides).explain()
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == [str(tasks)] * 3
