@@ -27,8 +27,8 @@ class DayAheadForecaster:
     def train(cls, panel: Panel, settings: BoostingSettings = DEFAULT_SETTINGS) -> Self:
         state = FeatureState.fit(panel)
         columns = [*state.feature_columns, *cyclical_and_interaction_columns(), *LAG_HOURS]
-        features = _features(state, panel, with_shifted_counts(panel.demand))
-        (booster,) = fit_boosters(features, [(columns, settings)])
+        features = state.panel_features(panel, cyclical_and_interaction_columns())
+        (booster,) = fit_boosters(replace(features, demand=with_shifted_counts(panel.demand)), [(columns, settings)])
         return cls(state, booster)
 
     def predict_panel(self, panel: Panel, history: DataFrame) -> DataFrame:

@@ -58,6 +58,21 @@ def test_pruning_while_growing_keeps_the_splits_that_pruning_a_full_tree_does(ro
     assert small.splits == Shape.of(full.splits).pruned(full.rows, full.sums, 12).splits
 
 
+def test_the_root_is_counted_once_and_then_only_the_smaller_side_of_each_split(rows, monkeypatch):
+    histograms, counted = matrix.TrainingMatrix.histograms, []
+
+    def recorded(training, batches, loss):
+        counted.append([node for batch in batches for node in batch.nodes])
+        return histograms(training, batches, loss)
+
+    monkeypatch.setattr(matrix.TrainingMatrix, "histograms", recorded)
+    thresholds = bin_thresholds(rows, COLUMNS, 255)
+    with matrix.TrainingMatrix(rows.withColumn("held", F.lit(False)), thresholds, 0.0) as training:
+        trees = grow_trees(training, 3, 0, loss="squared", max_depth=2, max_leaves=4, min_leaf_rows=20)
+    assert counted == [[1], [2 if tree.rows[2] <= tree.rows[3] else 3 for tree in trees]]
+    assert [sum(tree.rows[leaf] for leaf in range(4, 8)) for tree in trees] == [9000] * 3
+
+
 def test_a_leaf_for_absolute_error_is_the_exact_median_over_all_blocks(spark):
     rows = station_hours(spark, 2 * BLOCK_ROWS + 999)
     (booster,) = fit_boosters(rows, [(COLUMNS, replace(ONE_TREE, loss="absolute", max_depth=2))])
