@@ -8,38 +8,49 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import groupby, pairwise
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.metrics import non_negative
-from pedalcast.models.boosting import Booster, feature_vector
-from pedalcast.models.trees import ROOT, left_to_right, number_table, path_to
+from pedalcast.models.boosting import Booster, feature_array
+from pedalcast.models.leaf_masks import LeafMasks
+from pedalcast.models.trees import ROOT, Node, left_to_right, path_to
+from pedalcast.shipping import ship_package
 
 
 def with_contributions(booster: Booster, features: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``prediction``, ``base_value`` and a ``<group>_part`` each; the last two sum to the unclipped forecast."""
-    group_of = {name: group for group, names in groups.items() for name in names}
-    base_value, credits = 0.0, {group: [] for group in groups}
+    base_value, credited = _credited_nodes(booster, groups)
+    ship_package(features.sparkSession)
+    trees = features.sparkSession.sparkContext.broadcast(LeafMasks.of(credited, booster.columns))
+
+    @F.arrow_udf("array<double>")
+    def summed_credits(values: pa.Array) -> pa.Array:
+        sums = trees.value.scores(values.flatten().to_numpy().reshape(-1, len(trees.value.masks)))
+        return pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), sums.shape[1]).cast(pa.list_(pa.float64()))
+
+    scored = booster.predict(features.withColumn("_parts", summed_credits(feature_array(booster.columns))))
+    parts = {f"{group}_part": F.col("_parts")[number] for number, group in enumerate(groups)}
+    return scored.withColumns({"base_value": F.lit(base_value), **parts}).drop("_parts")
+
+
+def _credited_nodes(booster: Booster, groups: Mapping[str, Sequence[str]]) -> tuple[float, list[Node]]:
+    """The summed expectations of the roots, and all nodes, with a leaf's credits by group in place of its value."""
+    group_of = {name: number for number, names in enumerate(groups.values()) for name in names}
+    base_value, credited = 0.0, []
     for _, rows in groupby(sorted(booster.nodes.collect(), key=lambda node: node[:2]), lambda node: node.boost_round):
-        nodes = {node.node_id: node for node in rows}
+        nodes = {node.node_id: node for node in map(Node._make, rows)}
         leaves = left_to_right(number for number, node in nodes.items() if node.feature is None)
         expected = defaultdict(float)
         for leaf in leaves:
             for number in path_to(leaf):
                 expected[number] += nodes[leaf].leaf_value * nodes[leaf].node_rows / nodes[number].node_rows
         base_value += expected[ROOT]
-        for table in credits.values():
-            table.append([0.0] * len(leaves))
-        for place, leaf in enumerate(leaves):
+        for leaf in leaves:
+            earned = np.zeros(len(groups))
             for parent, child in pairwise(path_to(leaf)):
-                credits[group_of[nodes[parent].feature]][-1][place] += expected[child] - expected[parent]
-
-    vectors = features.withColumn("features", feature_vector(booster.columns))
-    routed = booster.trees.transform(vectors, {booster.trees.leafCol: "_leaves"})
-    routed = routed.withColumn("_leaves", vector_to_array(F.col("_leaves")).cast("array<int>"))
-    added = {"prediction": non_negative(F.col("prediction")), "base_value": F.lit(base_value)}
-    for group, table in credits.items():
-        earned = F.zip_with(number_table(table), "_leaves", lambda tree, leaf: tree[leaf])
-        added[f"{group}_part"] = F.aggregate(earned, F.lit(0.0), lambda total, credit: total + credit)
-    return routed.withColumns(added).drop("features", "_leaves")
+                earned[group_of[nodes[parent].feature]] += expected[child] - expected[parent]
+            nodes[leaf] = nodes[leaf]._replace(leaf_value=earned)
+        credited += nodes.values()
+    return base_value, credited
