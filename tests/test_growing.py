@@ -1,5 +1,6 @@
 """Trees that are grown from the tasks' histograms are those of an exact search over all rows."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pedalcast import BoostingSettings
-from pedalcast.models import matrix
+from pedalcast.models import growing, matrix
 from pedalcast.models.binning import bin_thresholds
 from pedalcast.models.blocks import BLOCK_ROWS
 from pedalcast.models.boosting import feature_vector, fit_boosters
@@ -93,3 +94,30 @@ def test_more_rounds_write_no_more_tables(rows, monkeypatch):
         tables.append(0)
         assert fit_boosters(rows, [(COLUMNS, replace(ONE_TREE, max_rounds=rounds, max_depth=1))])[0].rounds == rounds
     assert tables[0] == tables[1]
+
+
+def test_fits_take_turns_to_search_but_not_to_pass_over_their_rows(rows, monkeypatch):
+    locked = set()
+
+    def watched(step):
+        def run(*args):
+            locked.add((step.__name__, growing._searching.locked()))
+            return step(*args)
+
+        return run
+
+    monkeypatch.setattr(growing, "_best_splits", watched(growing._best_splits))
+    monkeypatch.setattr(matrix.TrainingMatrix, "_parts", watched(matrix.TrainingMatrix._parts))
+    fit_boosters(rows, [(COLUMNS, replace(ONE_TREE, max_depth=3))])
+    assert locked == {("_best_splits", True), ("_parts", False)}
+
+
+def test_a_level_is_searched_without_a_copy_of_its_empty_cells():
+    starts, histogram = list(range(0, 40_001, 200)), np.zeros((2, 40_001), np.int64)
+    histogram[:, [205, 209, -1]] = [[30, 50, 100], [-60, 500, 400]]
+    tracemalloc.start()
+    found = list(growing._best_splits([histogram] * 32, np.ones((32, 200), bool), starts, 20))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(split, list(totals)) for split, totals in found] == [((1, 5), [[100, 400], [50, -100], [50, 500]])] * 32
+    assert peak < 8 * histogram.nbytes
