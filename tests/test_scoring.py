@@ -1,12 +1,17 @@
 """Scoring a panel in blocks gives the forecasts that walking every tree for every row gives."""
 
+from datetime import timedelta
+from unittest.mock import Mock
+
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from pedalcast import BoostingSettings
 from pedalcast.models.boosting import fit_boosters
-from pedalcast.models.scoring import SCORED_ROWS
+from pedalcast.models.day_ahead import DayAheadForecaster
+from pedalcast.models.scoring import SCORED_ROWS, RoutedTrees
 from tests.comparing import assert_same_rows
+from tests.samples import QUICK
 from tests.test_growing import COLUMNS, station_hours
 
 
@@ -26,3 +31,12 @@ def test_large_trees_score_odd_values_alike_across_blocks(spark, columns):
     assert booster.nodes.where("boost_round = 1 AND feature IS NULL").count() > 64
     assert both.selectExpr("max(abs(walked - prediction))").first()[0] < 1e-9
     assert booster.predict_dense(rows.where("demand < 0")).collect() == []
+
+
+def test_all_days_of_a_recursive_forecast_share_one_copy_of_the_trees(split, monkeypatch):
+    monkeypatch.setattr(RoutedTrees, "of", Mock(wraps=RoutedTrees.of))
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    test = split.test.before(split.cutoff + timedelta(days=3))
+    rows = DayAheadForecaster.train(split.train, QUICK).predict_recursively(test, split.train.demand, split.cutoff)
+    assert rows.where("prediction >= 0").count() == test.row_count()
+    assert RoutedTrees.of.call_count == 1
