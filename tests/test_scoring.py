@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
-from pedalcast import BoostingSettings
+from pedalcast import BoostingSettings, Forecaster
 from pedalcast.models.boosting import fit_boosters
 from pedalcast.models.day_ahead import DayAheadForecaster
 from pedalcast.models.scoring import SCORED_ROWS, RoutedTrees
@@ -40,3 +40,11 @@ def test_all_days_of_a_recursive_forecast_share_one_copy_of_the_trees(split, mon
     rows = DayAheadForecaster.train(split.train, QUICK).predict_recursively(test, split.train.demand, split.cutoff)
     assert rows.where("prediction >= 0").count() == test.row_count()
     assert RoutedTrees.of.call_count == 1
+
+
+def test_trees_are_read_back_only_by_whoever_loads_the_model(spark, split, monkeypatch, tmp_path):
+    monkeypatch.setattr(GBTRegressionModel, "load", Mock(wraps=GBTRegressionModel.load))
+    Forecaster.train(split.train, QUICK).save(str(tmp_path))
+    assert GBTRegressionModel.load.call_count == 0
+    assert len(Forecaster.load(spark, str(tmp_path)).booster.trees.trees) == QUICK.max_rounds
+    assert GBTRegressionModel.load.call_count == 1
