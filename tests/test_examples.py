@@ -1,11 +1,13 @@
 """Training on a panel's compact features gives the model that its dense rows give, without building them."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from pedalcast import BoostingSettings, Forecaster, Panel
+from pedalcast.models import boosting, examples
 from pedalcast.models.boosting import fit_boosters, fit_watching
 from pedalcast.operators.extra_features import LAG_HOURS, with_shifted_counts
 from pedalcast.operators.features import FeatureState
@@ -62,3 +64,14 @@ def test_training_stores_no_table_with_all_features_of_every_row(panel, monkeypa
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     assert Forecaster.train(panel, SMALL).booster.rounds == 2
     assert not any({"temperature_2m", "park_area_500m"} <= columns for columns in tables)
+
+
+def test_settings_that_are_tried_together_share_their_bins_and_starting_scores(panel, state, monkeypatch):
+    features = state.panel_features(panel)
+    variants = [(state.feature_columns, own) for own in (SMALL, replace(SMALL, max_depth=2), replace(SMALL, seed=1))]
+    alone = [fit_boosters(features, [variant])[0] for variant in variants]
+    monkeypatch.setattr(examples, "fill_days", Mock(wraps=examples.fill_days))
+    monkeypatch.setattr(boosting, "_best_constant", Mock(wraps=boosting._best_constant))
+    for found, expected in zip(fit_boosters(features, variants), alone, strict=True):
+        assert_same_model(found, expected)
+    assert (examples.fill_days.call_count, boosting._best_constant.call_count) == (1, 2)
