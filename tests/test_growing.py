@@ -121,3 +121,12 @@ def test_a_level_is_searched_without_a_copy_of_its_empty_cells():
     tracemalloc.stop()
     assert [(split, list(totals)) for split, totals in found] == [((1, 5), [[100, 400], [50, -100], [50, 500]])] * 32
     assert peak < 8 * histogram.nbytes
+
+
+def test_adding_trees_counts_the_next_root_in_the_same_pass(rows, monkeypatch):
+    thresholds = bin_thresholds(rows, COLUMNS, 255)
+    with matrix.TrainingMatrix(rows.selectExpr("*", "demand % 9 = 0 AS held"), thresholds, 0.0) as training:
+        training.add_trees([Shape.of({1: (0, 11)})], [[100.0, 9000.0]], "squared")
+        expected, _ = training.histograms([matrix.ROOT_BATCH] * 2, "squared")
+        monkeypatch.setattr(training, "_parts", None)
+        assert np.array_equal(*training.histograms([matrix.ROOT_BATCH], "squared"), expected)
