@@ -60,3 +60,8 @@ def test_a_task_adds_up_any_number_of_blocks():
         return matrix.Histogram.added([part])
 
     assert np.array_equal(total(many), many * total(1))
+
+
+def test_a_task_with_only_watched_rows_sends_no_histograms():
+    watched = two_cities()._replace(fitted=0)
+    assert not list(matrix._count_gradients(STARTS, [NodeBatch(SHAPE.splits, [4, 7])], "squared", [watched]))
