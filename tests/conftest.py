@@ -1,11 +1,13 @@
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pedalcast import Forecaster, split_by_time
+from pedalcast.models import examples
 from pedalcast.sources.tables import read_valid_rides
 from tests.samples import QUICK, write_tables_with_odd_rows
 
@@ -88,3 +90,11 @@ def configured(spark):
                 spark.conf.unset(name)
 
     return apply
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    """A function that gives the least sizes of the training tasks that have been planned so far."""
+    planned = Mock(wraps=examples.partitions_for)
+    monkeypatch.setattr(examples, "partitions_for", planned)
+    return lambda: {call.kwargs["min_rows"] for call in planned.call_args_list}

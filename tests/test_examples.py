@@ -75,3 +75,8 @@ def test_settings_that_are_tried_together_share_their_bins_and_starting_scores(p
     for found, expected in zip(fit_boosters(features, variants), alone, strict=True):
         assert_same_model(found, expected)
     assert (examples.fill_days.call_count, boosting._best_constant.call_count) == (1, 2)
+
+
+def test_variants_that_share_the_cores_get_larger_tasks(panel, state, task_rows):
+    fit_boosters(state.panel_features(panel), [(["hour"], replace(SMALL, max_depth=depth)) for depth in range(1, 5)])
+    assert task_rows() == {2 * examples.MIN_TASK_ROWS}
