@@ -1,7 +1,7 @@
 """The model jobs keep the cores busy and do not repeat work."""
 
 from pedalcast.models.examples import least_task_rows
-from pedalcast.plans import validation
+from pedalcast.plans import training, validation
 from tests.samples import QUICK
 
 
@@ -9,3 +9,8 @@ def test_the_three_histories_of_a_new_city_share_the_cores(spark, small_dir, tas
     trials = validation.transfer_to_small_city(spark, small_dir, settings=QUICK).collect()
     assert [trial.history_days for trial in trials] == [0, 3, 7]
     assert task_rows() == {least_task_rows(3)}
+
+
+def test_the_current_model_and_the_candidate_share_the_cores(spark, small_dir, task_rows):
+    assert training.retrain_and_promote(spark, small_dir, settings=QUICK).where("serving").count() == 1
+    assert task_rows() == {least_task_rows(2)}
