@@ -14,3 +14,8 @@ def test_the_three_histories_of_a_new_city_share_the_cores(spark, small_dir, tas
 def test_the_current_model_and_the_candidate_share_the_cores(spark, small_dir, task_rows):
     assert training.retrain_and_promote(spark, small_dir, settings=QUICK).where("serving").count() == 1
     assert task_rows() == {least_task_rows(2)}
+
+
+def test_rows_with_earlier_demand_are_spread_over_more_tasks(spark, small_dir, task_rows):
+    assert not validation.train_with_extended_features(spark, small_dir, QUICK).isEmpty()
+    assert task_rows() == {least_task_rows(1) // 2}
