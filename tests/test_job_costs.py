@@ -1,10 +1,29 @@
 """The model jobs keep the cores busy and do not repeat work."""
 
+from threading import Barrier
+
+from pedalcast import Forecaster
+from pedalcast.models import intervals
 from pedalcast.models.examples import least_task_rows
 from pedalcast.plans import training, validation
 from tests.samples import QUICK
 
 
+def expect_side_by_side(monkeypatch, *steps: tuple[object, str]) -> None:
+    """Make each of these functions wait for the others to begin, and fail if they do not."""
+    begun = Barrier(len(steps), timeout=60)
+
+    def waiting(step):
+        def run(*args):
+            begun.wait()
+            return step(*args)
+
+        return run
+
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, waiting(getattr(owner, name)))
+
+
 def test_the_three_histories_of_a_new_city_share_the_cores(spark, small_dir, task_rows):
     trials = validation.transfer_to_small_city(spark, small_dir, settings=QUICK).collect()
     assert [trial.history_days for trial in trials] == [0, 3, 7]
@@ -19,3 +38,8 @@ def test_the_current_model_and_the_candidate_share_the_cores(spark, small_dir, t
 def test_rows_with_earlier_demand_are_spread_over_more_tasks(spark, small_dir, task_rows):
     assert not validation.train_with_extended_features(spark, small_dir, QUICK).isEmpty()
     assert task_rows() == {least_task_rows(1) // 2}
+
+
+def test_baseline_ranges_do_not_wait_for_the_model(spark, small_dir, monkeypatch):
+    expect_side_by_side(monkeypatch, (Forecaster, "train"), (intervals, "baseline_ranges"))
+    assert not validation.forecast_intervals(spark, small_dir, QUICK).where("baseline_upper > 0").isEmpty()
