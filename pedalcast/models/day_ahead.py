@@ -61,7 +61,7 @@ class DayAheadForecaster:
         return spark.read.schema(empty.schema).parquet(folder) if scored_days else empty
 
     def _score(self, features: DataFrame) -> DataFrame:
-        scored = self.booster.predict_dense(features)
+        scored = self.booster.predict_in_blocks(features)
         return scored.selectExpr(*STATION_HOUR, "demand", *LAG_HOURS, "city_hour_mean AS baseline", "prediction")
 
 

@@ -24,7 +24,8 @@ from pedalcast.streaming.inbox import split_into_deliveries
 
 def predict_demand(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Give every forecast request a non-negative number of rides, however incomplete it is."""
-    return load_model(spark, model_dir).predict(read_requests(spark, data_dir)).select(*FORECAST_COLUMNS)
+    forecasts = load_model(spark, model_dir).predict(read_requests(spark, data_dir), in_blocks=True)
+    return forecasts.select(*FORECAST_COLUMNS)
 
 
 def explain_forecasts(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from threading import Barrier
 
+import pytest
+from pyspark.ml.regression import GBTRegressionModel
+
 from pedalcast import Forecaster
 from pedalcast.models import intervals
 from pedalcast.models.examples import least_task_rows
-from pedalcast.plans import training, validation
+from pedalcast.plans import serving, training, validation
+from pedalcast.schema import FORECAST_COLUMNS
+from pedalcast.sources.tables import read_table
+from tests.comparing import assert_same_rows
 from tests.samples import QUICK
+from tests.test_query_plans import plan_of
 
 
 def expect_side_by_side(monkeypatch, *steps: tuple[object, str]) -> None:
@@ -24,6 +31,14 @@ def expect_side_by_side(monkeypatch, *steps: tuple[object, str]) -> None:
         monkeypatch.setattr(owner, name, waiting(getattr(owner, name)))
 
 
+@pytest.fixture
+def walked(spark, forecaster, odd_dir, monkeypatch):
+    """The requests' forecasts from walking all trees for each. After that, no trees may be walked."""
+    forecasts = forecaster.predict(read_table(spark, odd_dir, "forecast_targets")).select(*FORECAST_COLUMNS)
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    return forecasts
+
+
 def test_the_three_histories_of_a_new_city_share_the_cores(spark, small_dir, task_rows):
     trials = validation.transfer_to_small_city(spark, small_dir, settings=QUICK).collect()
     assert [trial.history_days for trial in trials] == [0, 3, 7]
@@ -43,3 +58,10 @@ def test_rows_with_earlier_demand_are_spread_over_more_tasks(spark, small_dir, t
 def test_baseline_ranges_do_not_wait_for_the_model(spark, small_dir, monkeypatch):
     expect_side_by_side(monkeypatch, (Forecaster, "train"), (intervals, "baseline_ranges"))
     assert not validation.forecast_intervals(spark, small_dir, QUICK).where("baseline_upper > 0").isEmpty()
+
+
+def test_requests_are_scored_in_blocks_without_a_shuffle_by_key(spark, odd_dir, model_dir, walked, capsys):
+    forecasts = serving.predict_demand(spark, odd_dir, model_dir)
+    assert "Exchange hashpartitioning" not in plan_of(forecasts, capsys)
+    assert_same_rows(forecasts, walked)
+    assert plan_of(serving.evaluate_forecasts_on_feed(spark, odd_dir, model_dir), capsys).count("ArrowEvalPython") == 1

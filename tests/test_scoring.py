@@ -27,10 +27,10 @@ def test_large_trees_score_odd_values_alike_across_blocks(spark, columns):
     # Halves lie exactly on thresholds.
     odd = "array(park_area_500m + 0.5, double('inf'), double('-inf'), double('nan'), park_area_500m)[int(demand % 5)]"
     rows = station_hours(spark, 2 * SCORED_ROWS + 99).selectExpr("* EXCEPT (park_area_500m)", f"{odd} park_area_500m")
-    both = booster.predict_dense(booster.predict(rows, "walked"))
+    both = booster.predict_in_blocks(booster.predict(rows, "walked"))
     assert booster.nodes.where("boost_round = 1 AND feature IS NULL").count() > 64
     assert both.selectExpr("max(abs(walked - prediction))").first()[0] < 1e-9
-    assert booster.predict_dense(rows.where("demand < 0")).collect() == []
+    assert booster.predict_in_blocks(rows.where("demand < 0")).collect() == []
 
 
 def test_all_days_of_a_recursive_forecast_share_one_copy_of_the_trees(split, monkeypatch):
