@@ -49,7 +49,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str, model_dir: str, output
     forecaster = load_model(spark, model_dir)
     day, targets = _next_day(spark, data_dir)
     day_total = F.sum("prediction").over(Window.partitionBy(*STATION)).alias("station_day_total")
-    forecasts = forecaster.predict(targets).select(*STATION, "target_hour_start", "baseline", "prediction", day_total)
+    scored = forecaster.predict(targets, in_blocks=True)
+    forecasts = scored.select(*STATION, "target_hour_start", "baseline", "prediction", day_total)
     published = DailyForecasts(spark, output_folder(spark, output_dir, "daily-forecasts"))
     published.publish(day, forecasts)
     return published.read(day)

@@ -65,3 +65,10 @@ def test_requests_are_scored_in_blocks_without_a_shuffle_by_key(spark, odd_dir,
     assert "Exchange hashpartitioning" not in plan_of(forecasts, capsys)
     assert_same_rows(forecasts, walked)
     assert plan_of(serving.evaluate_forecasts_on_feed(spark, odd_dir, model_dir), capsys).count("ArrowEvalPython") == 1
+
+
+def test_the_next_day_is_scored_in_blocks(spark, odd_dir, model_dir, forecaster, monkeypatch):
+    expected = forecaster.predict(serving.build_next_day_targets(spark, odd_dir))
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    published = serving.forecast_next_day(spark, odd_dir, model_dir).drop("station_day_total")
+    assert_same_rows(published, expected.select(*published.columns))
