@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pedalcast import Forecaster
 from pedalcast.models import intervals
 from pedalcast.models.examples import least_task_rows
-from pedalcast.plans import serving, training, validation
+from pedalcast.plans import serving, streams, training, validation
 from pedalcast.schema import FORECAST_COLUMNS
 from pedalcast.sources.tables import read_table
 from tests.comparing import assert_same_rows
@@ -72,3 +72,7 @@ def test_the_next_day_is_scored_in_blocks(spark, odd_dir, model_dir, forecaster,
     monkeypatch.setattr(GBTRegressionModel, "transform", None)
     published = serving.forecast_next_day(spark, odd_dir, model_dir).drop("station_day_total")
     assert_same_rows(published, expected.select(*published.columns))
+
+
+def test_streamed_requests_are_scored_in_blocks(spark, odd_dir, model_dir, walked):
+    assert_same_rows(streams.stream_predict_demand(spark, odd_dir, model_dir), walked)
