@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from pedalcast import Forecaster
-from pedalcast.models import intervals
+from pedalcast.models import evaluation, intervals
 from pedalcast.models.examples import least_task_rows
 from pedalcast.plans import serving, streams, training, validation
 from pedalcast.schema import FORECAST_COLUMNS
@@ -76,3 +76,16 @@ def test_the_next_day_is_scored_in_blocks(spark, odd_dir, model_dir, forecaster,
 
 def test_streamed_requests_are_scored_in_blocks(spark, odd_dir, model_dir, walked):
     assert_same_rows(streams.stream_predict_demand(spark, odd_dir, model_dir), walked)
+
+
+def test_the_log_and_the_feed_are_read_side_by_side_to_judge_a_model(spark, small_dir, monkeypatch):
+    store, begun = evaluation.materialize, Barrier(2, timeout=60)
+
+    def waiting(frame):
+        if "start_station_id" in frame.columns:
+            begun.wait()
+        return store(frame)
+
+    monkeypatch.setattr(evaluation, "materialize", waiting)
+    errors = serving.evaluate_gap_filled_model(spark, small_dir, settings=QUICK).where("segment = 'all'").first()
+    assert 0 < errors.mae <= errors.rmse
